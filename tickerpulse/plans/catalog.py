@@ -177,3 +177,64 @@ def filter_options(spark, folder) -> DataFrame:
 
 def explore_articles(spark, folder) -> DataFrame:
     return rp.explore_articles(_t(spark, folder).scored())
+
+
+# -- ingestion ------------------------------------------------------------------------------
+
+def _store(t: NewsTables, name: str):
+    from tickerpulse.plans.store import ArticleStore
+    from tickerpulse.session import new_run_dir
+    from tickerpulse.sources.tables import table_path
+    return ArticleStore(t.spark, new_run_dir(t.spark, name), base=table_path(t.folder, "articles"))
+
+
+def feed_items(spark, folder) -> DataFrame:
+    from tickerpulse.sources.feeds import feed_items as _feed_items
+    return _feed_items(_t(spark, folder).table("feed_payloads"))
+
+
+def parse_published(spark, folder) -> DataFrame:
+    from tickerpulse.sources.csv_rows import parse_published as _parse
+    return _parse(_t(spark, folder).table("csv_rows"))
+
+
+def csv_articles(spark, folder) -> DataFrame:
+    from tickerpulse.sources.csv_rows import csv_articles as _csv
+    return _csv(_t(spark, folder).table("csv_rows"))
+
+
+def append_new_articles(spark, folder) -> DataFrame:
+    from tickerpulse.operators.ingest import append_new_articles as _append
+    from tickerpulse.sources.feeds import feed_items as _feed_items
+    t = _t(spark, folder)
+    return _append(_feed_items(t.table("feed_payloads")), t.articles)
+
+
+def ingest_report(spark, folder) -> DataFrame:
+    from tickerpulse.operators.ingest import append_new_articles as _append
+    from tickerpulse.operators.ingest import classify_entries, ingest_report as _report
+    from tickerpulse.sources.feeds import feed_items as _feed_items
+    t = _t(spark, folder)
+    items = _feed_items(t.table("feed_payloads"))
+    return _report(classify_entries(items), _append(items, t.articles))
+
+
+def ingest_feeds(spark, folder) -> DataFrame:
+    from tickerpulse.plans.ingest import ingest_feeds as _job
+    t = _t(spark, folder)
+    return _job(t.table("feed_payloads"), _store(t, "feed-store")).appended
+
+
+def ingest_csv(spark, folder) -> DataFrame:
+    from tickerpulse.plans.ingest import ingest_csv as _job
+    t = _t(spark, folder)
+    return _job(t.table("csv_rows"), _store(t, "csv-store")).appended
+
+
+def stream_ingest_feeds(spark, folder) -> DataFrame:
+    from tickerpulse.sources.tables import table_path
+    from tickerpulse.streaming.ingest import run_feed_stream
+    t = _t(spark, folder)
+    store = _store(t, "feed-stream-store")
+    return run_feed_stream(spark, table_path(folder, "feed_payloads"), store,
+                           f"{store.root}/checkpoint")
