@@ -238,3 +238,108 @@ def stream_ingest_feeds(spark, folder) -> DataFrame:
     store = _store(t, "feed-stream-store")
     return run_feed_stream(spark, table_path(folder, "feed_payloads"), store,
                            f"{store.root}/checkpoint")
+
+
+# -- features, models and evaluation --------------------------------------------------------
+
+def _training_data(t: NewsTables):
+    from tickerpulse.plans.training import training_frame
+    return training_frame(t.scored()).drop("enough")
+
+
+def prepare_training_rows(spark, folder) -> DataFrame:
+    from tickerpulse.operators.features import prepare_training_rows as _prep
+    return _prep(_t(spark, folder).scored())
+
+
+def build_features(spark, folder) -> DataFrame:
+    from tickerpulse.operators.features import build_features as _bf
+    return _bf(_t(spark, folder).scored())
+
+
+def encode_labels(spark, folder) -> DataFrame:
+    from tickerpulse.operators.features import encode_labels as _enc
+    return _enc(_t(spark, folder).enriched())
+
+
+def holdout_split(spark, folder) -> DataFrame:
+    from tickerpulse.operators.features import holdout_split as _split
+    from tickerpulse.operators.features import prepare_training_rows as _prep
+    return _split(_prep(_t(spark, folder).scored()).select("article_id")) \
+        .select("article_id", "is_test")
+
+
+def _model_predictions(spark, folder, kind: str, target: str = "risk_label") -> DataFrame:
+    from tickerpulse.operators.features import holdout_split as _split
+    from tickerpulse.operators.models import fit_classifier, predictions
+    data = _training_data(_t(spark, folder)).persist()
+    split = _split(data)
+    model = fit_classifier(kind, split.where(~F.col("is_test")), target)
+    return predictions(model, split.where(F.col("is_test")), target)
+
+
+def logistic_model(spark, folder) -> DataFrame:
+    return _model_predictions(spark, folder, "logistic")
+
+
+def forest_model(spark, folder) -> DataFrame:
+    return _model_predictions(spark, folder, "forest")
+
+
+def boosted_model(spark, folder) -> DataFrame:
+    return _model_predictions(spark, folder, "boosted")
+
+
+def _rule_predictions(t: NewsTables) -> DataFrame:
+    enriched = t.enriched().where(F.col("price_label").isNotNull())
+    rule = (F.when(F.col("sentiment_label") == "positive", "bullish")
+            .when(F.col("sentiment_label") == "negative", "bearish").otherwise("neutral"))
+    return enriched.withColumn("prediction", rule)
+
+
+def classification_metrics(spark, folder) -> DataFrame:
+    from tickerpulse.operators.metrics import classification_report
+    return classification_report(_rule_predictions(_t(spark, folder)), "price_label", "prediction")
+
+
+def roc_auc_ovr(spark, folder) -> DataFrame:
+    from tickerpulse.operators.metrics import roc_auc_ovr as _auc
+    enriched = _t(spark, folder).enriched().where(F.col("price_label").isNotNull())
+    return _auc(enriched, "price_label", {"bullish": "sentiment_positive",
+                                          "bearish": "sentiment_negative",
+                                          "neutral": "sentiment_neutral"})
+
+
+def select_best_model(spark, folder) -> DataFrame:
+    from tickerpulse.plans.training import select_best_model as _select
+    from tickerpulse.session import new_run_dir
+    t = _t(spark, folder)
+    return _select(_training_data(t), "risk_label", new_run_dir(spark, "models"))
+
+
+def cross_validate(spark, folder) -> DataFrame:
+    from tickerpulse.plans.training import cross_validate as _cv
+    return _cv(_training_data(_t(spark, folder)), "risk_label")
+
+
+def model_dir(spark) -> str:
+    """Where the named training queries keep their best models (shared folder)."""
+    from tickerpulse.session import shared_dir
+    return f"{shared_dir(spark)}/models"
+
+
+def train_text_classifiers(spark, folder) -> DataFrame:
+    from tickerpulse.plans.training import train_text_classifiers as _job
+    from tickerpulse.session import new_run_dir
+    t = _t(spark, folder)
+    return _job(t.scored(), model_dir(spark), new_run_dir(spark, "reports/text_leaderboard"))
+
+
+def train_price_classifier(spark, folder) -> DataFrame:
+    from tickerpulse.plans.training import train_price_classifier as _job
+    from tickerpulse.session import new_run_dir
+    t = _t(spark, folder)
+    enriched_dir = new_run_dir(spark, "enriched")
+    t.enriched().write.parquet(enriched_dir)
+    enriched = spark.read.parquet(enriched_dir)
+    return _job(enriched, model_dir(spark), new_run_dir(spark, "reports/price_leaderboard"))
