@@ -343,3 +343,116 @@ def train_price_classifier(spark, folder) -> DataFrame:
     t.enriched().write.parquet(enriched_dir)
     enriched = spark.read.parquet(enriched_dir)
     return _job(enriched, model_dir(spark), new_run_dir(spark, "reports/price_leaderboard"))
+
+
+# -- daily sequences ------------------------------------------------------------------------
+
+def daily_label_series(spark, folder) -> DataFrame:
+    from tickerpulse.operators.sequences import daily_label_series as _dls
+    return _dls(_t(spark, folder).enriched())
+
+
+def sliding_sequences(spark, folder) -> DataFrame:
+    from tickerpulse.operators.sequences import daily_label_series as _dls
+    from tickerpulse.operators.sequences import sliding_sequences as _ss
+    return _ss(_dls(_t(spark, folder).enriched()))
+
+
+def chronological_split(spark, folder) -> DataFrame:
+    from tickerpulse.operators.sequences import chronological_split as _cs
+    return _cs(sliding_sequences(spark, folder)).select("label_date", "is_test")
+
+
+def standardize(spark, folder) -> DataFrame:
+    from tickerpulse.operators.sequences import daily_label_series as _dls
+    from tickerpulse.operators.sequences import standardize as _std
+    return _std(_dls(_t(spark, folder).enriched()))
+
+
+def sequence_model(spark, folder) -> DataFrame:
+    from tickerpulse.operators.sequences import chronological_split as _cs
+    from tickerpulse.operators.sequences import fit_sequence_model
+    split = _cs(sliding_sequences(spark, folder)).persist()
+    model = fit_sequence_model(split.where(~F.col("is_test")))
+    return model.predict(split.where(F.col("is_test"))).select(
+        "label_date", "label", "confidence", "probabilities")
+
+
+def train_sequence_model(spark, folder) -> DataFrame:
+    from tickerpulse.plans.forecasting import train_sequence_model as _job
+    from tickerpulse.session import new_run_dir
+    return _job(_t(spark, folder).enriched(), f"{model_dir(spark)}/sequence",
+                new_run_dir(spark, "reports/sequence_eval"))
+
+
+# -- forecasting ----------------------------------------------------------------------------
+
+def _inputs(t: NewsTables, keys=()):
+    from tickerpulse.operators.forecast import forecast_inputs as _fi
+    return _fi(rp.daily_series(t.scored_linked() if "ticker" in keys else t.scored(), keys), keys)
+
+
+def forecast_inputs(spark, folder) -> DataFrame:
+    return _inputs(_t(spark, folder)).select("measure", "date", "position", "value")
+
+
+def future_dates(spark, folder) -> DataFrame:
+    from tickerpulse.operators.forecast import future_dates as _fd
+    return _fd(_inputs(_t(spark, folder)))
+
+
+def _fits(spark, folder, model: str):
+    from tickerpulse.operators.forecast import fit_series
+    return fit_series(_inputs(_t(spark, folder)), model)
+
+
+def arima_forecast(spark, folder) -> DataFrame:
+    from tickerpulse.operators.forecast import forecast_rows
+    return forecast_rows(_fits(spark, folder, "arima"))
+
+
+def seasonal_forecast(spark, folder) -> DataFrame:
+    from tickerpulse.operators.forecast import forecast_rows
+    return forecast_rows(_fits(spark, folder, "seasonal"))
+
+
+def forecast_errors(spark, folder) -> DataFrame:
+    from tickerpulse.operators.forecast import forecast_errors as _fe
+    from tickerpulse.operators.forecast import naive_fits
+    inputs = _inputs(_t(spark, folder))
+    return _fe(inputs, naive_fits(inputs))
+
+
+def forecast_winner(spark, folder) -> DataFrame:
+    from tickerpulse.operators.forecast import forecast_winner as _fw
+    from tickerpulse.operators.forecast import model_errors
+    from tickerpulse.plans.forecasting import fit_both
+    inputs = _inputs(_t(spark, folder))
+    return _fw(model_errors(fit_both(inputs), inputs))
+
+
+def forecast_points(spark, folder) -> DataFrame:
+    from tickerpulse.operators.forecast import forecast_points as _fp
+    from tickerpulse.plans.forecasting import fit_both
+    inputs = _inputs(_t(spark, folder))
+    return _fp(fit_both(inputs), inputs)
+
+
+def forecast_daily_signals(spark, folder) -> DataFrame:
+    from tickerpulse.plans.forecasting import forecast_daily_signals as _job
+    from tickerpulse.session import new_run_dir
+    return _job(_t(spark, folder).scored(), new_run_dir(spark, "reports/forecast"))
+
+
+def forecast_per_ticker(spark, folder) -> DataFrame:
+    from tickerpulse.operators.forecast import fit_series, forecast_rows
+    inputs = _inputs(_t(spark, folder), keys=("ticker",))
+    return forecast_rows(fit_series(inputs, "arima", keys=("ticker",)), keys=("ticker",)) \
+        .drop("model")
+
+
+def label_train_forecast(spark, folder) -> DataFrame:
+    """Enrich (written), train the price classifier, then forecast the daily series."""
+    board = train_price_classifier(spark, folder)
+    board.collect()
+    return forecast_daily_signals(spark, folder)
