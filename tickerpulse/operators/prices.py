@@ -91,4 +91,5 @@ def enrich_with_prices(scored_linked: DataFrame, closes: DataFrame,
     moves = price_movement(article_pairs(scored_linked), closes, days)
     keyed = scored_linked.withColumn("article_date", F.to_date("published"))
     joined = keyed.join(moves, ["ticker", "article_date"], "left").drop("article_date")
-    return joined
+    front = [c for c in scored_linked.columns if c != "ticker"]
+    return joined.select(*front, *ENRICHED_EXTRA)

@@ -456,3 +456,136 @@ def label_train_forecast(spark, folder) -> DataFrame:
     board = train_price_classifier(spark, folder)
     board.collect()
     return forecast_daily_signals(spark, folder)
+
+
+# -- scoring runs, the store and exports ----------------------------------------------------
+
+def enrich_with_prices(spark, folder) -> DataFrame:
+    """The labelling job: the enriched table, written to a new run folder and read back."""
+    from tickerpulse.session import new_run_dir
+    path = new_run_dir(spark, "enriched")
+    _t(spark, folder).enriched().write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _scoring_run(spark, folder):
+    from tickerpulse.plans.scoring import score_new_articles as _job
+    from tickerpulse.session import new_run_dir
+    t = _t(spark, folder)
+    store = _store(t, "scoring-store")
+    return store, _job(store, t.lexicon, new_run_dir(spark, "scoring-runs"))
+
+
+def score_new_articles(spark, folder) -> DataFrame:
+    return _scoring_run(spark, folder)[1].scored
+
+
+def article_current_state(spark, folder) -> DataFrame:
+    store, _run = _scoring_run(spark, folder)
+    return store.current().select("article_id", "processed", "processed_at", "sentiment",
+                                  "keywords", "sector", "risk_score", "risk_label",
+                                  "sentiment_label")
+
+
+def export_scored(spark, folder) -> DataFrame:
+    from tickerpulse.session import new_run_dir
+    from tickerpulse.sources.exports import export_scored as _export
+    return _export(_t(spark, folder).scored(), new_run_dir(spark, "exports"))
+
+
+def scan_scored(spark, folder) -> DataFrame:
+    from tickerpulse.session import new_run_dir
+    from tickerpulse.sources.exports import export_scored as _export
+    from tickerpulse.sources.exports import scan_scored as _scan
+    path = new_run_dir(spark, "exports")
+    _export(_t(spark, folder).scored(), path)
+    return _scan(spark, path)
+
+
+def pick_snapshot(spark, folder) -> DataFrame:
+    """Two export runs (the whole table, then the work queue); both choice rules."""
+    from tickerpulse.session import new_run_dir
+    from tickerpulse.sources.exports import export_scored as _export
+    from tickerpulse.sources.exports import pick_snapshot as _pick
+    root = new_run_dir(spark, "snapshots")
+    _export(_t(spark, folder).scored(), f"{root}/run-1-all")
+    _export(score_new_articles(spark, folder), f"{root}/run-2-queue")
+    return _pick(spark, root, "newest").unionByName(_pick(spark, root, "largest"))
+
+
+def json_reports(spark, folder) -> DataFrame:
+    """Forecast points nested per measure and model, written as JSON and read back."""
+    from tickerpulse.session import new_run_dir
+    from tickerpulse.sources.exports import write_forecast_report
+    return write_forecast_report(forecast_points(spark, folder), new_run_dir(spark, "reports/json"))
+
+
+def _load_models(spark):
+    from tickerpulse.operators.models import Classifier
+    from tickerpulse.operators.sequences import SequenceModel
+    root = model_dir(spark)
+
+    def maybe(loader, path):
+        try:
+            return loader(spark, path)
+        except Exception:
+            return None
+    return (maybe(Classifier.load, f"{root}/price_label"),
+            maybe(SequenceModel.load, f"{root}/sequence"))
+
+
+def model_store(spark, folder) -> DataFrame:
+    """Train and save the price and sequence models, load them back, tolerate a missing one."""
+    from tickerpulse.operators.models import Classifier
+    train_price_classifier(spark, folder).collect()
+    train_sequence_model(spark, folder).collect()
+    price, seq = _load_models(spark)
+    try:
+        missing = Classifier.load(spark, f"{model_dir(spark)}/no_such_target")
+    except Exception:
+        missing = None
+    rows = [("price_label", price is not None, price.kind if price else None,
+             price.labels if price else None),
+            ("sequence", seq is not None, "mlp" if seq and seq.model else None,
+             seq.labels if seq else None),
+            ("no_such_target", missing is not None, None, None)]
+    return spark.createDataFrame(rows, "target string, loaded boolean, kind string, "
+                                       "labels array<string>")
+
+
+def predict_requests(spark, folder) -> DataFrame:
+    """Answers with the models the training jobs saved in the shared folder (if any)."""
+    from tickerpulse.operators.predict import predict_requests as _predict
+    t = _t(spark, folder)
+    price, seq = _load_models(spark)
+    return _predict(t.table("predict_requests"), t.lexicon, t.alias_list, price, seq)
+
+
+def stream_predict_requests(spark, folder) -> DataFrame:
+    from tickerpulse.session import new_run_dir
+    from tickerpulse.sources.tables import table_path
+    from tickerpulse.streaming.predict import run_predict_stream
+    t = _t(spark, folder)
+    price, seq = _load_models(spark)
+    root = new_run_dir(spark, "predict-stream")
+    return run_predict_stream(spark, table_path(folder, "predict_requests"), t.lexicon,
+                              t.alias_list, f"{root}/answers", f"{root}/checkpoint", price, seq)
+
+
+def stream_score_articles(spark, folder) -> DataFrame:
+    from tickerpulse.session import new_run_dir
+    from tickerpulse.sources.tables import table_path
+    from tickerpulse.streaming.scoring import run_score_stream
+    t = _t(spark, folder)
+    store = _store(t, "score-stream-store")
+    return run_score_stream(spark, table_path(folder, "articles"), t.lexicon, t.keyword_model,
+                            store, f"{store.root}/scored", f"{store.root}/checkpoint")
+
+
+def stream_daily_series(spark, folder) -> DataFrame:
+    from tickerpulse.session import new_run_dir
+    from tickerpulse.sources.tables import table_path
+    from tickerpulse.streaming.scoring import run_daily_stream
+    root = new_run_dir(spark, "daily-stream")
+    return run_daily_stream(spark, table_path(folder, "articles"), _t(spark, folder).lexicon,
+                            f"{root}/daily", f"{root}/checkpoint")
