@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.binding import let
+from tickerpulse.operators.layout import spread
 from tickerpulse.functions.text import article_text
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -143,7 +144,7 @@ def keyword_column(text: Column, model: KeywordModel, k: int = TOP_K) -> Column:
 
 
 def _docs(articles: DataFrame) -> DataFrame:
-    return articles.select("article_id", article_text().alias("text"))
+    return spread(articles).select("article_id", article_text().alias("text"))
 
 
 def tfidf_vocabulary(articles: DataFrame, stop_words=None,

@@ -18,3 +18,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     except Exception:
         return df
     return df.repartition(target) if current < target else df
+
+
+def fence(df: DataFrame, name: str = "rows") -> DataFrame:
+    """End a plan in an ``observe`` node (it counts rows).
+
+    Catalyst does not push filters through it, so a later filter on a computed
+    column reads the computed value instead of copying its expression below.
+    """
+    import uuid
+    from pyspark.sql import functions as F
+    return df.observe(f"{name}_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("rows"))

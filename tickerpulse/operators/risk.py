@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerpulse.functions.binding import let
 from tickerpulse.functions.numbers import round_exact
 from tickerpulse.functions.text import article_text, has_text
+from tickerpulse.operators.layout import fence, spread
 from tickerpulse.vocab import RISK_WORDS, SECTOR_BOOST
 
 KEYWORD_SATURATION = 5
@@ -25,8 +27,8 @@ HIGH_RISK, MEDIUM_RISK = 0.6, 0.3
 def risk_words_hit(lower_text: Column, words=RISK_WORDS) -> Column:
     """Sorted distinct risk words found as substrings of a lower-cased text."""
     ordered = sorted(set(words))
-    return F.array_compact(F.array(*[F.when(F.contains(lower_text, F.lit(w)), F.lit(w))
-                                     for w in ordered]))
+    return let(lower_text, lambda low: F.array_compact(F.array(*[
+        F.when(F.contains(low, F.lit(w)), F.lit(w)) for w in ordered])))
 
 
 def keyword_risk_raw(hit_count: Column, text: Column | None = None) -> Column:
@@ -61,8 +63,9 @@ def risk_struct(compound: Column, keyword_risk: Column, sector: Column,
 
 def risk_keywords(articles: DataFrame, words=RISK_WORDS) -> DataFrame:
     """Per article: risk words hit, their count and the keyword risk."""
-    staged = articles.select("article_id", article_text().alias("text"))
-    hits = staged.withColumn("neg_keywords_hit", risk_words_hit(F.lower("text"), words))
+    staged = spread(articles).select("article_id", article_text().alias("text"))
+    hits = fence(staged.withColumn("neg_keywords_hit", risk_words_hit(F.lower("text"), words)),
+                 "risk_words")
     return hits.select(
         "article_id", "neg_keywords_hit",
         F.size("neg_keywords_hit").cast("int").alias("hit_count"),

@@ -10,12 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerpulse.functions.binding import let
 from tickerpulse.functions.text import article_text
+from tickerpulse.operators.layout import fence, spread
 from tickerpulse.vocab import GENERAL_SECTOR, SECTOR_KEYWORDS
 
 
 def sector_hits(lower_text: Column, sectors=SECTOR_KEYWORDS) -> Column:
-    """Struct(sector, hits) for a lower-cased text."""
+    """Struct(sector, hits) for a lower-cased text (evaluated once, then tested per keyword)."""
+    return let(lower_text, lambda low: _sector_hits(low, sectors))
+
+
+def _sector_hits(lower_text: Column, sectors) -> Column:
     candidates = []
     for rank, (name, words) in enumerate(sectors):
         hits = sum((F.when(F.contains(lower_text, F.lit(w)), 1).otherwise(0) for w in words),
@@ -31,7 +37,7 @@ def sector_hits(lower_text: Column, sectors=SECTOR_KEYWORDS) -> Column:
 
 def detect_sector(articles: DataFrame, sectors=SECTOR_KEYWORDS) -> DataFrame:
     """Per article: sector and the winning sector's keyword count."""
-    found = articles.select("article_id",
+    found = spread(articles).select("article_id",
                             sector_hits(F.lower(article_text()), sectors).alias("s"))
-    return found.select("article_id", F.col("s.sector").alias("sector"),
+    return fence(found, "sectors").select("article_id", F.col("s.sector").alias("sector"),
                         F.col("s.hits").cast("int").alias("hits"))

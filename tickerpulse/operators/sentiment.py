@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tickerpulse.functions.binding import let
 from tickerpulse.functions.numbers import round_exact
 from tickerpulse.functions.text import article_text
+from tickerpulse.operators.layout import fence, spread
 
 CAPS_STEP = 0.733
 NEGATION = -0.74
@@ -76,6 +77,10 @@ def _count_char(text: Column, ch: str) -> Column:
 
 def sentiment_struct(text: Column, lex: Column) -> Column:
     """Raw sums of one text: struct(c, p, n, u, e, k), finished by ``_finish``."""
+    return let(text, lambda tx: _sentiment_struct(tx, lex))
+
+
+def _sentiment_struct(text: Column, lex: Column) -> Column:
     toks = F.transform(tokens(text), lambda w: F.struct(
         F.lower(w).alias("low"), _is_caps(w).alias("caps"),
         F.try_element_at(lex, F.lower(w)).alias("lx")))
@@ -156,5 +161,6 @@ def with_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
 
 def sentiment_scores(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per article: compound, positive, negative, neutral and label."""
-    scored = with_sentiment(articles.select("article_id", article_text().alias("text")), lexicon)
+    scored = fence(with_sentiment(spread(articles).select("article_id", article_text().alias("text")),
+                                  lexicon), "sentiment")
     return scored.select("article_id", *[F.col("sentiment")[f].alias(f) for f in SENTIMENT_FIELDS])

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerpulse.functions.binding import let
 from tickerpulse.functions.text import article_text
+from tickerpulse.operators.layout import fence, spread
 
 MAX_ALIASES = 20_000
 
@@ -32,14 +34,14 @@ def ticker_match(lower_text: Column, alias_list) -> Column:
     """Struct(alias, ticker) of the first alias (by priority) found in the text, or null."""
     if not alias_list:
         return F.lit(None).cast("struct<alias:string,ticker:string>")
-    return F.coalesce(*[F.when(F.contains(lower_text, F.lit(a)),
-                               F.struct(F.lit(a).alias("alias"), F.lit(t).alias("ticker")))
-                        for a, t in alias_list])
+    return let(lower_text, lambda low: F.coalesce(*[
+        F.when(F.contains(low, F.lit(a)), F.struct(F.lit(a).alias("alias"), F.lit(t).alias("ticker")))
+        for a, t in alias_list]))
 
 
 def match_ticker(articles: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per article: the matched alias and its ticker (both null without a match)."""
     alias_list = load_aliases(aliases)
-    found = articles.select("article_id", ticker_match(F.lower(article_text()), alias_list).alias("m"))
-    return found.select("article_id", F.col("m.alias").alias("alias"),
+    found = spread(articles).select("article_id", ticker_match(F.lower(article_text()), alias_list).alias("m"))
+    return fence(found, "tickers").select("article_id", F.col("m.alias").alias("alias"),
                         F.col("m.ticker").alias("ticker"))

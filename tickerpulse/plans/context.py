@@ -86,7 +86,10 @@ class NewsTables:
 
     def linked_pairs_source(self) -> DataFrame:
         """Articles with their ticker only (no scoring), for price lookups."""
+        from tickerpulse.operators.layout import fence
         from tickerpulse.operators.tickers import ticker_match
-        return self.articles.select(
+        from tickerpulse.operators.layout import spread
+        return fence(spread(self.articles).select(
             "article_id", "published",
-            ticker_match(F.lower(article_text()), self.alias_list)["ticker"].alias("ticker"))
+            ticker_match(F.lower(article_text()), self.alias_list)["ticker"].alias("ticker")),
+            "linked")

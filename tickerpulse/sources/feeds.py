@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerpulse.functions.dates import parse_feed_date
+from tickerpulse.operators.layout import spread
 from tickerpulse.functions.text import clean_text, trim_space
 
 ITEM_SCHEMA = T.StructType([
@@ -42,7 +43,7 @@ def item_elements(payloads: DataFrame) -> DataFrame:
 
 def feed_items(payloads: DataFrame) -> DataFrame:
     """Usable entries of every payload (repeated deliveries included)."""
-    parsed = item_elements(payloads).withColumn(
+    parsed = item_elements(spread(payloads)).withColumn(
         "r", F.from_xml(F.col("element"), ITEM_SCHEMA, _XML_OPTIONS))
     ok = parsed.where(F.col("r._corrupt_record").isNull())
     title = trim_space(F.col("r.title"))
