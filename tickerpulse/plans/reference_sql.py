@@ -6,6 +6,33 @@ same columns as the query of the same name. The tests compare both.
 
 from __future__ import annotations
 
+from tickerpulse.vocab import GENERAL_SECTOR, RISK_WORDS, SECTOR_KEYWORDS
+
+_TEXT = "lower(a.title || ' ' || coalesce(a.summary, ''))"
+
+
+def _sql_list(words) -> str:
+    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
+
+
+def _sector_sql() -> str:
+    hits = ",\n       ".join(
+        f"len(list_filter({_sql_list(words)}, lambda w: contains(x, w))) AS {name}"
+        for name, words in SECTOR_KEYWORDS)
+    names = [name for name, _ in SECTOR_KEYWORDS]
+    best = f"greatest({', '.join(names)})"
+    pick = " ".join(f"WHEN {n} = {best} THEN '{n}'" for n in names)
+    return f"""
+WITH t AS (SELECT a.article_id, {_TEXT} AS x FROM articles a),
+     h AS (SELECT article_id,
+       {hits}
+     FROM t)
+SELECT article_id,
+       CASE WHEN {best} = 0 THEN '{GENERAL_SECTOR}' {pick} END AS sector,
+       CAST({best} AS INTEGER) AS hits
+FROM h
+"""
+
 COUNTS_BY_SOURCE = """
 SELECT source, count(*) AS count,
        CAST(row_number() OVER (ORDER BY count(*) DESC, source) AS INTEGER) AS rank
@@ -57,6 +84,63 @@ FROM articles a LEFT JOIN hits h USING (article_id)
 GROUP BY a.article_id
 """
 
+DETECT_SECTOR = _sector_sql()
+
+RISK_KEYWORDS = f"""
+WITH t AS (SELECT a.article_id, {_TEXT} AS x FROM articles a),
+     h AS (SELECT article_id,
+                  list_sort(list_filter({_sql_list(sorted(RISK_WORDS))}, lambda w: contains(x, w)))
+                    AS neg_keywords_hit
+           FROM t)
+SELECT article_id, neg_keywords_hit, CAST(len(neg_keywords_hit) AS INTEGER) AS hit_count,
+       least(len(neg_keywords_hit) / 5.0, 1.0) AS keyword_risk
+FROM h
+"""
+
+_PRICE_CTES = f"""
+WITH hits AS (
+  SELECT a.article_id, a.published, t.ticker, t.priority
+  FROM articles a JOIN ticker_aliases t ON strpos({_TEXT}, t.alias) > 0),
+linked AS (
+  SELECT article_id, arg_min(ticker, priority) AS ticker, any_value(published) AS published
+  FROM hits GROUP BY article_id),
+pairs AS (SELECT DISTINCT ticker, CAST(published AS DATE) AS article_date FROM linked),
+closes AS (SELECT ticker, trade_date, arg_max(close, fetched_at) AS close
+           FROM price_bars WHERE close IS NOT NULL GROUP BY ticker, trade_date),
+b AS (SELECT p.ticker, p.article_date, max(c.trade_date) AS before_date,
+             arg_max(c.close, c.trade_date) AS before
+      FROM pairs p LEFT JOIN closes c
+        ON c.ticker = p.ticker AND c.trade_date BETWEEN p.article_date - 2 AND p.article_date
+      GROUP BY p.ticker, p.article_date),
+ranked AS (SELECT p.ticker, p.article_date, c.close,
+                  row_number() OVER (PARTITION BY p.ticker, p.article_date ORDER BY c.trade_date) AS rn
+           FROM pairs p JOIN closes c
+             ON c.ticker = p.ticker AND c.trade_date > p.article_date
+            AND c.trade_date < p.article_date + 8),
+af AS (SELECT ticker, article_date, count(*) AS n_after, avg(close) AS after
+       FROM ranked WHERE rn <= 3 GROUP BY ticker, article_date),
+w AS (SELECT p.ticker, p.article_date, b.before_date, b.before,
+             CAST(coalesce(af.n_after, 0) AS INTEGER) AS n_after, af.after
+      FROM pairs p JOIN b USING (ticker, article_date) LEFT JOIN af USING (ticker, article_date))
+"""
+
+PRICE_BEFORE = _PRICE_CTES + """
+SELECT ticker, article_date, before_date, round(before, 4) AS price_before FROM w
+"""
+
+PRICE_AFTER = _PRICE_CTES + """
+SELECT ticker, article_date, n_after, round(after, 4) AS price_after FROM w
+"""
+
+PRICE_MOVEMENT = _PRICE_CTES + """
+SELECT ticker, article_date, round(before, 4) AS price_before, round(after, 4) AS price_after,
+       round((after - before) / before * 100, 4) AS pct_change,
+       CASE WHEN (after - before) / before * 100 > 1 THEN 'bullish'
+            WHEN (after - before) / before * 100 < -1 THEN 'bearish' ELSE 'neutral' END
+         AS price_label
+FROM w WHERE before IS NOT NULL AND after IS NOT NULL
+"""
+
 QUERIES = {
     "counts_by_source": COUNTS_BY_SOURCE,
     "recent_only": RECENT_ONLY,
@@ -65,4 +149,9 @@ QUERIES = {
     "scan_prices": SCAN_PRICES,
     "forward_fill": FORWARD_FILL,
     "match_ticker": MATCH_TICKER,
+    "detect_sector": DETECT_SECTOR,
+    "risk_keywords": RISK_KEYWORDS,
+    "price_before": PRICE_BEFORE,
+    "price_after": PRICE_AFTER,
+    "price_movement": PRICE_MOVEMENT,
 }
