@@ -59,13 +59,13 @@ FROM n
 """
 
 SCAN_PRICES = """
-SELECT ticker, trade_date, arg_max(close, fetched_at) AS close
+SELECT ticker, trade_date, arg_max(close, (fetched_at, close IS NOT NULL, coalesce(close, '-infinity'::DOUBLE))) AS close
 FROM price_bars WHERE close IS NOT NULL GROUP BY ticker, trade_date
 """
 
 FORWARD_FILL = """
 WITH latest AS (
-  SELECT ticker, trade_date, arg_max(close, fetched_at) AS close
+  SELECT ticker, trade_date, arg_max_null(close, (fetched_at, close IS NOT NULL, coalesce(close, '-infinity'::DOUBLE))) AS close
   FROM price_bars GROUP BY ticker, trade_date)
 SELECT ticker, trade_date, close,
        last_value(close IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY trade_date
@@ -105,7 +105,7 @@ linked AS (
   SELECT article_id, arg_min(ticker, priority) AS ticker, any_value(published) AS published
   FROM hits GROUP BY article_id),
 pairs AS (SELECT DISTINCT ticker, CAST(published AS DATE) AS article_date FROM linked),
-closes AS (SELECT ticker, trade_date, arg_max(close, fetched_at) AS close
+closes AS (SELECT ticker, trade_date, arg_max(close, (fetched_at, close IS NOT NULL, coalesce(close, '-infinity'::DOUBLE))) AS close
            FROM price_bars WHERE close IS NOT NULL GROUP BY ticker, trade_date),
 b AS (SELECT p.ticker, p.article_date, max(c.trade_date) AS before_date,
              arg_max(c.close, c.trade_date) AS before

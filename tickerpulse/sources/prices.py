@@ -15,7 +15,13 @@ def latest_bars(bars: DataFrame, require_close: bool = True) -> DataFrame:
     """
     src = bars.where(F.col("close").isNotNull()) if require_close else bars
     return (src.groupBy("ticker", "trade_date")
-            .agg(F.max_by("close", "fetched_at").alias("close")))
+            .agg(F.max_by("close", latest_first()).alias("close")))
+
+
+def latest_first():
+    """Order of bars of one day: latest sent; on a tie a bar with a close, then the larger."""
+    return F.struct(F.col("fetched_at"), F.col("close").isNotNull(),
+                    F.coalesce(F.col("close"), F.lit(float("-inf"))))
 
 
 def scan_prices(bars: DataFrame, tickers=None, start=None, end=None) -> DataFrame:
@@ -38,7 +44,7 @@ def forward_fill(bars: DataFrame) -> DataFrame:
     is one sorted run inside one task.
     """
     latest = (bars.groupBy("ticker", "trade_date")
-              .agg(F.max_by("close", "fetched_at").alias("close")))
+              .agg(F.max_by("close", latest_first()).alias("close")))
     w = Window.partitionBy("ticker").orderBy("trade_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return latest.select("ticker", "trade_date", "close",
