@@ -57,7 +57,9 @@ def lexicon_map(lexicon: DataFrame, max_entries: int = MAX_LEXICON) -> Column:
                                           F.lit(r.valence).cast("double").alias("valence"))]
     if not args:
         return F.create_map().cast("map<string,struct<kind:string,valence:double>>")
-    return F.create_map(*args)
+    lex = F.create_map(*args)
+    lex._lexicon_keys = sorted(seen)
+    return lex
 
 
 def tokens(text: Column) -> Column:
@@ -81,9 +83,15 @@ def sentiment_struct(text: Column, lex: Column) -> Column:
 
 
 def _sentiment_struct(text: Column, lex: Column) -> Column:
-    toks = F.transform(tokens(text), lambda w: F.struct(
-        F.lower(w).alias("low"), _is_caps(w).alias("caps"),
-        F.try_element_at(lex, F.lower(w)).alias("lx")))
+    keys = getattr(lex, "_lexicon_keys", None)
+
+    def entry(low):
+        hit = F.try_element_at(lex, low)
+        # hash-set membership first: most tokens are not in the lexicon
+        return F.when(low.isin(keys), hit) if keys else hit
+    lowered = F.transform(tokens(text), lambda w: F.struct(w.alias("w"), F.lower(w).alias("low")))
+    toks = F.transform(lowered, lambda x: F.struct(
+        x["low"].alias("low"), _is_caps(x["w"]).alias("caps"), entry(x["low"]).alias("lx")))
     exclaim = F.least(_count_char(text, "!"), F.lit(EXCLAIM_MAX)) * EXCLAIM_STEP
     qmarks = _count_char(text, "?")
     question = (F.when(qmarks <= 1, F.lit(0.0)).when(qmarks <= 3, qmarks * QUESTION_STEP)
@@ -97,23 +105,24 @@ def _sentiment_struct(text: Column, lex: Column) -> Column:
 
 
 def _valence(tk: Column, ctx: Column, t: Column, i: Column) -> Column:
-    """Final valence of token ``t`` at 0-based position ``i``."""
+    """Final valence of token ``t`` at 0-based position ``i`` (0 for a neutral token)."""
     base = F.when(t["lx"]["kind"] == "word", t["lx"]["valence"]).otherwise(F.lit(0.0))
-    v = base + F.when(ctx["mixed"] & t["caps"] & (base != 0), F.signum(base) * CAPS_STEP) \
-        .otherwise(F.lit(0.0))
-    sign = F.signum(v)
+    v = base + F.when(ctx["mixed"] & t["caps"], F.signum(base) * CAPS_STEP).otherwise(F.lit(0.0))
+    sign = F.signum(base)
     negators = F.lit(0)
     for d, decay in enumerate(BOOSTER_DECAY, start=1):
         prev = F.get(tk, i - d)["lx"]
-        v = v + F.when((prev["kind"] == "booster") & (sign != 0),
-                       sign * (prev["valence"] * decay)).otherwise(F.lit(0.0))
+        v = v + F.when(prev["kind"] == "booster", sign * (prev["valence"] * decay)) \
+            .otherwise(F.lit(0.0))
         negators = negators + F.when(prev["kind"] == "negator", 1).otherwise(0)
     v = (F.when(negators == 0, v).when(negators == 1, v * NEGATION)
          .when(negators == 2, v * NEGATION * NEGATION)
          .otherwise(v * NEGATION * NEGATION * NEGATION))
     but, pos = ctx["but"], i + 1
-    return (F.when(but == 0, v).when(pos < but, v * BUT_BEFORE)
-            .when(pos > but, v * BUT_AFTER).otherwise(v))
+    v = (F.when(but == 0, v).when(pos < but, v * BUT_BEFORE)
+         .when(pos > but, v * BUT_AFTER).otherwise(v))
+    # a neutral token stays 0 whatever precedes it: skip the look-back for it
+    return F.when(base == 0, F.lit(0.0)).otherwise(v)
 
 
 def _sums(vs: Column, emphasis: Column) -> Column:
