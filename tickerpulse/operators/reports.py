@@ -166,3 +166,15 @@ def explore_articles(scored: DataFrame, source=None, sentiment_label=None,
             rows = rows.where(F.col(name) == F.lit(value))
     return rows.select("article_id", "title", "source", "published", "sector",
                        "sentiment_compound", "sentiment_label", "risk_score", "risk_label")
+
+
+def ticker_price_kpis(enriched: DataFrame) -> DataFrame:
+    """Per ticker: price-labelled articles by label, and their mean sentiment and risk."""
+    rows = enriched.where(F.col("ticker").isNotNull() & F.col("price_label").isNotNull())
+    return rows.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("labelled"),
+        F.count_if(F.col("price_label") == "bullish").alias("bullish"),
+        F.count_if(F.col("price_label") == "bearish").alias("bearish"),
+        F.count_if(F.col("price_label") == "neutral").alias("neutral"),
+        exact_mean("sentiment_compound").alias("avg_sentiment"),
+        exact_mean("risk_score").alias("avg_risk"))

@@ -181,6 +181,9 @@ def explore_articles(spark, folder) -> DataFrame:
 
 # -- ingestion ------------------------------------------------------------------------------
 
+NEW_ARTICLE_COLUMNS = ("article_id", "title", "summary", "source", "link", "published",
+                       "ingested_at", "processed", "sentiment", "keywords", "tags")
+
 def _store(t: NewsTables, name: str):
     from tickerpulse.plans.store import ArticleStore
     from tickerpulse.session import new_run_dir
@@ -207,7 +210,7 @@ def append_new_articles(spark, folder) -> DataFrame:
     from tickerpulse.operators.ingest import append_new_articles as _append
     from tickerpulse.sources.feeds import feed_items as _feed_items
     t = _t(spark, folder)
-    return _append(_feed_items(t.table("feed_payloads")), t.articles)
+    return _append(_feed_items(t.table("feed_payloads")), t.articles).select(*NEW_ARTICLE_COLUMNS)
 
 
 def ingest_report(spark, folder) -> DataFrame:
@@ -222,13 +225,14 @@ def ingest_report(spark, folder) -> DataFrame:
 def ingest_feeds(spark, folder) -> DataFrame:
     from tickerpulse.plans.ingest import ingest_feeds as _job
     t = _t(spark, folder)
-    return _job(t.table("feed_payloads"), _store(t, "feed-store")).appended
+    return _job(t.table("feed_payloads"), _store(t, "feed-store")).appended \
+        .select(*NEW_ARTICLE_COLUMNS)
 
 
 def ingest_csv(spark, folder) -> DataFrame:
     from tickerpulse.plans.ingest import ingest_csv as _job
     t = _t(spark, folder)
-    return _job(t.table("csv_rows"), _store(t, "csv-store")).appended
+    return _job(t.table("csv_rows"), _store(t, "csv-store")).appended.select(*NEW_ARTICLE_COLUMNS)
 
 
 def stream_ingest_feeds(spark, folder) -> DataFrame:
@@ -237,7 +241,7 @@ def stream_ingest_feeds(spark, folder) -> DataFrame:
     t = _t(spark, folder)
     store = _store(t, "feed-stream-store")
     return run_feed_stream(spark, table_path(folder, "feed_payloads"), store,
-                           f"{store.root}/checkpoint")
+                           f"{store.root}/checkpoint").select(*NEW_ARTICLE_COLUMNS)
 
 
 # -- features, models and evaluation --------------------------------------------------------
@@ -314,7 +318,10 @@ def select_best_model(spark, folder) -> DataFrame:
     from tickerpulse.plans.training import select_best_model as _select
     from tickerpulse.session import new_run_dir
     t = _t(spark, folder)
-    return _select(_training_data(t), "risk_label", new_run_dir(spark, "models"))
+    board = _select(_training_data(t), "risk_label", model_dir(spark))
+    report = new_run_dir(spark, "reports/leaderboard")
+    board.coalesce(1).write.json(report)
+    return spark.read.schema(board.schema).json(report)
 
 
 def cross_validate(spark, folder) -> DataFrame:
@@ -589,3 +596,15 @@ def stream_daily_series(spark, folder) -> DataFrame:
     root = new_run_dir(spark, "daily-stream")
     return run_daily_stream(spark, table_path(folder, "articles"), _t(spark, folder).lexicon,
                             f"{root}/daily", f"{root}/checkpoint")
+
+
+# -- further reports ------------------------------------------------------------------------
+
+def source_daily_signals(spark, folder) -> DataFrame:
+    """The daily sentiment and risk series keyed by wire (source, compared exactly)."""
+    return rp.daily_series(_t(spark, folder).scored(), keys=("source",))
+
+
+def ticker_price_kpis(spark, folder) -> DataFrame:
+    """Per ticker: how its labelled articles split into bullish, bearish and neutral moves."""
+    return rp.ticker_price_kpis(_t(spark, folder).enriched())
