@@ -59,3 +59,17 @@ def test_ticker_priority_not_position(spark):
                                 ("Electra motors",), ("Électra motors",)], "t string")
     got = [r[0] for r in df.select(ticker_match(F.lower("t"), aliases)["ticker"]).collect()]
     assert got == ["CBIX", "NOVX", None, "ELCX"]
+
+
+def test_alias_scan_matches_expression_path(spark):
+    from tickerpulse.operators.alias_scan import link_by_scan
+    from tickerpulse.operators.tickers import ticker_match
+    aliases = [("fed", "CBIX"), ("valtrix", "VLTX"), ("nova", "NOVX"), ("électra", "ELCX"),
+               ("arc", "ARCQ"), ("arcwell", "ARCQ")] + [(f"zz{i:04d}", f"Z{i}") for i in range(600)]
+    texts = ["valtrix and the fed", "innovation day", "electra motors", "électra motors",
+             "arcwell holdings", "", None, "nothing zz0599 here"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, low string")
+    want = {r.id: r.t for r in df.select("id", ticker_match(F.col("low"), aliases)["ticker"]
+                                          .alias("t")).collect()}
+    got = {r.id: r.ticker for r in link_by_scan(df, "low", aliases).collect()}
+    assert got == want

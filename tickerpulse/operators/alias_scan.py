@@ -1,0 +1,68 @@
+"""Linking against a large alias table: one Aho-Corasick scan per text inside the tasks.
+
+Testing every alias with ``contains`` costs one pass per alias, so above a few
+hundred aliases the linker switches to this path: the alias list (bounded by
+the number of known company names) is broadcast once, each task builds one
+automaton, and every text is scanned once for all aliases. The first alias by
+priority among all matches wins, as in the expression path.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tickerpulse.functions.tasks import ship_by_value
+
+_AUTOMATA: dict = {}
+
+
+def _automaton(key, alias_list):
+    import ahocorasick
+    if key not in _AUTOMATA:
+        auto = ahocorasick.Automaton()
+        for rank, (alias, ticker) in enumerate(alias_list):
+            if alias not in auto:
+                auto.add_word(alias, (rank, alias, ticker))
+        auto.make_automaton()
+        _AUTOMATA.clear()
+        _AUTOMATA[key] = auto
+    return _AUTOMATA[key]
+
+
+def _scanner(broadcast, key, text_col):
+    def scan(batches):
+        auto = _automaton(key, broadcast.value)
+        for pdf in batches:
+            aliases, tickers = [], []
+            for text in pdf[text_col]:
+                best = None
+                if isinstance(text, str) and text:
+                    for _end, hit in auto.iter(text):
+                        if best is None or hit[0] < best[0]:
+                            best = hit
+                aliases.append(best[1] if best else None)
+                tickers.append(best[2] if best else None)
+            out = pdf.drop(columns=[text_col])
+            out["alias"] = pd.Series(aliases, dtype=object)
+            out["ticker"] = pd.Series(tickers, dtype=object)
+            yield out
+    return scan
+
+
+def link_by_scan(df: DataFrame, lower_text_col: str, alias_list) -> DataFrame:
+    """Add ``alias`` and ``ticker`` (first alias by priority found in the lower-cased text)."""
+    ship_by_value(sys.modules[__name__])
+    spark = df.sparkSession
+    broadcast = spark.sparkContext.broadcast(list(alias_list))
+    key = (len(alias_list), hash(tuple(alias_list[:50])))
+    schema = T.StructType([f for f in df.schema.fields if f.name != lower_text_col] + [
+        T.StructField("alias", T.StringType()), T.StructField("ticker", T.StringType())])
+    return df.mapInPandas(_scanner(broadcast, key, lower_text_col), schema)
+
+
+__all__ = ["link_by_scan", "F"]

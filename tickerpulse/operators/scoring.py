@@ -18,7 +18,7 @@ from tickerpulse.operators.keywords import KeywordModel, fit_keywords, keyword_c
 from tickerpulse.operators.layout import spread
 from tickerpulse.operators.risk import keyword_risk_raw, risk_struct, risk_words_hit
 from tickerpulse.operators.sectors import sector_hits
-from tickerpulse.operators.tickers import load_aliases, ticker_match
+from tickerpulse.operators.tickers import load_aliases, with_ticker
 from tickerpulse.operators.sentiment import finish_sentiment, lexicon_map, sentiment_struct
 from tickerpulse.vocab import RISK_WORDS, SECTOR_BOOST, SECTOR_KEYWORDS
 
@@ -77,7 +77,7 @@ def score_articles(articles: DataFrame, lexicon: DataFrame,
     extra = [c for c in keep if c not in SCORED_COLUMNS]
     if aliases is not None:
         alias_list = aliases if isinstance(aliases, list) else load_aliases(aliases)
-        scored = scored.withColumn("ticker", ticker_match(F.lower("text"), alias_list)["ticker"])
+        scored = with_ticker(scored, F.lower("text"), alias_list)
         extra.append("ticker")
     out = scored.select(*SCORED_COLUMNS, *extra)
     if barrier:

@@ -16,7 +16,8 @@ from tickerpulse.functions.binding import let
 from tickerpulse.functions.text import article_text
 from tickerpulse.operators.layout import fence, spread
 
-MAX_ALIASES = 20_000
+MAX_ALIASES = 5_000_000
+EXPRESSION_LIMIT = 500   # above this many aliases, scan each text once (Aho-Corasick)
 
 
 def load_aliases(aliases: DataFrame, max_aliases: int = MAX_ALIASES) -> list[tuple[str, str]]:
@@ -42,6 +43,20 @@ def ticker_match(lower_text: Column, alias_list) -> Column:
 def match_ticker(articles: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per article: the matched alias and its ticker (both null without a match)."""
     alias_list = load_aliases(aliases)
+    if len(alias_list) > EXPRESSION_LIMIT:
+        from tickerpulse.operators.alias_scan import link_by_scan
+        texts = spread(articles).select("article_id", F.lower(article_text()).alias("_low"))
+        return fence(link_by_scan(texts, "_low", alias_list), "tickers")
     found = spread(articles).select("article_id", ticker_match(F.lower(article_text()), alias_list).alias("m"))
     return fence(found, "tickers").select("article_id", F.col("m.alias").alias("alias"),
                         F.col("m.ticker").alias("ticker"))
+
+
+def with_ticker(df: DataFrame, lower_text: Column, alias_list, out: str = "ticker") -> DataFrame:
+    """Add the linked ticker as ``out``: expression path for small alias tables, scan beyond."""
+    if len(alias_list) <= EXPRESSION_LIMIT:
+        return df.withColumn(out, ticker_match(lower_text, alias_list)["ticker"])
+    from tickerpulse.operators.alias_scan import link_by_scan
+    linked = link_by_scan(df.withColumn("_low", lower_text), "_low", alias_list)
+    return linked.drop("alias").withColumnRenamed("ticker", out) if out != "ticker" \
+        else linked.drop("alias")

@@ -86,10 +86,7 @@ class NewsTables:
 
     def linked_pairs_source(self) -> DataFrame:
         """Articles with their ticker only (no scoring), for price lookups."""
-        from tickerpulse.operators.layout import fence
-        from tickerpulse.operators.tickers import ticker_match
-        from tickerpulse.operators.layout import spread
-        return fence(spread(self.articles).select(
-            "article_id", "published",
-            ticker_match(F.lower(article_text()), self.alias_list)["ticker"].alias("ticker")),
-            "linked")
+        from tickerpulse.operators.layout import fence, spread
+        from tickerpulse.operators.tickers import with_ticker
+        base = spread(self.articles).select("article_id", "published", article_text().alias("_t"))
+        return fence(with_ticker(base, F.lower("_t"), self.alias_list).drop("_t"), "linked")
