@@ -101,3 +101,14 @@ def test_scoring_does_not_depend_on_partitioning(spark, small_dir, n):
     base = sorted(score_articles(arts, lex).collect())
     again = sorted(score_articles(arts.repartition(n * 3), lex).collect())
     assert base == again
+
+
+def test_large_lexicon_path_gives_same_scores(spark, small_dir, monkeypatch):
+    from tickerpulse.operators import sentiment
+    from tickerpulse.sources.tables import read_table
+    arts = read_table(spark, small_dir, "articles")
+    lex = read_table(spark, small_dir, "lexicon")
+    small = sorted(sentiment.sentiment_scores(arts, lex).collect())
+    monkeypatch.setattr(sentiment, "LITERAL_LIMIT", 10)
+    large = sorted(sentiment.sentiment_scores(arts, lex).collect())
+    assert small == large

@@ -21,6 +21,8 @@ a map literal after a size check, so scoring needs no shuffle.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,30 +38,42 @@ BUT_BEFORE, BUT_AFTER = 0.5, 1.5
 EXCLAIM_STEP, EXCLAIM_MAX = 0.292, 4
 QUESTION_STEP, QUESTION_MAX = 0.18, 0.96
 NORMALISER = 15.0
-MAX_LEXICON = 500_000
+MAX_LEXICON = 5_000_000
+LITERAL_LIMIT = 1_000   # above this many tokens, look up through a broadcast dictionary
 
 SENTIMENT_FIELDS = ("compound", "positive", "negative", "neutral", "label")
 
 
-def lexicon_map(lexicon: DataFrame, max_entries: int = MAX_LEXICON) -> Column:
-    """Map literal lower(token) -> struct(kind, valence), after a size check."""
+@dataclass
+class Lexicon:
+    """A loaded lexicon: a map literal when small, else the rows for a broadcast lookup."""
+    lookup: Column | None
+    keys: list
+    rows: list | None = None
+    spark: object = None
+
+
+def lexicon_map(lexicon: DataFrame, max_entries: int = MAX_LEXICON) -> Lexicon:
+    """Load lower(token) -> (kind, valence) after a size check."""
     rows = (lexicon.select(F.lower("token").alias("token"), "kind", "valence")
             .where(F.col("token").isNotNull())
             .limit(max_entries + 1).collect())
     if len(rows) > max_entries:
         raise ValueError(f"lexicon has more than {max_entries} entries")
-    seen, args = set(), []
+    seen, entries = set(), []
     for r in sorted(rows, key=lambda r: (r.token, r.kind or "", r.valence or 0.0)):
-        if r.token in seen:
-            continue
-        seen.add(r.token)
-        args += [F.lit(r.token), F.struct(F.lit(r.kind).cast("string").alias("kind"),
-                                          F.lit(r.valence).cast("double").alias("valence"))]
-    if not args:
-        return F.create_map().cast("map<string,struct<kind:string,valence:double>>")
-    lex = F.create_map(*args)
-    lex._lexicon_keys = sorted(seen)
-    return lex
+        if r.token not in seen:
+            seen.add(r.token)
+            entries.append((r.token, r.kind, r.valence))
+    if len(entries) > LITERAL_LIMIT:
+        return Lexicon(None, [], entries, lexicon.sparkSession)
+    if not entries:
+        return Lexicon(F.create_map().cast("map<string,struct<kind:string,valence:double>>"), [])
+    args = []
+    for token, kind, valence in entries:
+        args += [F.lit(token), F.struct(F.lit(kind).cast("string").alias("kind"),
+                                        F.lit(valence).cast("double").alias("valence"))]
+    return Lexicon(F.create_map(*args), [t for t, _, _ in entries])
 
 
 def tokens(text: Column) -> Column:
@@ -77,21 +91,35 @@ def _count_char(text: Column, ch: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
 
-def sentiment_struct(text: Column, lex: Column) -> Column:
+def sentiment_struct(text: Column, lex: Lexicon) -> Column:
     """Raw sums of one text: struct(c, p, n, u, e, k), finished by ``_finish``."""
+    if lex.rows is not None:
+        return _sentiment_struct(text, lex)   # a Python UDF cannot sit inside a lambda
     return let(text, lambda tx: _sentiment_struct(tx, lex))
 
 
-def _sentiment_struct(text: Column, lex: Column) -> Column:
-    keys = getattr(lex, "_lexicon_keys", None)
-
+def _sentiment_struct(text: Column, lex: Lexicon) -> Column:
     def entry(low):
-        hit = F.try_element_at(lex, low)
+        hit = F.try_element_at(lex.lookup, low)
         # hash-set membership first: most tokens are not in the lexicon
-        return F.when(low.isin(keys), hit) if keys else hit
+        return F.when(low.isin(lex.keys), hit) if lex.keys else hit
     lowered = F.transform(tokens(text), lambda w: F.struct(w.alias("w"), F.lower(w).alias("low")))
+    if lex.rows is not None:
+        from tickerpulse.operators.lexicon_lookup import lookup_column
+        found = lookup_column(F.transform(lowered, lambda x: x["low"]), lex.rows, lex.spark)
+        return let(found, lambda hits: _rules_from(lowered, hits, text))
     toks = F.transform(lowered, lambda x: F.struct(
         x["low"].alias("low"), _is_caps(x["w"]).alias("caps"), entry(x["low"]).alias("lx")))
+    return _rules(toks, text)
+
+
+def _rules_from(lowered: Column, hits: Column, text: Column) -> Column:
+    toks = F.zip_with(lowered, hits, lambda x, h: F.struct(
+        x["low"].alias("low"), _is_caps(x["w"]).alias("caps"), h.alias("lx")))
+    return _rules(toks, text)
+
+
+def _rules(toks: Column, text: Column) -> Column:
     exclaim = F.least(_count_char(text, "!"), F.lit(EXCLAIM_MAX)) * EXCLAIM_STEP
     qmarks = _count_char(text, "?")
     question = (F.when(qmarks <= 1, F.lit(0.0)).when(qmarks <= 3, qmarks * QUESTION_STEP)
