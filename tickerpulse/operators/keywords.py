@@ -76,13 +76,25 @@ class KeywordModel:
 
 
 def _corpus_stats(docs: DataFrame, text_col: str, stop_words) -> DataFrame:
-    """(term, total_count, doc_freq) plus one row with a null term holding N."""
-    tfs = term_frequencies(doc_terms(F.col(text_col), stop_words))
-    marker = F.array(F.struct(F.lit(None).cast("string").alias("term"),
-                              F.lit(0).cast("long").alias("tf")))
-    exploded = docs.select(F.explode(F.concat(tfs, marker)).alias("t"))
+    """(term, total_count, doc_freq) plus one row with a null term holding N.
+
+    Each document emits one (term, 1, 0) per occurrence and one (term, 0, 1) per
+    distinct term, plus a (null, 0, 1) marker; a single partially aggregated sum
+    gives all counts, linear in the text length.
+    """
+    def emit(terms):
+        occurrences = F.transform(terms, lambda t: F.struct(
+            t.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc")))
+        distinct = F.transform(F.array_distinct(terms), lambda t: F.struct(
+            t.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc")))
+        marker = F.array(F.struct(F.lit(None).cast("string").alias("term"),
+                                  F.lit(0).alias("occ"), F.lit(1).alias("doc")))
+        return F.concat(occurrences, distinct, marker)
+    exploded = spread(docs).select(F.explode(let(doc_terms(F.col(text_col), stop_words), emit))
+                                   .alias("t"))
     return exploded.groupBy(F.col("t.term").alias("term")).agg(
-        F.sum("t.tf").alias("total_count"), F.count(F.lit(1)).alias("doc_freq"))
+        F.sum("t.occ").cast("long").alias("total_count"),
+        F.sum("t.doc").cast("long").alias("doc_freq"))
 
 
 def vocabulary(docs: DataFrame, text_col: str = "text", stop_words=None,
@@ -114,8 +126,11 @@ def fit_keywords(docs: DataFrame, text_col: str = "text", stop_words=None,
 def weighted_terms(text: Column, model: KeywordModel) -> Column:
     """Array of struct(term, tf, weight) for the vocabulary terms of one text."""
     idf = model.idf_map()
-    tfs = F.filter(term_frequencies(doc_terms(text, model.stop_words)),
-                   lambda t: F.map_contains_key(idf, t["term"]))
+    vocab = [t for t, *_ in model.terms]
+    # keep vocabulary terms first (hash-set test), then count only those
+    in_vocab = F.filter(doc_terms(text, model.stop_words), lambda t: t.isin(vocab)) if vocab \
+        else F.array().cast("array<string>")
+    tfs = term_frequencies(in_vocab)
     raw = F.transform(tfs, lambda t: F.struct(t["term"].alias("term"), t["tf"].alias("tf"),
                                               (t["tf"] * F.element_at(idf, t["term"])).alias("raw")))
 

@@ -29,9 +29,14 @@ class LoadResult:
 
 def _run_load(store: ArticleStore, classified: DataFrame, order, as_of, part: str,
               by_source: bool, report_dir: str | None) -> LoadResult:
+    # parse and classify once: the written entries feed both the append and the report
+    staging = f"{store.root}/staging/part={part}"
+    classified.write.mode("overwrite").parquet(staging)
+    classified = classified.sparkSession.read.parquet(staging)
     before = store.articles(exclude_parts=[part])
     candidates = classified.where(F.col("status") == "candidate")
-    rows = new_articles(candidates, before, order, as_of)
+    n_keys = candidates.select("source", "title").distinct().count()
+    rows = new_articles(candidates, before, order, as_of, n_candidate_keys=n_keys)
     appended = store.append(rows, part)
     report = ingest_report(classified, appended, by_source=by_source)
     target = report_dir or f"{store.root}/reports/part={part}"
