@@ -5,14 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+SMALL_INPUT_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of a plan, or None when unavailable."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def spread(df: DataFrame, min_partitions: int | None = None,
+           small_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
     """Give CPU-heavy per-row work at least one partition per core.
 
-    Large inputs already arrive in many file splits and pass through untouched;
-    a small input that landed as one file split is spread round-robin so that
-    its per-row scoring does not run on a single core.
+    Large inputs already arrive in many file splits (and large shuffles keep
+    many partitions) and pass through untouched. A small input, one that landed
+    as a single file split or that adaptive execution would coalesce after a
+    shuffle, is spread round-robin so its per-row scoring uses every core.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(df)
+    if size is not None and size <= small_bytes:
+        return df.repartition(target)
     try:
         current = df.rdd.getNumPartitions()
     except Exception:

@@ -31,27 +31,31 @@ SCORED_COLUMNS = (
 
 def score_text(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
                sectors=SECTOR_KEYWORDS, risk_words=RISK_WORDS, boosts=SECTOR_BOOST) -> DataFrame:
-    """Add sector, sentiment_* and risk columns computed from ``text_col``."""
+    """Add sector, sentiment_* and risk columns computed from ``text_col``.
+
+    Three projections only: every ``withColumn`` would analyse the whole plan,
+    with its large scoring expressions, once more.
+    """
     lex = lexicon_map(lexicon)
     low = F.lower(F.col(text_col))
-    staged = (df.withColumn("_sector", sector_hits(low, sectors)["sector"])
-              .withColumn("neg_keywords_hit", risk_words_hit(low, risk_words))
-              .withColumn("_sent", finish_sentiment(sentiment_struct(F.col(text_col), lex))))
+    staged = df.select("*", sector_hits(low, sectors)["sector"].alias("_sector"),
+                       risk_words_hit(low, risk_words).alias("neg_keywords_hit"),
+                       finish_sentiment(sentiment_struct(F.col(text_col), lex)).alias("_sent"))
     kw_raw = keyword_risk_raw(F.size("neg_keywords_hit"), F.col(text_col))
-    staged = staged.withColumn("_kw_raw", kw_raw).withColumn(
-        "_risk", risk_struct(F.col("_sent.compound"), F.col("_kw_raw"), F.col("_sector"), boosts))
-    return (staged
-            .withColumn("sector", F.col("_sector"))
-            .withColumn("sentiment_compound", F.col("_sent.compound"))
-            .withColumn("sentiment_label", F.col("_sent.label"))
-            .withColumn("sentiment_positive", F.col("_sent.positive"))
-            .withColumn("sentiment_negative", F.col("_sent.negative"))
-            .withColumn("sentiment_neutral", F.col("_sent.neutral"))
-            .withColumn("risk_score", F.col("_risk.risk_score"))
-            .withColumn("risk_label", F.col("_risk.risk_label"))
-            .withColumn("sentiment_risk", F.col("_risk.sentiment_risk"))
-            .withColumn("keyword_risk", round_exact(F.col("_kw_raw"), 4))
-            .drop("_sector", "_sent", "_kw_raw", "_risk"))
+    staged = staged.select("*", kw_raw.alias("_kw_raw"))
+    staged = staged.select("*", risk_struct(F.col("_sent.compound"), F.col("_kw_raw"),
+                                            F.col("_sector"), boosts).alias("_risk"))
+    keep = [c for c in df.columns if c != "neg_keywords_hit"]
+    return staged.select(
+        *keep, F.col("_sector").alias("sector"),
+        F.col("_sent.compound").alias("sentiment_compound"),
+        F.col("_sent.label").alias("sentiment_label"),
+        F.col("_sent.positive").alias("sentiment_positive"),
+        F.col("_sent.negative").alias("sentiment_negative"),
+        F.col("_sent.neutral").alias("sentiment_neutral"),
+        F.col("_risk.risk_score").alias("risk_score"), F.col("_risk.risk_label").alias("risk_label"),
+        F.col("_risk.sentiment_risk").alias("sentiment_risk"),
+        round_exact(F.col("_kw_raw"), 4).alias("keyword_risk"), "neg_keywords_hit")
 
 
 def score_articles(articles: DataFrame, lexicon: DataFrame,
