@@ -141,6 +141,29 @@ SELECT ticker, article_date, round(before, 4) AS price_before, round(after, 4) A
 FROM w WHERE before IS NOT NULL AND after IS NOT NULL
 """
 
+# Unicode white space as Java's (?U)\s sees it, for RE2
+_WS = r"[\s\p{Z}\x{0B}\x{85}]"
+
+CLEAN_TEXT = f"""
+SELECT article_id,
+       regexp_replace(regexp_replace(regexp_replace(summary, '<[^>]+>', ' ', 'g'),
+                                     '{_WS}+', ' ', 'g'),
+                      '^{_WS}+|{_WS}+$', '', 'g') AS summary_clean
+FROM articles
+"""
+
+FALLBACK_KEYWORDS = f"""
+WITH one AS (SELECT DISTINCT request_id, title, summary FROM predict_requests),
+     t AS (SELECT request_id,
+                  lower(regexp_replace(title || ' ' || coalesce(summary, ''),
+                                       '^{_WS}+|{_WS}+$', '', 'g')) AS x
+           FROM one)
+SELECT request_id,
+       list_sort(list_distinct(list_filter(regexp_split_to_array(x, '{_WS}+'),
+                                           lambda w: length(w) > 4)))[1:10] AS keywords
+FROM t
+"""
+
 QUERIES = {
     "counts_by_source": COUNTS_BY_SOURCE,
     "recent_only": RECENT_ONLY,
@@ -154,4 +177,6 @@ QUERIES = {
     "price_before": PRICE_BEFORE,
     "price_after": PRICE_AFTER,
     "price_movement": PRICE_MOVEMENT,
+    "clean_text": CLEAN_TEXT,
+    "fallback_keywords": FALLBACK_KEYWORDS,
 }
