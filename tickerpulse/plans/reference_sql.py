@@ -164,6 +164,49 @@ SELECT request_id,
 FROM t
 """
 
+_RAW = f"regexp_replace(coalesce(published, publishedAt, date), '^{_WS}+|{_WS}+$', '', 'g')"
+_RFC = "regexp_replace(r, '^[A-Za-z]{3},\\s*', '')"
+
+_PUBLISHED = f"""
+CASE
+  WHEN r IS NULL OR r = '' THEN NULL
+  WHEN regexp_full_match(r, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?(Z|[+-]\\d{{2}}:?\\d{{2}})?')
+    THEN CAST(try_cast(r AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)
+  WHEN regexp_full_match(r, '\\d{{4}}-\\d{{2}}-\\d{{2}}( \\d{{2}}:\\d{{2}}:\\d{{2}})?')
+    THEN try_cast(r AS TIMESTAMP)
+  ELSE coalesce(
+    CAST(try_strptime({_RFC}, '%d %b %Y %H:%M:%S %z') AT TIME ZONE 'UTC' AS TIMESTAMP),
+    try_strptime({_RFC}, '%d %b %Y %H:%M:%S GMT'))
+END"""
+
+PARSE_PUBLISHED = f"""
+WITH one AS (SELECT DISTINCT ON (file_name, line_no) * FROM csv_rows),
+     r AS (SELECT file_name, line_no, coalesce(published, publishedAt, date) AS published_raw,
+                  {_RAW} AS r FROM one),
+     p AS (SELECT file_name, line_no, published_raw, {_PUBLISHED} AS published FROM r)
+SELECT file_name, line_no, published_raw, published,
+       coalesce(published, TIMESTAMP '2025-07-01 00:00:00') AS published_or_now
+FROM p
+"""
+
+CSV_ARTICLES = f"""
+WITH one AS (SELECT DISTINCT ON (file_name, line_no) * FROM csv_rows),
+     r AS (SELECT *, {_RAW} AS r FROM one WHERE title IS NOT NULL),
+     m AS (SELECT file_name, line_no,
+                  regexp_replace(title, '^{_WS}+|{_WS}+$', '', 'g') AS title,
+                  coalesce(regexp_replace(regexp_replace(regexp_replace(
+                      coalesce(summary, description, content), '<[^>]+>', ' ', 'g'),
+                      '{_WS}+', ' ', 'g'), '^{_WS}+|{_WS}+$', '', 'g'), '') AS summary,
+                  coalesce(source, 'csv_import') AS source,
+                  coalesce(link, url, '') AS link,
+                  coalesce({_PUBLISHED}, TIMESTAMP '2025-07-01 00:00:00') AS published,
+                  CAST([] AS VARCHAR[]) AS tags
+           FROM r)
+SELECT * FROM m
+WHERE length(title) >= 5 AND source <> ''
+  AND published >= TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 30 DAY
+"""
+
 QUERIES = {
     "counts_by_source": COUNTS_BY_SOURCE,
     "recent_only": RECENT_ONLY,
@@ -179,4 +222,6 @@ QUERIES = {
     "price_movement": PRICE_MOVEMENT,
     "clean_text": CLEAN_TEXT,
     "fallback_keywords": FALLBACK_KEYWORDS,
+    "parse_published": PARSE_PUBLISHED,
+    "csv_articles": CSV_ARTICLES,
 }
