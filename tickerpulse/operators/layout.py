@@ -11,7 +11,7 @@ SMALL_INPUT_BYTES = 1 << 30
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of a plan, or None when unavailable."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
 
@@ -45,3 +45,25 @@ def fence(df: DataFrame, name: str = "rows") -> DataFrame:
     import uuid
     from pyspark.sql import functions as F
     return df.observe(f"{name}_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("rows"))
+
+
+TRAINING_PARTITION_BYTES = 64 << 20
+
+
+def fit_partitions(df: DataFrame, partition_bytes: int = TRAINING_PARTITION_BYTES) -> DataFrame:
+    """Size an iterative learner's input to its data (about 64 MB per partition).
+
+    Tree and gradient learners run several Spark jobs per iteration; a few
+    thousand rows spread over hundreds of partitions pay task overhead on every
+    one of them, while large training sets keep their partitions.
+    """
+    import math
+    size = estimated_bytes(df)
+    if size is None:
+        return df
+    wanted = max(1, math.ceil(size / partition_bytes))
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.coalesce(wanted) if wanted < current else df

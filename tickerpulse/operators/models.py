@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.operators.features import FEATURES, assemble
+from tickerpulse.operators.layout import fit_partitions
 
 MODEL_ORDER = ("logistic", "forest", "boosted")
 FOREST_TREES = 100
@@ -126,7 +127,7 @@ def fit_classifier(kind: str, train: DataFrame, target: str, features=FEATURES,
                    boost_rounds: int = BOOST_ROUNDS, seed: int = SEED) -> Classifier:
     """Fit one model kind on rows holding the feature columns and ``target``."""
     labels = _labels(train, target)
-    rows = assemble(_indexed(train, target, labels), features, "_features")
+    rows = fit_partitions(assemble(_indexed(train, target, labels), features, "_features"))
     if kind == "logistic":
         rows, total = _balanced(rows, labels)
         model = LogisticRegression(featuresCol="_features", labelCol="_y", weightCol="_w",
