@@ -39,24 +39,24 @@ def _scores(model: Classifier, test: DataFrame, target: str) -> dict:
             "roc_auc": weighted_auc}
 
 
+def _fold_f1(folded: DataFrame, kind: str, fold: int, target: str, seed: int,
+             boost_rounds: int | None) -> float:
+    train = folded.where(F.col("fold") != fold)
+    test = folded.where(F.col("fold") == fold)
+    extra = {} if boost_rounds is None else {"boost_rounds": boost_rounds}
+    model = fit_classifier(kind, train, target, seed=seed, **extra)
+    rows = mt.classification_report(model.predict(test), target, "prediction") \
+        .where(F.col("label") == "weighted avg").collect()
+    return rows[0]["f1"] if rows else 0.0
+
+
 def cross_validate_scores(data: DataFrame, target: str, kinds=MODEL_ORDER, k: int = 3,
                           seed: int = 42, boost_rounds: int | None = None) -> dict:
-    """kind -> list of weighted F1 over ``k`` stratified folds."""
+    """kind -> list of weighted F1 over ``k`` stratified folds (fits run concurrently)."""
     folded = ft.stratified_folds(data, target, seed=seed, k=k).persist()
     jobs = [(kind, fold) for kind in kinds for fold in range(k)]
-
-    def run(job):
-        kind, fold = job
-        train = folded.where(F.col("fold") != fold)
-        test = folded.where(F.col("fold") == fold)
-        extra = {} if boost_rounds is None else {"boost_rounds": boost_rounds}
-        model = fit_classifier(kind, train, target, seed=seed, **extra)
-        pred = model.predict(test)
-        rows = mt.classification_report(pred, target, "prediction") \
-            .where(F.col("label") == "weighted avg").collect()
-        return kind, fold, (rows[0]["f1"] if rows else 0.0)
-
-    results = parallel_map(run, jobs, threads=3)
+    results = parallel_map(lambda j: (j[0], j[1], _fold_f1(folded, j[0], j[1], target, seed,
+                                                             boost_rounds)), jobs, threads=6)
     folded.unpersist()
     out = {kind: [0.0] * k for kind in kinds}
     for kind, fold, f1 in results:
@@ -87,12 +87,21 @@ def select_best_model(data: DataFrame, target: str, model_dir: str | None = None
     split = ft.holdout_split(data, seed=seed).persist()
     train, test = split.where(~F.col("is_test")), split.where(F.col("is_test"))
 
-    def fit(kind):
-        model = fit_classifier(kind, train, target, seed=seed)
-        return kind, model, _scores(model, test, target)
+    folded = ft.stratified_folds(data, target, seed=seed, k=3).persist()
 
-    fitted = parallel_map(fit, kinds, threads=3)
-    cv = cross_validate_scores(data, target, kinds, seed=seed)
+    def run(job):
+        kind, fold = job
+        if fold is None:     # the hold-out fit
+            model = fit_classifier(kind, train, target, seed=seed)
+            return job, (model, _scores(model, test, target))
+        return job, _fold_f1(folded, kind, fold, target, seed, None)
+
+    # hold-out and cross-validation fits are independent: submit them all at once
+    jobs = [(kind, None) for kind in kinds] + [(kind, f) for kind in kinds for f in range(3)]
+    done = dict(parallel_map(run, jobs, threads=6))
+    folded.unpersist()
+    fitted = [(kind,) + done[(kind, None)] for kind in kinds]
+    cv = {kind: [done[(kind, f)] for f in range(3)] for kind in kinds}
     rows = []
     for kind, _model, sc in fitted:
         mean, std = _mean_std(cv[kind])
