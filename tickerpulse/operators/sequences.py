@@ -3,8 +3,8 @@
 The daily tables hold one row per (key, day), so windows over a series are
 small; with series keys every key is its own window partition. The sequence
 model is MLlib's multilayer perceptron on the 21 standardised values of a
-window (the reference network is an LSTM; this is a different model family
-with the same inputs and outputs).
+window: a feed-forward stand-in for a recurrent network, with the same inputs
+and outputs.
 """
 
 from __future__ import annotations
