@@ -34,7 +34,7 @@ class NewsTables:
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> "NewsTables":
-        key = (id(spark), folder)
+        key = (spark.sparkContext.applicationId, id(spark), folder)
         if key not in _CACHE:
             _CACHE[key] = cls(spark, folder)
         return _CACHE[key]
