@@ -16,6 +16,7 @@ alphabetically first, and ``confidence`` its probability.
 from __future__ import annotations
 
 import json
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -97,6 +98,16 @@ class Classifier:
         return cls(meta["kind"], meta["labels"], models, tuple(meta["features"]), extra)
 
 
+# at most this many MLlib fits run at once in one driver, however pools nest
+MAX_CONCURRENT_FITS = 4
+_FIT_SLOTS = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)
+
+
+def _fit(estimator, rows):
+    with _FIT_SLOTS:
+        return estimator.fit(rows)
+
+
 def parallel_map(fn, items, threads: int = 4) -> list:
     """Run independent Spark fits concurrently from driver threads, keeping order."""
     items = list(items)
@@ -133,21 +144,23 @@ def fit_classifier(kind: str, train: DataFrame, target: str, features=FEATURES,
         model = LogisticRegression(featuresCol="_features", labelCol="_y", weightCol="_w",
                                    maxIter=1000, tol=1e-4, regParam=1.0 / total,
                                    elasticNetParam=0.0,
-                                   standardization=False, family="multinomial").fit(rows)
+                                   standardization=False, family="multinomial")
+        model = _fit(model, rows)
         return Classifier(kind, labels, [model], tuple(features))
     if kind == "forest":
         rows, _ = _balanced(rows, labels)
         model = RandomForestClassifier(featuresCol="_features", labelCol="_y", weightCol="_w",
                                        numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, seed=seed,
-                                       featureSubsetStrategy="sqrt").fit(rows)
+                                       featureSubsetStrategy="sqrt")
+        model = _fit(model, rows)
         return Classifier(kind, labels, [model], tuple(features))
     if kind == "boosted":
         rows = rows.persist()
 
         def fit_one(i):
             binary = rows.withColumn("_yc", (F.col("_y") == i).cast("double"))
-            return GBTClassifier(featuresCol="_features", labelCol="_yc", maxIter=boost_rounds,
-                                 stepSize=BOOST_RATE, maxDepth=BOOST_DEPTH, seed=seed).fit(binary)
+            return _fit(GBTClassifier(featuresCol="_features", labelCol="_yc", maxIter=boost_rounds,
+                                      stepSize=BOOST_RATE, maxDepth=BOOST_DEPTH, seed=seed), binary)
         # one-vs-rest models are independent Spark jobs: submit them concurrently
         models = parallel_map(fit_one, range(len(labels)))
         rows.unpersist()
