@@ -99,7 +99,7 @@ class Classifier:
 
 
 # at most this many MLlib fits run at once in one driver, however pools nest
-MAX_CONCURRENT_FITS = 4
+MAX_CONCURRENT_FITS = 6
 _FIT_SLOTS = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)
 
 
