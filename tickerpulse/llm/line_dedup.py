@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from hashlib import blake2b
 
 import pandas as pd
@@ -96,7 +95,7 @@ def _keep(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
         gone = set(map(bytes, keys)) if keys is not None else set()
         kept = [line for line in lines if line_key(line) not in gone] if gone else lines
         rows.append((len(lines), len(lines) - len(kept), "\n".join(kept)))
-    return pd.DataFrame(rows, columns=["n_lines", "n_dropped", "kept_text"])
+    return pd.DataFrame(rows, columns=["n_lines", "n_dropped", "kept_text"], dtype=object)
 
 
 def drop_repeated_lines(docs: DataFrame, runs: LineRuns | None = None, batches: int = 4,

@@ -92,8 +92,9 @@ def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str =
             for text, label in zip(frame["text"], frame["label"]):
                 seen[label].update(terms_of(text))
         terms = list(seen[0].keys() | seen[1].keys())
-        yield pd.DataFrame({"term": terms, "clean": [seen[0][t] for t in terms],
-                            "toxic": [seen[1][t] for t in terms]})
+        if terms:
+            yield pd.DataFrame({"term": pd.Series(terms, dtype=object), "clean": [seen[0][t] for t in terms],
+                                "toxic": [seen[1][t] for t in terms]})
 
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
     rows = stage(rows.where("label in (0, 1)"), "labelled-texts")

@@ -114,7 +114,7 @@ def export_pages(pages: DataFrame, folder: str | None = None, least_bytes: int =
         if stream is not None:
             stream.write(gzip.flush())
             stream.close()
-            yield pd.DataFrame({"archive": [path], "records": [count]})
+            yield pd.DataFrame({"archive": [path], "records": [count]}, dtype=object)
 
     rows = pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
     return stage(rows.mapInPandas(write, "archive string, records long"), "archive-list")
@@ -150,10 +150,10 @@ def normalise_archives(archives: DataFrame, folder: str | None = None) -> DataFr
                         entries.append(entry)
                         offset += len(member)
                         if len(entries) == 10_000:
-                            yield pd.DataFrame(entries)
+                            yield pd.DataFrame(entries, dtype=object)
                             entries = []
                 if entries:
-                    yield pd.DataFrame(entries)
+                    yield pd.DataFrame(entries, dtype=object)
 
     count = max(1, archives.count())
     return stage(archives.select("archive").repartition(count).mapInPandas(rewrite, ENTRY), "archive-index")
@@ -176,7 +176,7 @@ def read_records(index: DataFrame) -> DataFrame:
                         source.seek(offset)
                         raw = zlib.decompress(source.read(length), wbits=GZIP)
                         rows.append(_parsed(raw))
-            yield pd.DataFrame(rows)
+            yield pd.DataFrame(rows, dtype=object)
 
     schema = ("record_id string, record_type string, refers_to string, uri string, payload binary, "
               "payload_bytes long, payload_digest string")
