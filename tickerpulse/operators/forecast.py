@@ -74,15 +74,15 @@ def arima_fit(y: np.ndarray, horizon: int = HORIZON):
     if len(y) < 3 or not np.all(np.isfinite(y)):
         raise ValueError("series needs at least three finite points")
     w = np.diff(y)
-    lim = 0.999
-    grid = np.linspace(-lim, lim, 81)
+    lim = np.nextafter(1.0, 0.0)  # the open interval's last value
+    grid = np.linspace(-0.999, 0.999, 81)
     best = (0.0, 0.0)
     span = grid[1] - grid[0]
     p, q = np.meshgrid(grid, grid, indexing="ij")
     sse = _css(w, p.ravel(), q.ravel())
     i = int(np.argmin(sse))
     best = (float(p.ravel()[i]), float(q.ravel()[i]))
-    for _ in range(6):
+    for _ in range(12):
         local = np.linspace(-2 * span, 2 * span, 21)
         p, q = np.meshgrid(np.clip(best[0] + local, -lim, lim), np.clip(best[1] + local, -lim, lim),
                            indexing="ij")
@@ -282,7 +282,3 @@ def forecast_points(fits: DataFrame, inputs: DataFrame, keys=()) -> DataFrame:
                       round_exact("value", 4).alias("value"), round_exact("lower", 4).alias("lower"),
                       round_exact("upper", 4).alias("upper"), "mae", "rmse", "success", "error",
                       "mae_winner", "rmse_winner")
-
-
-__all__ = ["forecast_inputs", "future_dates", "fit_series", "forecast_rows", "naive_fits",
-           "forecast_errors", "model_errors", "forecast_winner", "forecast_points", "math"]

@@ -27,13 +27,7 @@ def spread(df: DataFrame, min_partitions: int | None = None,
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(df)
-    if size is not None and size <= small_bytes:
-        return df.repartition(target)
-    try:
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(target) if current < target else df
+    return df.repartition(target) if size is not None and size <= small_bytes else df
 
 
 def fence(df: DataFrame, name: str = "rows") -> DataFrame:
@@ -47,23 +41,20 @@ def fence(df: DataFrame, name: str = "rows") -> DataFrame:
     return df.observe(f"{name}_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("rows"))
 
 
-TRAINING_PARTITION_BYTES = 64 << 20
+TRAINING_PARTITION_ROWS = 200_000
 
 
-def fit_partitions(df: DataFrame, partition_bytes: int = TRAINING_PARTITION_BYTES) -> DataFrame:
-    """Size an iterative learner's input to its data (about 64 MB per partition).
+def place_for_training(df: DataFrame, partition_rows: int = TRAINING_PARTITION_ROWS) -> DataFrame:
+    """Place a learner's rows by their content, so that equal rows give an equal model.
 
-    Tree and gradient learners run several Spark jobs per iteration; a few
-    thousand rows spread over hundreds of partitions pay task overhead on every
-    one of them, while large training sets keep their partitions.
+    Tree learners draw their samples per partition and in row order. The number of
+    partitions follows from the row count, a row's partition and place from its values:
+    how the input was partitioned no longer matters. Few large partitions also suit
+    learners that run several jobs per round.
     """
-    import math
-    size = estimated_bytes(df)
-    if size is None:
-        return df
-    wanted = max(1, math.ceil(size / partition_bytes))
-    try:
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.coalesce(wanted) if wanted < current else df
+    from pyspark.sql import functions as F
+    comparable = [F.col(f"`{name}`") for name, kind in df.dtypes
+                  if not kind.startswith(("vector", "map", "udt"))]
+    parts = max(1, -(-df.count() // partition_rows))
+    placed = df.withColumn("_place", F.xxhash64(*comparable))
+    return placed.repartition(parts, "_place").sortWithinPartitions("_place").drop("_place")

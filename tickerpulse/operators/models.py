@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.operators.features import FEATURES, assemble
-from tickerpulse.operators.layout import fit_partitions
+from tickerpulse.operators.layout import place_for_training
 
 MODEL_ORDER = ("logistic", "forest", "boosted")
 FOREST_TREES = 100
@@ -138,24 +138,25 @@ def fit_classifier(kind: str, train: DataFrame, target: str, features=FEATURES,
                    boost_rounds: int = BOOST_ROUNDS, seed: int = SEED) -> Classifier:
     """Fit one model kind on rows holding the feature columns and ``target``."""
     labels = _labels(train, target)
-    rows = fit_partitions(assemble(_indexed(train, target, labels), features, "_features"))
+    rows = assemble(_indexed(train, target, labels), features, "_features")
     if kind == "logistic":
         rows, total = _balanced(rows, labels)
         model = LogisticRegression(featuresCol="_features", labelCol="_y", weightCol="_w",
                                    maxIter=1000, tol=1e-4, regParam=1.0 / total,
                                    elasticNetParam=0.0,
                                    standardization=False, family="multinomial")
-        model = _fit(model, rows)
+        model = _fit(model, place_for_training(rows))
         return Classifier(kind, labels, [model], tuple(features))
     if kind == "forest":
-        rows, _ = _balanced(rows, labels)
+        # last, as Catalyst drops a sort that a join follows
+        rows = place_for_training(_balanced(rows, labels)[0])
         model = RandomForestClassifier(featuresCol="_features", labelCol="_y", weightCol="_w",
                                        numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, seed=seed,
                                        featureSubsetStrategy="sqrt")
         model = _fit(model, rows)
         return Classifier(kind, labels, [model], tuple(features))
     if kind == "boosted":
-        rows = rows.persist()
+        rows = place_for_training(rows).persist()
 
         def fit_one(i):
             binary = rows.withColumn("_yc", (F.col("_y") == i).cast("double"))

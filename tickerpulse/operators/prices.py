@@ -69,8 +69,9 @@ def price_movement(pairs: DataFrame, closes: DataFrame, days: int = DEFAULT_DAYS
     """Pairs with both closes: rounded prices, percent change and the move label."""
     w = price_window(pairs, closes, days).where(F.col("before").isNotNull()
                                                 & F.col("after").isNotNull())
-    pct = (F.col("after") - F.col("before")) / F.col("before") * F.lit(100.0)
-    label = (F.when(pct > MOVE_THRESHOLD, "bullish").when(pct < -MOVE_THRESHOLD, "bearish")
+    # a move from a price of 0 has no size: its change and label are null
+    pct = F.try_divide(F.col("after") - F.col("before"), F.col("before")) * F.lit(100.0)
+    label = (F.when(pct.isNull(), None).when(pct > MOVE_THRESHOLD, "bullish").when(pct < -MOVE_THRESHOLD, "bearish")
              .otherwise("neutral"))
     return w.select("ticker", "article_date",
                     round_exact(F.col("before"), 4).alias("price_before"),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.numbers import round_exact
-from tickerpulse.operators.layout import fit_partitions
+from tickerpulse.operators.layout import place_for_training
 from tickerpulse.operators.reports import exact_mean
 
 SEQUENCE_FEATURES = ("sentiment_compound", "risk_score", "keyword_risk")
@@ -129,7 +129,7 @@ def fit_sequence_model(train: DataFrame, seed: int = 42, hidden: int = 16,
     if len(labels) < 2:
         return model
     idx = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("price_label")) - 1
-    rows = fit_partitions(train.withColumn("_y", idx.cast("double")).withColumn("_x", model._vector()))
+    rows = place_for_training(train.withColumn("_y", idx.cast("double")).withColumn("_x", model._vector()))
     mlp = MultilayerPerceptronClassifier(featuresCol="_x", labelCol="_y",
                                          layers=[SEQ_LEN * k, hidden, len(labels)],
                                          seed=seed, maxIter=max_iter).fit(rows)

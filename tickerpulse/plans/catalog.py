@@ -246,6 +246,23 @@ def stream_ingest_feeds(spark, folder) -> DataFrame:
 
 # -- features, models and evaluation --------------------------------------------------------
 
+def stream_ingest_csv(spark, folder) -> DataFrame:
+    """CSV export rows as a stream: each (source, title) is stored once."""
+    from tickerpulse.sources.tables import table_path
+    from tickerpulse.streaming.ingest import run_csv_stream
+    store = _store(_t(spark, folder), "csv-stream-store")
+    return run_csv_stream(spark, table_path(folder, "csv_rows"), store,
+                          f"{store.root}/checkpoint").select(*NEW_ARTICLE_COLUMNS)
+
+
+def deduplicate_store(spark, folder) -> DataFrame:
+    """The stored articles without repeats of a (source, title); the repeats go to a table of their own."""
+    from tickerpulse.plans.store import deduplicate_articles
+    from tickerpulse.session import new_run_dir
+    root = new_run_dir(spark, "deduplicated-store")
+    return deduplicate_articles(_t(spark, folder).articles, f"{root}/articles", f"{root}/copies")
+
+
 def _training_data(t: NewsTables):
     from tickerpulse.plans.training import training_frame
     return training_frame(t.scored()).drop("enough")
@@ -330,9 +347,9 @@ def cross_validate(spark, folder) -> DataFrame:
 
 
 def model_dir(spark) -> str:
-    """Where the named training queries keep their best models (shared folder)."""
-    from tickerpulse.session import shared_dir
-    return f"{shared_dir(spark)}/models"
+    """Where the named training queries keep their best models, for later sessions too."""
+    from tickerpulse.session import lasting_dir
+    return lasting_dir(spark, "models")
 
 
 def train_text_classifiers(spark, folder) -> DataFrame:
@@ -451,6 +468,17 @@ def forecast_daily_signals(spark, folder) -> DataFrame:
     return _job(_t(spark, folder).scored(), new_run_dir(spark, "reports/forecast"))
 
 
+def latest_forecast(spark, folder) -> DataFrame:
+    """Save a fortnight's forecast, then a week's, and read the latest report back."""
+    from tickerpulse.plans.forecasting import forecast_daily_signals as _job
+    from tickerpulse.plans.forecasting import latest_forecast as _latest
+    from tickerpulse.session import new_run_dir
+    root, scored = new_run_dir(spark, "forecasts"), _t(spark, folder).scored()
+    for run, horizon in (("fortnight", 14), ("week", 7)):
+        _job(scored, f"{root}/{run}", horizon=horizon)
+    return _latest(spark, root)
+
+
 def forecast_per_ticker(spark, folder) -> DataFrame:
     from tickerpulse.operators.forecast import fit_series, forecast_rows
     inputs = _inputs(_t(spark, folder), keys=("ticker",))
@@ -531,14 +559,14 @@ def _load_models(spark):
     from tickerpulse.operators.models import Classifier
     from tickerpulse.operators.sequences import SequenceModel
     root = model_dir(spark)
+    return (_load_if_saved(spark, Classifier.load, f"{root}/price_label"),
+            _load_if_saved(spark, SequenceModel.load, f"{root}/sequence"))
+
 
-    def maybe(loader, path):
-        try:
-            return loader(spark, path)
-        except Exception:
-            return None
-    return (maybe(Classifier.load, f"{root}/price_label"),
-            maybe(SequenceModel.load, f"{root}/sequence"))
+def _load_if_saved(spark, loader, path: str):
+    """The model at ``path``, or None where none was ever saved; a damaged one is an error."""
+    from tickerpulse.plans.store import path_exists
+    return loader(spark, path) if path_exists(spark, path) else None
 
 
 def model_store(spark, folder) -> DataFrame:
@@ -547,10 +575,7 @@ def model_store(spark, folder) -> DataFrame:
     train_price_classifier(spark, folder).collect()
     train_sequence_model(spark, folder).collect()
     price, seq = _load_models(spark)
-    try:
-        missing = Classifier.load(spark, f"{model_dir(spark)}/no_such_target")
-    except Exception:
-        missing = None
+    missing = _load_if_saved(spark, Classifier.load, f"{model_dir(spark)}/no_such_target")
     rows = [("price_label", price is not None, price.kind if price else None,
              price.labels if price else None),
             ("sequence", seq is not None, "mlp" if seq and seq.model else None,

@@ -17,10 +17,13 @@ from tickerpulse.operators.prices import enrich_with_prices
 from tickerpulse.operators.scoring import SCORED_COLUMNS, score_articles
 from tickerpulse.functions.text import article_text
 from tickerpulse.operators.tickers import load_aliases
+from tickerpulse.plans.store import file_state
 from tickerpulse.session import new_run_dir, use_utc
 from tickerpulse.sources.prices import latest_bars
-from tickerpulse.sources.tables import read_table
+from tickerpulse.sources.tables import read_table, table_path
 
+#: The tables that derived frames depend on: when their files change, frames are built anew.
+SCORING_TABLES = ("articles", "lexicon", "ticker_aliases")
 _CACHE: dict = {}
 
 
@@ -35,9 +38,10 @@ class NewsTables:
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> "NewsTables":
         key = (spark.sparkContext.applicationId, id(spark), folder)
-        if key not in _CACHE:
-            _CACHE[key] = cls(spark, folder)
-        return _CACHE[key]
+        state = tuple(file_state(spark, table_path(folder, name)) for name in SCORING_TABLES)
+        if key not in _CACHE or _CACHE[key][0] != state:
+            _CACHE[key] = state, cls(spark, folder)
+        return _CACHE[key][1]
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)

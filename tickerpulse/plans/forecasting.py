@@ -2,20 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.operators import forecast as fc
 from tickerpulse.operators import metrics as mt
 from tickerpulse.operators import sequences as sq
 from tickerpulse.operators.reports import daily_series
+from tickerpulse.plans.store import newest_run
 
 
-def fit_both(inputs: DataFrame, keys=()) -> DataFrame:
-    return fc.fit_series(inputs, "arima", keys).unionByName(fc.fit_series(inputs, "seasonal", keys))
+#: One row per forecast point, as reports hold them.
+POINTS = ("measure string, model string, step int, date date, value double, lower double, upper double, "
+          "mae double, rmse double, success boolean, error string, mae_winner string, rmse_winner string")
 
 
-def forecast_daily_signals(scored: DataFrame, report_dir: str, keys=()) -> DataFrame:
+def fit_both(inputs: DataFrame, keys=(), horizon: int = fc.HORIZON) -> DataFrame:
+    return fc.fit_series(inputs, "arima", keys, horizon).unionByName(
+        fc.fit_series(inputs, "seasonal", keys, horizon))
+
+
+def latest_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The points of the report under ``root`` that was saved last; no rows if there is none."""
+    run = newest_run(spark, root, "points")
+    if run is None:
+        return spark.createDataFrame([], POINTS)
+    return spark.read.schema(POINTS).option("mode", "FAILFAST").json(f"{run}/points")
+
+
+def forecast_daily_signals(scored: DataFrame, report_dir: str, keys=(),
+                           horizon: int = fc.HORIZON) -> DataFrame:
     """Daily series -> both forecasters per series -> errors, winners, points; written as JSON."""
     inputs = fc.forecast_inputs(daily_series(scored, keys), keys)
     spark = scored.sparkSession
@@ -23,7 +39,7 @@ def forecast_daily_signals(scored: DataFrame, report_dir: str, keys=()) -> DataF
     inputs.write.mode("overwrite").parquet(inputs_dir)
     inputs = spark.read.parquet(inputs_dir)
     fits_dir = f"{report_dir}/fits"
-    fit_both(inputs, keys).write.mode("overwrite").parquet(fits_dir)
+    fit_both(inputs, keys, horizon).write.mode("overwrite").parquet(fits_dir)
     fits = spark.read.parquet(fits_dir)
     points = fc.forecast_points(fits, inputs, keys)
     points_dir = f"{report_dir}/points"

@@ -26,6 +26,35 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, found = _fs(spark, path)
+    return fs.exists(found)
+
+
+def file_state(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of every file under a path: it changes when the data does."""
+    fs, found = _fs(spark, path)
+    if not fs.exists(found):
+        return ()
+    files, state = fs.listFiles(found, True), []
+    while files.hasNext():
+        status = files.next()
+        state.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(state))
+
+
+def newest_run(spark: SparkSession, root: str, table: str) -> str | None:
+    """The run folder under ``root`` whose ``table`` was completed last; None without one."""
+    fs, path = _fs(spark, root)
+    done = []
+    for status in fs.listStatus(path) if fs.exists(path) else ():
+        run = str(status.getPath())
+        _, marker = _fs(spark, f"{run}/{table}/_SUCCESS")
+        if fs.exists(marker):
+            done.append((fs.getFileStatus(marker).getModificationTime(), run))
+    return max(done)[1] if done else None
+
+
 def list_parts(spark: SparkSession, folder: str) -> list[str]:
     """Names of the committed ``part=...`` folders under ``folder``."""
     fs, path = _fs(spark, folder)
@@ -149,4 +178,16 @@ def first_by(rows: DataFrame, keys, order) -> DataFrame:
     return agg.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in payload])
 
 
-__all__ = ["ArticleStore", "overlay", "first_by", "list_parts", "Window"]
+def deduplicate_articles(articles: DataFrame, kept_dir: str, aside_dir: str) -> DataFrame:
+    """Write a store in which each (source, title) occurs once, and its copies separately.
+
+    The article stored first is kept, ties going to the smallest ``article_id``. Copies go to
+    ``aside_dir`` with the ``kept_id`` of the one they repeat. Returns the cleaned store.
+    """
+    first = articles.groupBy(F.col("source").alias("_source"), F.col("title").alias("_title")).agg(
+        F.min(F.struct("ingested_at", "article_id"))["article_id"].alias("kept_id"))
+    marked = articles.join(first, F.col("source").eqNullSafe(F.col("_source"))
+                           & F.col("title").eqNullSafe(F.col("_title"))).drop("_source", "_title")
+    marked.where("article_id = kept_id").drop("kept_id").write.parquet(kept_dir)
+    marked.where("article_id <> kept_id").write.parquet(aside_dir)
+    return articles.sparkSession.read.schema(articles.schema).parquet(kept_dir)

@@ -61,6 +61,18 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder that later sessions find again, for what they share, such as models.
+
+    It lies in ``spark.tickerpulse.dir`` if that is set, else directly in
+    ``spark.checkpoint.dir``; Spark itself adds a folder per session to the latter.
+    Without either it lasts as long as the session's own work folder.
+    """
+    conf = spark.sparkContext.getConf()
+    base = conf.get("spark.tickerpulse.dir", None) or conf.get("spark.checkpoint.dir", None)
+    return f"{(base or shared_dir(spark)).rstrip('/')}/{name}"
+
+
 def new_run_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     """A new, unique folder path for one run of a job (not created yet)."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")

@@ -10,7 +10,8 @@ from tickerpulse import schemas
 LIST_COLUMNS = ("keywords", "neg_keywords_hit")
 EXPORT_COLUMNS = tuple(f.name for f in schemas.SCORED_EXPORT.fields)
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "encoding": "UTF-8"}
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def flatten_scored(scored: DataFrame) -> DataFrame:
@@ -41,27 +42,27 @@ def scan_scored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def pick_snapshot(spark: SparkSession, root: str, rule: str = "newest") -> DataFrame:
-    """The data file of the newest (modification time) or largest (size) run under ``root``.
+    """The newest or the largest run under ``root``, all of its data files taken together.
 
-    Chosen from file metadata (``_metadata``) with ``max_by``; returns the file's path,
-    size, modification time and run folder.
+    A run is one folder. Its time is that of its newest file, its size the sum of all;
+    both come from file metadata (``_metadata``).
     """
-    order = {"newest": "file_modification_time", "largest": "file_size"}[rule]
+    order = {"newest": "modified", "largest": "bytes"}[rule]
     files = (spark.read.schema(schemas.SCORED_EXPORT).options(**CSV_OPTIONS).csv(f"{root}/*")
              .select("_metadata.file_path", "_metadata.file_size",
                      "_metadata.file_modification_time").distinct())
-    best = files.agg(F.max_by(F.struct("file_path", "file_size", "file_modification_time"),
-                              F.struct(F.col(order), F.col("file_path"))).alias("b"))
-    return best.select(F.lit(rule).alias("rule"), "b.file_path", "b.file_size",
-                       "b.file_modification_time",
-                       F.regexp_extract("b.file_path", r"^(.*)/[^/]+$", 1).alias("run_dir"))
+    runs = files.groupBy(F.regexp_extract("file_path", r"^(.*)/[^/]+$", 1).alias("run_dir")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"),
+        F.max("file_modification_time").alias("modified"))
+    best = runs.agg(F.max_by(F.struct("run_dir", "files", "bytes", "modified"),
+                             F.struct(F.col(order), F.col("run_dir"))).alias("b"))
+    return best.select(F.lit(rule).alias("rule"), "b.*")
 
 
 def read_snapshot(spark: SparkSession, root: str, rule: str = "newest") -> DataFrame:
-    """The rows of the chosen file, with their lists split (the file is named by a semi join)."""
-    chosen = pick_snapshot(spark, root, rule).select("file_path")
-    rows = read_export(spark, f"{root}/*").withColumn("file_path", F.col("_metadata.file_path"))
-    return rows.join(F.broadcast(chosen), "file_path", "left_semi").drop("file_path")
+    """All rows of the chosen run, with their lists split; no rows where there is no run."""
+    chosen = pick_snapshot(spark, root, rule).first()["run_dir"]
+    return scan_scored(spark, chosen) if chosen else scan_scored(spark, f"{root}/*")
 
 
 def write_forecast_report(points: DataFrame, path: str) -> DataFrame:
