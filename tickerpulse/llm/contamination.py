@@ -16,6 +16,7 @@ from .shingles import WIDTH, hash_family, word_shingles
 HASHES = 64
 #: Shingles of the smallest size class; each further class doubles it.
 SMALLEST = 16
+PREFIX_SHIFT = np.uint64(64 - 18)
 FOUND = "array<struct<item_id:long,n_shared:int,n_shingles:int>>"
 
 
@@ -36,7 +37,9 @@ class ItemIndex:
             least = np.stack([self._hashed(self.sets[place]).min(axis=1) for place in places])
             keys, owners = least.ravel(), np.repeat(places, HASHES)
             order = np.argsort(keys, kind="stable")
-            self.classes[size] = keys[order], owners[order]
+            known = np.zeros(2 ** 18, dtype=bool)  # which leading bits occur at all
+            known[keys >> PREFIX_SHIFT] = True
+            self.classes[size] = keys[order], owners[order], known
 
     def _hashed(self, shingles: np.ndarray) -> np.ndarray:
         factors, offsets = self.family
@@ -44,10 +47,13 @@ class ItemIndex:
 
     def _block_minima(self, shingles: np.ndarray) -> np.ndarray:
         """Minima of each run of ``SMALLEST`` shingles."""
-        parts = []
-        for start in range(0, len(shingles), 128 * SMALLEST):
-            hashed = self._hashed(shingles[start:start + 128 * SMALLEST])
-            parts.append(np.minimum.reduceat(hashed, np.arange(0, hashed.shape[1], SMALLEST), axis=1))
+        blocks = -(-len(shingles) // SMALLEST)
+        padded = np.concatenate([shingles, np.repeat(shingles[-1:], blocks * SMALLEST - len(shingles))])
+        padded, parts = padded.reshape(blocks, SMALLEST), []
+        for start in range(0, blocks, 32):
+            # first members of all blocks lie side by side, then the second ones, and so on
+            members = np.ascontiguousarray(padded[start:start + 32].T)
+            parts.append(self._hashed(members.ravel()).reshape(HASHES, *members.shape).min(axis=1))
         return np.concatenate(parts, axis=1)
 
     def candidates(self, shingles: np.ndarray) -> set[int]:
@@ -58,11 +64,14 @@ class ItemIndex:
         least, found = self._block_minima(shingles), set()
         for size in range(max(self.classes, default=-1) + 1):
             if size:
-                least = np.minimum.reduceat(least, np.arange(0, least.shape[1], 2), axis=1)
+                halves = least[:, ::2].copy()
+                np.minimum(halves[:, :least.shape[1] // 2], least[:, 1::2],
+                           out=halves[:, :least.shape[1] // 2])
+                least = halves
             if size in self.classes:
-                keys, owners = self.classes[size]
+                keys, owners, known = self.classes[size]
                 # a window's minimum is the minimum of one of its blocks
-                seen = np.unique(least)
+                seen = least[known[least >> PREFIX_SHIFT]]
                 first, last = (np.searchsorted(keys, seen, side) for side in ("left", "right"))
                 for one in np.flatnonzero(last > first):
                     found.update(owners[first[one]:last[one]].tolist())
