@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.operators.articles import recent_only, validate_requests
 from tickerpulse.operators.sequences import chronological_split, daily_label_series, \
-    sliding_sequences
+    sliding_sequences, standardize
 
 
 def test_title_lengths(spark):
@@ -65,3 +65,32 @@ def test_chronological_split_and_failure(spark):
     except ValueError:
         raised = True
     assert raised
+
+
+def test_each_series_is_split_in_its_own_time_order(spark):
+    rows = [(key, date(2024, 1, 1) + timedelta(days=i + shift), "bullish", [[0.0]])
+            for key, n, shift in (("A", 10, 0), ("B", 5, 100), ("C", 1, 50)) for i in range(n)]
+    seqs = spark.createDataFrame(rows, "ticker string, label_date date, price_label string, steps array<array<double>>")
+    split = chronological_split(seqs, keys=["ticker"]).orderBy("label_date").collect()
+    sides = {key: [r.is_test for r in split if r.ticker == key] for key in "ABC"}
+    assert sides == {"A": [False] * 8 + [True] * 2, "B": [False] * 4 + [True], "C": [False]}
+
+
+def test_one_sequence_model_for_all_tickers(spark):
+    from tickerpulse.plans.forecasting import train_sequence_model
+    labels = {i: ["bullish" if i % 2 else "bearish"] for i in range(18)}
+    enriched = _enriched(spark, 18, labels)
+    both = enriched.withColumn("ticker", F.lit("A")).union(enriched.withColumn("ticker", F.lit("B")))
+    row = train_sequence_model(both, None, None, keys=["ticker"]).first()
+    # 11 windows of seven days each, 8 of them to learn from
+    assert (row.trained, row.n_sequences, row.n_train, row.n_test) == (True, 22, 16, 6)
+    assert row.classes == ["bearish", "bullish"]
+
+
+def test_standardized_series(spark):
+    days = [("A", date(2024, 1, d), float(d), 1.0, 0.0) for d in (1, 2, 3)] + [("B", date(2024, 1, 1), 9.0, 1.0, 0.0)]
+    daily = spark.createDataFrame(days, "ticker string, date date, sentiment_compound double, risk_score double, "
+                                        "keyword_risk double")
+    found = {(r.ticker, r.date.day): (round(r.z_sentiment_compound, 4), r.z_risk_score)
+             for r in standardize(daily, keys=["ticker"]).collect()}
+    assert found == {("A", 1): (-1.2247, 0.0), ("A", 2): (0.0, 0.0), ("A", 3): (1.2247, 0.0), ("B", 1): (0.0, 0.0)}

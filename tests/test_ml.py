@@ -92,3 +92,24 @@ def test_models_meet_quality_and_checks(spark, small_dir):
             assert r.prediction == min(k for k, v in r.probabilities.items() if v == r.confidence)
         accuracy = sum(r.prediction == r.risk_label for r in pred) / len(pred)
         assert accuracy >= 0.8, kind
+
+
+def test_evaluation_report(spark, tmp_path):
+    from tickerpulse.operators.metrics import evaluation
+    from tickerpulse.sources.exports import write_report
+    rows = [("up", "up", 0.9, 0.1), ("up", "down", 0.4, 0.6), ("down", "down", 0.2, 0.8), ("down", "down", 0.5, 0.5)]
+    df = spark.createDataFrame(rows, "truth string, prediction string, u double, d double")
+    report = write_report(evaluation(df, "truth", "prediction", {"up": "u", "down": "d"}, "move", "rule"),
+                          f"{tmp_path}/report").first()
+    assert (report.target, report.model, report.accuracy, report.roc_auc) == ("move", "rule", 0.75, 0.75)
+    down, up = report.classes
+    assert (down.label, down.recall, down.support, down.auc, down.confusion) == ("down", 1.0, 2, 0.75, {"down": 2})
+    assert (up.label, up.precision, up.recall, up.confusion) == ("up", 1.0, 0.5, {"up": 1, "down": 1})
+
+
+def test_auc_of_many_distinct_scores(spark):
+    rng = random.Random(8)
+    rows = [(rng.choice("xy"), rng.random() ** 9) for _ in range(1500)]
+    df = spark.createDataFrame(rows, "truth string, s double")
+    got = {r.label: r.auc for r in roc_auc_ovr(df, "truth", {"x": "s"}).collect()}
+    assert abs(got["x"] - _auc_brute([r[0] for r in rows], [r[1] for r in rows], "x")) < 1e-12

@@ -73,3 +73,15 @@ def test_alias_scan_matches_expression_path(spark):
                                           .alias("t")).collect()}
     got = {r.id: r.ticker for r in link_by_scan(df, "low", aliases).collect()}
     assert got == want
+
+
+def test_whole_word_aliases(spark):
+    from tickerpulse.operators.alias_scan import scan_aliases
+    from tickerpulse.functions.text import padded_words
+    from tickerpulse.operators.tickers import ticker_match
+    aliases = [("fed", "CBIX"), ("arc well", "ARCQ"), ("?!", "ODDX"), ("nova", "NOVX")]
+    texts = ["fedex delivers", "the fed, again", "arc-well and nova", "innovation", "", None, "nova"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, low string").orderBy("id")
+    want = [None, "CBIX", "ARCQ", None, None, None, "NOVX"]
+    assert [r[0] for r in df.select(ticker_match(F.col("low"), aliases, True)["ticker"]).collect()] == want
+    assert [r[0] for r in df.select(scan_aliases(padded_words("low"), aliases, True)["ticker"]).collect()] == want

@@ -112,3 +112,9 @@ def test_large_lexicon_path_gives_same_scores(spark, small_dir, monkeypatch):
     monkeypatch.setattr(sentiment, "LITERAL_LIMIT", 10)
     large = sorted(sentiment.sentiment_scores(arts, lex).collect())
     assert small == large
+
+
+def test_sectors_by_whole_words(spark):
+    df = spark.createDataFrame([("raises rates at the fed",), ("ai: oil, gas",), ("",), (None,)], "t string")
+    got = [r[0] for r in df.select(sector_hits(F.lower("t"), whole_words=True)["sector"]).collect()]
+    assert got == ["finance", "energy", "general", "general"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,3 +40,16 @@ def article_text(title="title", summary="summary") -> Column:
 def has_text(c) -> Column:
     """True when the string holds at least one non-white-space character."""
     return F.coalesce(F.regexp_like(_col(c), F.lit(r"(?U)\S")), F.lit(False))
+
+
+def padded_words(c) -> Column:
+    """The text with everything but letters and digits as single spaces, one at each end.
+
+    A term from ``as_words`` occurs in it only as a whole word or run of words.
+    """
+    return F.regexp_replace(F.concat(F.lit(" "), _col(c), F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
+
+
+def as_words(term: str) -> str:
+    """A search term in the form that ``padded_words`` gives a text; blank if it has no words."""
+    return re.sub(r"[\W_]+", " ", f" {term} ")

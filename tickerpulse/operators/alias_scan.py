@@ -4,65 +4,55 @@ Testing every alias with ``contains`` costs one pass per alias, so above a few
 hundred aliases the linker switches to this path: the alias list (bounded by
 the number of known company names) is broadcast once, each task builds one
 automaton, and every text is scanned once for all aliases. The first alias by
-priority among all matches wins, as in the expression path.
+priority among all matches wins, as in the expression path. Only the text
+itself travels to the Python workers.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickerpulse.functions.tasks import ship_by_value
+from tickerpulse.functions.text import as_words
 
-_AUTOMATA: dict = {}
 
-
-def _automaton(key, alias_list):
+def _automaton(alias_list, whole_words: bool):
     import ahocorasick
-    if key not in _AUTOMATA:
-        auto = ahocorasick.Automaton()
-        for rank, (alias, ticker) in enumerate(alias_list):
-            if alias not in auto:
-                auto.add_word(alias, (rank, alias, ticker))
-        auto.make_automaton()
-        _AUTOMATA.clear()
-        _AUTOMATA[key] = auto
-    return _AUTOMATA[key]
-
+    auto = ahocorasick.Automaton()
+    for rank, (alias, ticker) in enumerate(alias_list):
+        pattern = as_words(alias) if whole_words else alias
+        if pattern.strip() and pattern not in auto:
+            auto.add_word(pattern, (rank, alias, ticker))
+    auto.make_automaton()
+    return auto
 
-def _scanner(broadcast, key, text_col):
-    def scan(batches):
-        auto = _automaton(key, broadcast.value)
-        for pdf in batches:
-            aliases, tickers = [], []
-            for text in pdf[text_col]:
-                best = None
-                if isinstance(text, str) and text:
-                    for _end, hit in auto.iter(text):
-                        if best is None or hit[0] < best[0]:
-                            best = hit
-                aliases.append(best[1] if best else None)
-                tickers.append(best[2] if best else None)
-            out = pdf.drop(columns=[text_col])
-            out["alias"] = pd.Series(aliases, dtype=object)
-            out["ticker"] = pd.Series(tickers, dtype=object)
-            yield out
-    return scan
 
+def scan_aliases(lower_text: Column, alias_list, whole_words: bool = False) -> Column:
+    """Struct(alias, ticker) of the first alias (by priority) found in the text, or nulls.
 
-def link_by_scan(df: DataFrame, lower_text_col: str, alias_list) -> DataFrame:
-    """Add ``alias`` and ``ticker`` (first alias by priority found in the lower-cased text)."""
+    With ``whole_words`` the text must come from ``text.padded_words``.
+    """
     ship_by_value(sys.modules[__name__])
-    spark = df.sparkSession
-    broadcast = spark.sparkContext.broadcast(list(alias_list))
-    key = (len(alias_list), hash(tuple(alias_list[:50])))
-    schema = T.StructType([f for f in df.schema.fields if f.name != lower_text_col] + [
-        T.StructField("alias", T.StringType()), T.StructField("ticker", T.StringType())])
-    return df.mapInPandas(_scanner(broadcast, key, lower_text_col), schema)
+    ship_by_value(sys.modules[as_words.__module__])
+    broadcast = SparkSession.active().sparkContext.broadcast(list(alias_list))
 
+    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        auto = _automaton(broadcast.value, whole_words)
+        for texts in batches:
+            best = [min((hit for _end, hit in auto.iter(text)), default=(None, None, None))
+                    if isinstance(text, str) and text and len(auto) else (None, None, None)
+                    for text in texts]
+            yield pd.DataFrame({"alias": [hit[1] for hit in best],
+                                "ticker": [hit[2] for hit in best]}, dtype=object)
+    return F.pandas_udf(scan, "alias string, ticker string")(lower_text)
 
-__all__ = ["link_by_scan", "F"]
+
+def link_by_scan(df: DataFrame, lower_text_col: str, alias_list) -> DataFrame:
+    """Replace the lower-cased text by the ``alias`` and ``ticker`` found in it."""
+    found = df.withColumn("_found", scan_aliases(F.col(lower_text_col), alias_list))
+    return found.select(*[c for c in df.columns if c != lower_text_col], "_found.*")

@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CLASS_METRIC_COLUMNS = ("label", "precision", "recall", "f1", "support", "confusion")
+#: Ranges that the scores of a class are ranked in.
+SCORE_RANGES = 256
+#: The row that ``evaluation`` gives.
+EVALUATION = ("target string, model string, accuracy double, f1_weighted double, roc_auc double, "
+              "classes array<struct<label:string,precision:double,recall:double,f1:double,support:bigint,"
+              "auc:double,confusion:map<string,bigint>>>")
 
 
 def confusion_counts(rows: DataFrame, truth: str = "truth", pred: str = "prediction") -> DataFrame:
@@ -63,10 +69,31 @@ def classification_report(rows: DataFrame, truth: str = "truth",
     return per.select(*CLASS_METRIC_COLUMNS).unionByName(summary)
 
 
+def evaluation(rows: DataFrame, truth: str, pred: str, score_cols: dict, target: str, model: str) -> DataFrame:
+    """One nested row on how ``model`` predicts ``target``.
+
+    Accuracy, weighted F1 and AUC, then for each class its precision, recall, F1, support,
+    AUC and row of the confusion matrix.
+    """
+    report = classification_report(rows, truth, pred)
+    auc = roc_auc_ovr(rows, truth, score_cols).select("label", "auc")
+    auc = auc.withColumn("label", F.when(F.col("label") == "weighted", "weighted avg").otherwise(F.col("label")))
+    summary = F.col("label").isin("accuracy", "macro avg", "weighted avg") & F.col("confusion").isNull()
+    of = lambda label, c: F.max(F.when(summary & (F.col("label") == label), F.col(c)))
+    entry = F.struct("label", "precision", "recall", "f1", "support", "auc", "confusion")
+    return report.join(auc, "label", "left").agg(
+        F.lit(target).alias("target"), F.lit(model).alias("model"), of("accuracy", "f1").alias("accuracy"),
+        of("weighted avg", "f1").alias("f1_weighted"), of("weighted avg", "auc").alias("roc_auc"),
+        F.collect_list(F.when(~summary, entry)).alias("classes")).withColumn(
+        "classes", F.array_sort("classes", lambda a, b: F.when(a["label"] < b["label"], -1).otherwise(1)))
+
+
 def roc_auc_ovr(rows: DataFrame, truth: str, score_cols: dict) -> DataFrame:
     """One-vs-rest AUC per truth class (ties count one half) and the support-weighted mean.
 
-    ``score_cols`` maps each class to the column holding that class's score.
+    ``score_cols`` maps each class to the column holding that class's score. Scores are
+    ranked within ranges of about equal weight, with running totals over the ranges, so
+    no task sorts all scores of a class.
     """
     stacked = rows.select(F.col(truth).alias("truth"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("cls"), F.col(col).cast("double").alias("score"))
@@ -74,8 +101,16 @@ def roc_auc_ovr(rows: DataFrame, truth: str, score_cols: dict) -> DataFrame:
     counts = stacked.groupBy("s.cls", "s.score").agg(
         F.count_if(F.col("truth") == F.col("s.cls")).alias("pos"),
         F.count_if(F.col("truth") != F.col("s.cls")).alias("neg"))
-    below = Window.partitionBy("cls").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    cuts = counts.groupBy("cls").agg(F.percentile_approx(
+        "score", [n / SCORE_RANGES for n in range(1, SCORE_RANGES)]).alias("cuts"))
+    counts = counts.join(F.broadcast(cuts), "cls").withColumn(
+        "range", F.size(F.filter("cuts", lambda cut: cut <= F.col("score")))).drop("cuts")
+    lower = Window.partitionBy("cls").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy("cls", "range").agg(F.sum("neg").alias("_neg")).select(
+        "cls", "range", F.coalesce(F.sum("_neg").over(lower), F.lit(0)).alias("neg_lower"))
+    below = Window.partitionBy("cls", "range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.join(F.broadcast(ranges), ["cls", "range"]).withColumn(
+        "neg_below", F.col("neg_lower") + F.coalesce(F.sum("neg").over(below), F.lit(0)))
     per = counts.groupBy("cls").agg(
         F.sum("pos").alias("P"), F.sum("neg").alias("N"),
         F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("U"))

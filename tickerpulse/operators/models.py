@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.operators.features import FEATURES, assemble
 from tickerpulse.operators.layout import place_for_training
+from tickerpulse.sources.folders import last_version, new_version
 
 MODEL_ORDER = ("logistic", "forest", "boosted")
 FOREST_TREES = 100
@@ -79,16 +80,20 @@ class Classifier:
                 .drop("_probs"))
 
     def save(self, path: str) -> None:
+        """Save a new version under ``path``; earlier ones stay."""
         spark = SparkSession.getActiveSession()
+        path = new_version(spark, path)
         for i, m in enumerate(self.models):
-            m.write().overwrite().save(f"{path}/model_{i}")
+            m.write().save(f"{path}/model_{i}")
         meta = {"kind": self.kind, "labels": self.labels, "features": list(self.features),
                 "n_models": len(self.models), **self.meta}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
-            .write.mode("overwrite").text(f"{path}/meta")
+            .write.text(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
+        """The version saved last."""
+        path = last_version(spark, path)
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         loader = {"logistic": LogisticRegressionModel, "forest": RandomForestClassificationModel,
                   "boosted": GBTClassificationModel}[meta["kind"]]

@@ -30,7 +30,8 @@ SCORED_COLUMNS = (
 
 
 def score_text(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
-               sectors=SECTOR_KEYWORDS, risk_words=RISK_WORDS, boosts=SECTOR_BOOST) -> DataFrame:
+               sectors=SECTOR_KEYWORDS, risk_words=RISK_WORDS, boosts=SECTOR_BOOST,
+               whole_words: bool = False) -> DataFrame:
     """Add sector, sentiment_* and risk columns computed from ``text_col``.
 
     Three projections only: every ``withColumn`` would analyse the whole plan,
@@ -38,7 +39,7 @@ def score_text(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
     """
     lex = lexicon_map(lexicon)
     low = F.lower(F.col(text_col))
-    staged = df.select("*", sector_hits(low, sectors)["sector"].alias("_sector"),
+    staged = df.select("*", sector_hits(low, sectors, whole_words)["sector"].alias("_sector"),
                        risk_words_hit(low, risk_words).alias("neg_keywords_hit"),
                        finish_sentiment(sentiment_struct(F.col(text_col), lex)).alias("_sent"))
     kw_raw = keyword_risk_raw(F.size("neg_keywords_hit"), F.col(text_col))
@@ -60,7 +61,8 @@ def score_text(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
 
 def score_articles(articles: DataFrame, lexicon: DataFrame,
                    keyword_model: KeywordModel | None = None, stop_words=None,
-                   aliases=None, keep=(), barrier: bool = True) -> DataFrame:
+                   aliases=None, keep=(), barrier: bool = True,
+                   whole_words: bool = False) -> DataFrame:
     """The 16-column scored table, one row per article.
 
     Keywords come from ``keyword_model``, by default fitted on ``articles`` as
@@ -68,6 +70,8 @@ def score_articles(articles: DataFrame, lexicon: DataFrame,
     alias table (or a loaded alias list) a ``ticker`` column is added from the
     same text, and ``keep`` names further input columns to carry along.
 
+    ``whole_words`` keeps sector keywords and aliases from matching inside words.
+
     With ``barrier`` the result ends in an ``observe`` node (it counts the
     scored rows): later filters on score columns then run on the computed
     scores instead of being pushed below them, which would evaluate the
@@ -77,11 +81,11 @@ def score_articles(articles: DataFrame, lexicon: DataFrame,
                                    *[c for c in keep if c not in SCORED_COLUMNS],
                                    article_text().alias("text"))
     model = keyword_model or fit_keywords(docs.select("text"), "text", stop_words)
-    scored = score_text(docs, lexicon).withColumn("keywords", keyword_column(F.col("text"), model))
+    scored = score_text(docs, lexicon, whole_words=whole_words).withColumn("keywords", keyword_column(F.col("text"), model))
     extra = [c for c in keep if c not in SCORED_COLUMNS]
     if aliases is not None:
         alias_list = aliases if isinstance(aliases, list) else load_aliases(aliases)
-        scored = with_ticker(scored, F.lower("text"), alias_list)
+        scored = with_ticker(scored, F.lower("text"), alias_list, whole_words=whole_words)
         extra.append("ticker")
     out = scored.select(*SCORED_COLUMNS, *extra)
     if barrier:

@@ -1,7 +1,7 @@
 """Sector detection: the sector with most distinct keywords present in the text.
 
 Keywords match as substrings of the lower-cased text, inside words too
-("raises" holds "ai"); each keyword counts once. Ties go to the earlier sector
+("raises" holds "ai") unless whole words are asked for; each keyword counts once. Ties go to the earlier sector
 of the vocabulary order; no hit gives the general sector.
 """
 
@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.binding import let
-from tickerpulse.functions.text import article_text
+from tickerpulse.functions.text import article_text, as_words, padded_words
 from tickerpulse.operators.layout import fence, spread
 from tickerpulse.vocab import GENERAL_SECTOR, SECTOR_KEYWORDS
 
 
-def sector_hits(lower_text: Column, sectors=SECTOR_KEYWORDS) -> Column:
+def sector_hits(lower_text: Column, sectors=SECTOR_KEYWORDS, whole_words: bool = False) -> Column:
     """Struct(sector, hits) for a lower-cased text (evaluated once, then tested per keyword)."""
+    if whole_words:
+        lower_text = padded_words(lower_text)
+        sectors = [(name, [w for w in map(as_words, words) if w.strip()]) for name, words in sectors]
     return let(lower_text, lambda low: _sector_hits(low, sectors))
 
 
@@ -35,9 +38,9 @@ def _sector_hits(lower_text: Column, sectors) -> Column:
                     F.when(best["hits"] > 0, best["hits"]).otherwise(F.lit(0)).alias("hits"))
 
 
-def detect_sector(articles: DataFrame, sectors=SECTOR_KEYWORDS) -> DataFrame:
+def detect_sector(articles: DataFrame, sectors=SECTOR_KEYWORDS, whole_words: bool = False) -> DataFrame:
     """Per article: sector and the winning sector's keyword count."""
     found = spread(articles).select("article_id",
-                            sector_hits(F.lower(article_text()), sectors).alias("s"))
+                            sector_hits(F.lower(article_text()), sectors, whole_words).alias("s"))
     return fence(found, "sectors").select("article_id", F.col("s.sector").alias("sector"),
                         F.col("s.hits").cast("int").alias("hits"))

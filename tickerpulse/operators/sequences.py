@@ -10,7 +10,6 @@ and outputs.
 from __future__ import annotations
 
 import json
-import math
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, \
     MultilayerPerceptronClassifier
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from tickerpulse.functions.numbers import round_exact
 from tickerpulse.operators.layout import place_for_training
 from tickerpulse.operators.reports import exact_mean
+from tickerpulse.sources.folders import last_version, new_version
 
 SEQUENCE_FEATURES = ("sentiment_compound", "risk_score", "keyword_risk")
 SEQ_LEN = 7
@@ -47,26 +47,28 @@ def sliding_sequences(daily: DataFrame, keys=(), seq_len: int = SEQ_LEN) -> Data
                                                          "price_label")
 
 
-def chronological_split(seqs: DataFrame, train_fraction: float = 0.8) -> DataFrame:
-    """The first floor(0.8 s) sequences by label_date are train; raises if a side is empty."""
-    s = seqs.count()
-    n_train = math.floor(round(train_fraction * s, 9))
-    if s < 2 or n_train == 0 or n_train == s:
-        raise ValueError(f"cannot split {s} sequences into non-empty train and test sides")
-    pos = F.row_number().over(Window.orderBy("label_date"))
-    return seqs.withColumn("is_test", pos > F.lit(n_train))
+def chronological_split(seqs: DataFrame, train_fraction: float = 0.8, keys=()) -> DataFrame:
+    """The first floor(0.8 s) sequences of each series by label_date are train.
 
+    The only sequence of a series is train too. Raises if either side is empty over all.
+    """
+    series = Window.partitionBy(*keys)
+    last = F.greatest(F.lit(1), F.floor(F.round(F.count(F.lit(1)).over(series) * train_fraction, 9)))
+    split = seqs.withColumn("is_test", F.row_number().over(series.orderBy("label_date")) > last)
+    sides = split.agg(F.count_if("is_test").alias("test"), F.count_if(~F.col("is_test")).alias("train")).first()
+    if not sides["test"] or not sides["train"]:
+        raise ValueError(f"cannot split {sum(sides)} sequences into non-empty train and test sides")
+    return split
 
-def standardize(daily: DataFrame, cols=SEQUENCE_FEATURES) -> DataFrame:
-    """z = (x - mean) / population sd over all rows; a zero sd divides by 1."""
-    stats = daily.agg(*[F.avg(c).alias(f"m_{c}") for c in cols],
-                      *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
-    out = []
-    for c in cols:
-        sd = stats[f"s_{c}"] or 0.0
-        sd = sd if sd > 0 else 1.0
-        out.append(((F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(sd)).alias(f"z_{c}"))
-    return daily.select("date", *out)
+
+def standardize(daily: DataFrame, cols=SEQUENCE_FEATURES, keys=()) -> DataFrame:
+    """z = (x - mean) / population sd over each series; a zero sd divides by 1."""
+    series = Window.partitionBy(*keys)
+
+    def scaled(c):
+        sd = F.stddev_pop(c).over(series)
+        return ((F.col(c) - F.avg(c).over(series)) / F.when(sd > 0, sd).otherwise(1.0)).alias(f"z_{c}")
+    return daily.select(*keys, "date", *[scaled(c) for c in cols])
 
 
 class SequenceModel:
@@ -99,16 +101,19 @@ class SequenceModel:
                 .withColumn("probabilities", F.map_from_arrays(labels, rounded)).drop("_probs"))
 
     def save(self, path: str) -> None:
+        """Save a new version under ``path``; earlier ones stay."""
         spark = SparkSession.getActiveSession()
+        path = new_version(spark, path)
         meta = {"labels": self.labels, "means": self.means, "sds": self.sds,
                 "has_model": self.model is not None}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
-            .write.mode("overwrite").text(f"{path}/meta")
         if self.model is not None:
-            self.model.write().overwrite().save(f"{path}/mlp")
+            self.model.write().save(f"{path}/mlp")
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SequenceModel":
+        """The version saved last."""
+        path = last_version(spark, path)
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         model = MultilayerPerceptronClassificationModel.load(f"{path}/mlp") \
             if meta["has_model"] else None

@@ -1,7 +1,8 @@
 """Linking articles to tickers through company aliases.
 
 The alias with the smallest priority that occurs anywhere in the lower-cased
-text wins, whatever its position in the text; substrings count inside words.
+text wins, whatever its position in the text; substrings count inside words
+unless whole words are asked for.
 The alias table is a small, fixed dimension; it is embedded in the plan as one
 ``coalesce`` of ``contains`` tests in priority order, so linking is a per-row
 expression without a join.
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.binding import let
-from tickerpulse.functions.text import article_text
+from tickerpulse.functions.text import article_text, as_words, padded_words
 from tickerpulse.operators.layout import fence, spread
 
 MAX_ALIASES = 5_000_000
@@ -31,32 +32,37 @@ def load_aliases(aliases: DataFrame, max_aliases: int = MAX_ALIASES) -> list[tup
     return [(r.alias.lower(), r.ticker) for r in ordered]
 
 
-def ticker_match(lower_text: Column, alias_list) -> Column:
+def ticker_match(lower_text: Column, alias_list, whole_words: bool = False) -> Column:
     """Struct(alias, ticker) of the first alias (by priority) found in the text, or null."""
-    if not alias_list:
+    patterns = [(as_words(a) if whole_words else a, a, t) for a, t in alias_list]
+    patterns = [p for p in patterns if p[0].strip()]
+    if not patterns:
         return F.lit(None).cast("struct<alias:string,ticker:string>")
-    return let(lower_text, lambda low: F.coalesce(*[
-        F.when(F.contains(low, F.lit(a)), F.struct(F.lit(a).alias("alias"), F.lit(t).alias("ticker")))
-        for a, t in alias_list]))
-
-
-def match_ticker(articles: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Per article: the matched alias and its ticker (both null without a match)."""
-    alias_list = load_aliases(aliases)
-    if len(alias_list) > EXPRESSION_LIMIT:
-        from tickerpulse.operators.alias_scan import link_by_scan
-        texts = spread(articles).select("article_id", F.lower(article_text()).alias("_low"))
-        return fence(link_by_scan(texts, "_low", alias_list), "tickers")
-    found = spread(articles).select("article_id", ticker_match(F.lower(article_text()), alias_list).alias("m"))
-    return fence(found, "tickers").select("article_id", F.col("m.alias").alias("alias"),
-                        F.col("m.ticker").alias("ticker"))
+    return let(padded_words(lower_text) if whole_words else lower_text, lambda low: F.coalesce(*[
+        F.when(F.contains(low, F.lit(p)), F.struct(F.lit(a).alias("alias"), F.lit(t).alias("ticker")))
+        for p, a, t in patterns]))
 
 
-def with_ticker(df: DataFrame, lower_text: Column, alias_list, out: str = "ticker") -> DataFrame:
-    """Add the linked ticker as ``out``: expression path for small alias tables, scan beyond."""
+def _linked(lower_text: Column, alias_list, whole_words: bool) -> Column:
+    """The expression path for small alias tables, one scan per text beyond."""
     if len(alias_list) <= EXPRESSION_LIMIT:
-        return df.withColumn(out, ticker_match(lower_text, alias_list)["ticker"])
-    from tickerpulse.operators.alias_scan import link_by_scan
-    linked = link_by_scan(df.withColumn("_low", lower_text), "_low", alias_list)
-    return linked.drop("alias").withColumnRenamed("ticker", out) if out != "ticker" \
-        else linked.drop("alias")
+        return ticker_match(lower_text, alias_list, whole_words)
+    from tickerpulse.operators.alias_scan import scan_aliases
+    return scan_aliases(padded_words(lower_text) if whole_words else lower_text, alias_list, whole_words)
+
+
+def match_ticker(articles: DataFrame, aliases: DataFrame, whole_words: bool = False) -> DataFrame:
+    """Per article: the matched alias and its ticker (both null without a match).
+
+    With ``whole_words`` an alias counts only where it is not part of a longer word.
+    """
+    match = _linked(F.lower(article_text()), load_aliases(aliases), whole_words)
+    found = spread(articles).select("article_id", match.alias("m"))
+    return fence(found, "tickers").select("article_id", F.col("m.alias").alias("alias"),
+                                          F.col("m.ticker").alias("ticker"))
+
+
+def with_ticker(df: DataFrame, lower_text: Column, alias_list, out: str = "ticker",
+                whole_words: bool = False) -> DataFrame:
+    """Add the linked ticker as ``out``."""
+    return df.withColumn(out, _linked(lower_text, alias_list, whole_words)["ticker"])

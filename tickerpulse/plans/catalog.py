@@ -311,6 +311,10 @@ def boosted_model(spark, folder) -> DataFrame:
     return _model_predictions(spark, folder, "boosted")
 
 
+#: The sentiment share that speaks for each price movement.
+SENTIMENT_SCORES = {"bullish": "sentiment_positive", "bearish": "sentiment_negative", "neutral": "sentiment_neutral"}
+
+
 def _rule_predictions(t: NewsTables) -> DataFrame:
     enriched = t.enriched().where(F.col("price_label").isNotNull())
     rule = (F.when(F.col("sentiment_label") == "positive", "bullish")
@@ -326,9 +330,7 @@ def classification_metrics(spark, folder) -> DataFrame:
 def roc_auc_ovr(spark, folder) -> DataFrame:
     from tickerpulse.operators.metrics import roc_auc_ovr as _auc
     enriched = _t(spark, folder).enriched().where(F.col("price_label").isNotNull())
-    return _auc(enriched, "price_label", {"bullish": "sentiment_positive",
-                                          "bearish": "sentiment_negative",
-                                          "neutral": "sentiment_neutral"})
+    return _auc(enriched, "price_label", SENTIMENT_SCORES)
 
 
 def select_best_model(spark, folder) -> DataFrame:
@@ -409,6 +411,14 @@ def train_sequence_model(spark, folder) -> DataFrame:
                 new_run_dir(spark, "reports/sequence_eval"))
 
 
+def train_ticker_sequence_model(spark, folder) -> DataFrame:
+    """One next-day model from the daily windows of every ticker, each split in time order."""
+    from tickerpulse.plans.forecasting import train_sequence_model as _job
+    from tickerpulse.session import new_run_dir
+    return _job(_t(spark, folder).enriched(), f"{model_dir(spark)}/ticker_sequence",
+                new_run_dir(spark, "reports/ticker_sequence_eval"), keys=("ticker",))
+
+
 # -- forecasting ----------------------------------------------------------------------------
 
 def _inputs(t: NewsTables, keys=()):
@@ -549,10 +559,20 @@ def pick_snapshot(spark, folder) -> DataFrame:
 
 
 def json_reports(spark, folder) -> DataFrame:
-    """Forecast points nested per measure and model, written as JSON and read back."""
+    """An evaluation and the forecasts as nested JSON reports, read back.
+
+    The evaluation is that of sentiment as a guess at the price movement. ``report`` says
+    which of the two a row is; the columns of the other are null.
+    """
+    from tickerpulse.operators.metrics import evaluation
     from tickerpulse.session import new_run_dir
-    from tickerpulse.sources.exports import write_forecast_report
-    return write_forecast_report(forecast_points(spark, folder), new_run_dir(spark, "reports/json"))
+    from tickerpulse.sources.exports import write_forecast_report, write_report
+    rule = evaluation(_rule_predictions(_t(spark, folder)), "price_label", "prediction", SENTIMENT_SCORES,
+                      "price_label", "sentiment")
+    evaluated = write_report(rule, new_run_dir(spark, "reports/evaluation"))
+    forecast = write_forecast_report(forecast_points(spark, folder), new_run_dir(spark, "reports/json"))
+    return (forecast.withColumn("report", F.lit("forecast"))
+            .unionByName(evaluated.withColumn("report", F.lit("evaluation")), allowMissingColumns=True))
 
 
 def _load_models(spark):
@@ -565,7 +585,7 @@ def _load_models(spark):
 
 def _load_if_saved(spark, loader, path: str):
     """The model at ``path``, or None where none was ever saved; a damaged one is an error."""
-    from tickerpulse.plans.store import path_exists
+    from tickerpulse.sources.folders import path_exists
     return loader(spark, path) if path_exists(spark, path) else None
 
 

@@ -17,7 +17,7 @@ from tickerpulse.operators.prices import enrich_with_prices
 from tickerpulse.operators.scoring import SCORED_COLUMNS, score_articles
 from tickerpulse.functions.text import article_text
 from tickerpulse.operators.tickers import load_aliases
-from tickerpulse.plans.store import file_state
+from tickerpulse.sources.folders import file_state
 from tickerpulse.session import new_run_dir, use_utc
 from tickerpulse.sources.prices import latest_bars
 from tickerpulse.sources.tables import read_table, table_path

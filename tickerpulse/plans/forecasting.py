@@ -9,7 +9,7 @@ from tickerpulse.operators import forecast as fc
 from tickerpulse.operators import metrics as mt
 from tickerpulse.operators import sequences as sq
 from tickerpulse.operators.reports import daily_series
-from tickerpulse.plans.store import newest_run
+from tickerpulse.sources.folders import newest_run
 
 
 #: One row per forecast point, as reports hold them.
@@ -36,31 +36,38 @@ def forecast_daily_signals(scored: DataFrame, report_dir: str, keys=(),
     inputs = fc.forecast_inputs(daily_series(scored, keys), keys)
     spark = scored.sparkSession
     inputs_dir = f"{report_dir}/inputs"
-    inputs.write.mode("overwrite").parquet(inputs_dir)
+    inputs.write.parquet(inputs_dir)
     inputs = spark.read.parquet(inputs_dir)
     fits_dir = f"{report_dir}/fits"
-    fit_both(inputs, keys, horizon).write.mode("overwrite").parquet(fits_dir)
+    fit_both(inputs, keys, horizon).write.parquet(fits_dir)
     fits = spark.read.parquet(fits_dir)
     points = fc.forecast_points(fits, inputs, keys)
     points_dir = f"{report_dir}/points"
-    points.write.mode("overwrite").json(points_dir)
+    points.write.json(points_dir)
     return spark.read.schema(points.schema).json(points_dir)
 
 
 def train_sequence_model(enriched: DataFrame, model_path: str | None, report_dir: str | None,
-                         seed: int = 42) -> DataFrame:
-    """Daily sequences -> chronological split -> model -> test metrics, one summary row."""
+                         seed: int = 42, keys=()) -> DataFrame:
+    """Daily sequences -> chronological split -> model -> test metrics, one summary row.
+
+    With ``keys`` (``ticker``, say) one model learns from the windows of every series, and
+    each series is split in its own time order.
+    """
     spark = enriched.sparkSession
     schema = ("trained boolean, n_sequences bigint, n_train bigint, n_test bigint, "
               "classes array<string>, accuracy double, f1_weighted double")
-    daily = sq.daily_label_series(enriched).persist()
-    stats = daily.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("articles"),
-                      F.count(F.lit(1)).alias("days")).first()
+    for key in keys:
+        enriched = enriched.where(F.col(key).isNotNull())
+    daily = sq.daily_label_series(enriched, keys).persist()
+    series = daily.groupBy(*keys).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("days"))
+    stats = series.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("articles"),
+                       F.coalesce(F.max("days"), F.lit(0)).alias("days")).first()
     if stats["articles"] < sq.MIN_ARTICLES or stats["days"] < sq.MIN_DAYS:
         daily.unpersist()
         return spark.createDataFrame([(False, None, None, None, None, None, None)], schema)
-    seqs = sq.sliding_sequences(daily)
-    split = sq.chronological_split(seqs).persist()
+    seqs = sq.sliding_sequences(daily, keys)
+    split = sq.chronological_split(seqs, keys=keys).persist()
     train, test = split.where(~F.col("is_test")), split.where(F.col("is_test"))
     model = sq.fit_sequence_model(train, seed=seed)
     pred = model.predict(test)
@@ -73,7 +80,7 @@ def train_sequence_model(enriched: DataFrame, model_path: str | None, report_dir
         model.save(model_path)
     out = spark.createDataFrame([row], schema)
     if report_dir:
-        out.coalesce(1).write.mode("overwrite").json(report_dir)
+        out.coalesce(1).write.json(report_dir)
     split.unpersist()
     daily.unpersist()
     return out

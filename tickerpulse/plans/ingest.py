@@ -18,6 +18,7 @@ from tickerpulse.operators.ingest import (CSV_ORDER, FEED_ORDER, classify_entrie
 from tickerpulse.plans.store import ArticleStore
 from tickerpulse.sources.csv_rows import map_csv_rows
 from tickerpulse.sources.feeds import feed_items
+from tickerpulse.sources.folders import write_once
 
 
 @dataclass
@@ -31,7 +32,7 @@ def _run_load(store: ArticleStore, classified: DataFrame, order, as_of, part: st
               by_source: bool, report_dir: str | None) -> LoadResult:
     # parse and classify once: the written entries feed both the append and the report
     staging = f"{store.root}/staging/part={part}"
-    classified.write.mode("overwrite").parquet(staging)
+    write_once(classified, staging)
     classified = classified.sparkSession.read.parquet(staging)
     before = store.articles(exclude_parts=[part])
     candidates = classified.where(F.col("status") == "candidate")
@@ -40,7 +41,7 @@ def _run_load(store: ArticleStore, classified: DataFrame, order, as_of, part: st
     appended = store.append(rows, part)
     report = ingest_report(classified, appended, by_source=by_source)
     target = report_dir or f"{store.root}/reports/part={part}"
-    report.coalesce(1).write.mode("overwrite").json(target)
+    write_once(report.coalesce(1), target, "json")
     return LoadResult(appended, report.sparkSession.read.schema(report.schema).json(target), part)
 
 

@@ -39,7 +39,7 @@ def score_new_articles(store: ArticleStore, lexicon: DataFrame, run_dir: str,
     model = fit_keywords(queue.select(article_text().alias("text")), "text")
     scored = score_articles(queue, lexicon, model, barrier=False)
     scored_dir = f"{run_dir}/scored"
-    scored.write.mode("overwrite").parquet(scored_dir)
+    scored.write.parquet(scored_dir)
     written = spark.read.parquet(scored_dir)
     export = export_scored(written, f"{run_dir}/export")
     store.record_updates(updates_from_scores(written, F.to_timestamp(F.lit(run_time))), run_id)

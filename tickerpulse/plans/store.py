@@ -1,8 +1,8 @@
 """The article store: a read-only base snapshot plus append-only parts.
 
 Appends never rewrite existing files: each load writes one new part folder
-(``part=<name>``) under the store root, and a replayed load overwrites only its
-own part, which makes appends idempotent. Scoring results are kept the same
+(``part=<name>``) under the store root, and a replayed load finds its part
+complete and leaves it, which makes appends idempotent. Scoring results are kept the same
 way in a separate updates table; an article's current state is the stored
 row overlaid with its latest update (a left join on article_id), so scoring
 never inserts articles.
@@ -14,62 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse import schemas
+from tickerpulse.sources.folders import list_parts, write_once
 
 ARTICLE_COLUMNS = tuple(f.name for f in schemas.ARTICLES.fields)
 UPDATE_COLUMNS = ("article_id", "processed_at", "sentiment", "keywords", "sector", "risk_score",
                   "risk_label", "sentiment_label")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, found = _fs(spark, path)
-    return fs.exists(found)
-
-
-def file_state(spark: SparkSession, path: str) -> tuple:
-    """Name, size and time of every file under a path: it changes when the data does."""
-    fs, found = _fs(spark, path)
-    if not fs.exists(found):
-        return ()
-    files, state = fs.listFiles(found, True), []
-    while files.hasNext():
-        status = files.next()
-        state.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(state))
-
-
-def newest_run(spark: SparkSession, root: str, table: str) -> str | None:
-    """The run folder under ``root`` whose ``table`` was completed last; None without one."""
-    fs, path = _fs(spark, root)
-    done = []
-    for status in fs.listStatus(path) if fs.exists(path) else ():
-        run = str(status.getPath())
-        _, marker = _fs(spark, f"{run}/{table}/_SUCCESS")
-        if fs.exists(marker):
-            done.append((fs.getFileStatus(marker).getModificationTime(), run))
-    return max(done)[1] if done else None
-
-
-def list_parts(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the committed ``part=...`` folders under ``folder``."""
-    fs, path = _fs(spark, folder)
-    if not fs.exists(path):
-        return []
-    names = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("part="):
-            fs2, marker = _fs(spark, f"{folder}/{name}/_SUCCESS")
-            if fs2.exists(marker):
-                names.append(name[len("part="):])
-    return sorted(names)
-
-
 class ArticleStore:
     """Articles = base snapshot (optional) + appended parts under ``root``."""
 
@@ -118,14 +69,13 @@ class ArticleStore:
                 .parquet(*[f"{self.parts_dir}/part={n}" for n in names]).select(*ARTICLE_COLUMNS))
 
     def append(self, rows: DataFrame, part: str) -> DataFrame:
-        """Write ``rows`` as part ``part`` (replacing an earlier attempt) and return them."""
+        """Write ``rows`` as part ``part``, unless that is complete already, and return the part."""
         path = f"{self.parts_dir}/part={part}"
-        rows.select(*ARTICLE_COLUMNS).write.mode("overwrite").parquet(path)
+        write_once(rows.select(*ARTICLE_COLUMNS), path)
         return self.spark.read.schema(schemas.ARTICLES).parquet(path).select(*ARTICLE_COLUMNS)
 
     def record_updates(self, updates: DataFrame, part: str) -> None:
-        path = f"{self.updates_dir}/part={part}"
-        updates.select(*UPDATE_COLUMNS).write.mode("overwrite").parquet(path)
+        write_once(updates.select(*UPDATE_COLUMNS), f"{self.updates_dir}/part={part}")
 
     def updates(self, exclude_parts=()) -> DataFrame | None:
         schema = update_schema()

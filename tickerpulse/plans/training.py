@@ -26,17 +26,12 @@ def training_frame(scored: DataFrame, targets=("risk_label", "sentiment_label"))
     return rows.join(ft.build_features(scored), "article_id")
 
 
-def _scores(model: Classifier, test: DataFrame, target: str) -> dict:
-    pred = model.predict(test)
-    report = {r["label"]: r for r in
-              mt.classification_report(pred, target, "prediction").collect()}
-    auc_rows = mt.roc_auc_ovr(
-        pred.select(target, *[F.col("probabilities")[c].alias(f"_p_{i}")
-                              for i, c in enumerate(model.labels)]),
-        target, {c: f"_p_{i}" for i, c in enumerate(model.labels)}).collect()
-    weighted_auc = next((r["auc"] for r in auc_rows if r["label"] == "weighted"), None)
-    return {"accuracy": report["accuracy"]["f1"], "f1_weighted": report["weighted avg"]["f1"],
-            "roc_auc": weighted_auc}
+def evaluate(model: Classifier, test: DataFrame, target: str) -> dict:
+    """The nested evaluation of a model on held-out rows."""
+    columns = {label: f"_p_{i}" for i, label in enumerate(model.labels)}
+    pred = model.predict(test).select(target, "prediction", *[
+        F.col("probabilities")[label].alias(column) for label, column in columns.items()])
+    return mt.evaluation(pred, target, "prediction", columns, target, model.kind).first().asDict(recursive=True)
 
 
 def _fold_f1(folded: DataFrame, kind: str, fold: int, target: str, seed: int,
@@ -81,8 +76,12 @@ def cross_validate(data: DataFrame, target: str, kinds=MODEL_ORDER, **kw) -> Dat
 
 
 def select_best_model(data: DataFrame, target: str, model_dir: str | None = None,
-                      seed: int = 42, kinds=MODEL_ORDER) -> DataFrame:
-    """Leaderboard of the models for ``target``; the best is saved under ``model_dir/target``."""
+                      seed: int = 42, kinds=MODEL_ORDER, evaluation_dir: str | None = None) -> DataFrame:
+    """Leaderboard of the models for ``target``; the best is saved under ``model_dir/target``.
+
+    The full evaluation of each model, confusion matrix and fold scores included, goes to
+    ``evaluation_dir/target`` as JSON.
+    """
     data = data.persist()
     split = ft.holdout_split(data, seed=seed).persist()
     train, test = split.where(~F.col("is_test")), split.where(F.col("is_test"))
@@ -93,7 +92,7 @@ def select_best_model(data: DataFrame, target: str, model_dir: str | None = None
         kind, fold = job
         if fold is None:     # the hold-out fit
             model = fit_classifier(kind, train, target, seed=seed)
-            return job, (model, _scores(model, test, target))
+            return job, (model, evaluate(model, test, target))
         return job, _fold_f1(folded, kind, fold, target, seed, None)
 
     # hold-out and cross-validation fits are independent: submit them all at once
@@ -110,6 +109,10 @@ def select_best_model(data: DataFrame, target: str, model_dir: str | None = None
     best = max(range(len(rounded)), key=lambda i: (rounded[i][3], -i))
     if model_dir:
         fitted[best][1].save(f"{model_dir.rstrip('/')}/{target}")
+    if evaluation_dir:
+        data.sparkSession.createDataFrame([found | {"fold_f1": cv[kind]} for kind, _model, found in fitted],
+                                          mt.EVALUATION + ", fold_f1 array<double>") \
+            .coalesce(1).write.json(f"{evaluation_dir}/{target}")
     split.unpersist()
     data.unpersist()
     out = [tuple(r) + (i == best,) for i, r in enumerate(rounded)]
@@ -130,7 +133,8 @@ def train_text_classifiers(scored: DataFrame, model_dir: str, report_dir: str,
     boards = []
     if data.where(F.col("enough")).limit(1).count() > 0:
         for target in targets:
-            boards.append(select_best_model(data.drop("enough"), target, model_dir))
+            boards.append(select_best_model(data.drop("enough"), target, model_dir,
+                                            evaluation_dir=f"{report_dir}-evaluation"))
     data.unpersist()
     return _write_board(scored, boards, report_dir)
 
@@ -147,7 +151,8 @@ def train_price_classifier(enriched: DataFrame, model_dir: str, report_dir: str)
     data = price_training_frame(enriched).persist()
     boards = []
     if data.count() >= ft.MIN_PRICE_ROWS:
-        boards.append(select_best_model(data, "price_label", model_dir))
+        boards.append(select_best_model(data, "price_label", model_dir,
+                                        evaluation_dir=f"{report_dir}-evaluation"))
     data.unpersist()
     return _write_board(enriched, boards, report_dir)
 
@@ -162,7 +167,7 @@ def _write_board(any_df: DataFrame, boards, report_dir: str) -> DataFrame:
         board = spark.createDataFrame(
             [], "target string, model string, accuracy double, f1_weighted double, "
                 "roc_auc double, cv_mean_f1 double, cv_std_f1 double, is_best boolean")
-    board.coalesce(1).write.mode("overwrite").json(report_dir)
+    board.coalesce(1).write.json(report_dir)
     return spark.read.schema(board.schema).json(report_dir)
 
 

@@ -76,5 +76,10 @@ def write_forecast_report(points: DataFrame, path: str) -> DataFrame:
     nested = per_model.groupBy("measure").agg(
         F.array_sort(F.collect_list(F.struct("model", "success", "error", "mae", "rmse",
                                              "points"))).alias("models"))
-    nested.coalesce(1).write.mode("overwrite").json(path)
-    return points.sparkSession.read.schema(nested.schema).json(path)
+    return write_report(nested, path)
+
+
+def write_report(rows: DataFrame, path: str) -> DataFrame:
+    """Write a small table as one JSON file in a new folder and read it back."""
+    rows.coalesce(1).write.json(path)
+    return rows.sparkSession.read.schema(rows.schema).json(path)

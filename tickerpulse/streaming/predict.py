@@ -2,7 +2,7 @@
 
 A micro-batch answers its distinct request ids that no other batch answered
 (checked against the answer table itself, so retries arriving much later are
-still skipped) and writes them as its own part, which a replay overwrites.
+still skipped) and writes them as its own part, which a replay leaves as it is.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerpulse import schemas
 from tickerpulse.operators.predict import predict_requests
-from tickerpulse.plans.store import list_parts
+from tickerpulse.sources.folders import list_parts, write_once
 from tickerpulse.streaming.ingest import stream_part
 from tickerpulse.streaming.sources import read_stream
 
@@ -20,14 +20,14 @@ def run_predict_stream(spark: SparkSession, requests_path: str, lexicon: DataFra
                        answers_dir: str, checkpoint: str, price_model=None, sequence_model=None,
                        max_files: int | None = None) -> DataFrame:
     def answer(batch: DataFrame, batch_id: int) -> None:
-        part = stream_part(batch_id)
+        part = stream_part(checkpoint, batch_id)
         others = [p for p in list_parts(spark, answers_dir) if p != part]
         if others:
             done = spark.read.parquet(*[f"{answers_dir}/part={p}" for p in others]) \
                 .select("request_id")
             batch = batch.join(done, "request_id", "left_anti")
         out = predict_requests(batch, lexicon, alias_list, price_model, sequence_model)
-        out.write.mode("overwrite").parquet(f"{answers_dir}/part={part}")
+        write_once(out, f"{answers_dir}/part={part}")
 
     stream = read_stream(spark, requests_path, schemas.PREDICT_REQUESTS, max_files)
     query = (stream.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
