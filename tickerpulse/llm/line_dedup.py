@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from ..plans.store import list_parts
+from ..sources.folders import list_parts
 from ..session import new_run_dir
 from .staging import stage
 
