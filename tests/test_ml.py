@@ -113,3 +113,21 @@ def test_auc_of_many_distinct_scores(spark):
     df = spark.createDataFrame(rows, "truth string, s double")
     got = {r.label: r.auc for r in roc_auc_ovr(df, "truth", {"x": "s"}).collect()}
     assert abs(got["x"] - _auc_brute([r[0] for r in rows], [r[1] for r in rows], "x")) < 1e-12
+
+
+def test_leaderboard_saves_model_and_evaluations(spark, tmp_path):
+    from tickerpulse.operators.features import FEATURES
+    from tickerpulse.operators.metrics import EVALUATION
+    from tickerpulse.operators.models import Classifier
+    from tickerpulse.plans.training import select_best_model
+    rng = np.random.default_rng(1)
+    # made-up rows whose label is a threshold of one feature
+    rows = [(f"r{i}", "high" if x[4] > 0.5 else "low", *map(float, x)) for i, x in enumerate(rng.random((90, len(FEATURES))))]
+    data = spark.createDataFrame(rows, "article_id string, risk_label string, " + ", ".join(f"{c} double" for c in FEATURES))
+    board = select_best_model(data, "risk_label", f"{tmp_path}/models", kinds=("logistic",),
+                              evaluation_dir=f"{tmp_path}/evaluation").first()
+    found = spark.read.schema(EVALUATION + ", fold_f1 array<double>").json(f"{tmp_path}/evaluation/risk_label").first()
+    assert board.is_best and round(found.accuracy, 4) == board.accuracy and round(found.roc_auc, 4) == board.roc_auc
+    assert round(sum(found.fold_f1) / 3, 4) == board.cv_mean_f1
+    assert sum(sum(entry.confusion.values()) for entry in found.classes) == 18
+    assert Classifier.load(spark, f"{tmp_path}/models/risk_label").labels == ["high", "low"]
