@@ -81,6 +81,24 @@ def test_large_group_is_compared_in_blocks(spark, monkeypatch):
     assert result(spark, rows) == [(i, *want[i]) for i, _ in rows]
 
 
+def test_large_family_of_distinct_copies(spark, monkeypatch):
+    from tickerpulse.llm import near_duplicates as module
+    monkeypatch.setattr(module, "BLOCK_ROWS", 4)
+    # invented texts: copies of one page with a word of their own, and a chain that drifts away from it
+    page = [f"p{i}" for i in range(200)]
+    rows = [(i, " ".join(page[:i] + [f"own{i}"] + page[i + 1:])) for i in range(40)]
+    rows += [(100 + i, " ".join(page[8 * i:] + [f"new{j}" for j in range(8 * i)])) for i in range(25)]
+    want = brute_force(rows)
+    assert {component for _, component, _ in want.values()} == {0}
+    assert result(spark, rows) == [(i, *want[i]) for i, _ in rows]
+
+
+def test_texts_under_one_id_share_its_component(spark):
+    rows = [(3, "a b c"), (5, "a b c"), (5, "x y z"), (9, "x y z"), (10, "q")]
+    assert result(spark, rows) == [(3, 1, 3, True), (5, 1, 3, False), (5, 1, 3, False), (9, 1, 3, False),
+                                   (10, 1, 10, True)]
+
+
 def test_components_of_chain_ring_and_hub(spark):
     chain = [(i, i + 1) for i in range(20)]
     hub = [(100, i) for i in range(101, 140)] + [(139, 99)]

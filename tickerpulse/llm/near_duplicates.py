@@ -23,6 +23,8 @@ BLOCK_ROWS, BLOCK_SHINGLES = 2048, 1_000_000
 
 
 PRINT = "shingles int, digest binary, sketch binary, bands array<long>"
+#: Gives the links within each group of sorted rows.
+Compare = Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
 
 
 def _prints(texts: pd.Series) -> pd.DataFrame:
@@ -120,7 +122,7 @@ def _alike_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return labels
 
 
-def _alike_by_text(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _alike_by_text(percent: int) -> Compare:
     """Within each group, join documents whose full shingle sets reach the similarity."""
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, starts in _whole_groups(frames):
@@ -133,18 +135,56 @@ def _alike_by_text(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[
     return compare
 
 
-def _in_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Deal each group's rows into blocks and bring every two blocks together once.
+def _by_group(rows: DataFrame) -> DataFrame:
+    """Bring rows together that share a group and both of its blocks."""
+    keys = ["group", "left", "right"]
+    return rows.repartition(*keys).sortWithinPartitions(*keys)
 
-    ``blocks`` has ``group`` and the number of ``blocks``. A group of one block meets in
-    one task; no task holds more than two blocks of a group.
+
+def _grouped_components(rows: DataFrame, groups: DataFrame, compare: Compare) -> DataFrame:
+    """Components of the links that ``compare`` finds within each group of ``rows``.
+
+    ``groups`` has ``group``, its number of ``blocks`` and its ``hub``, one of its members.
+    Each member meets its own block and the hub, so a group whose members are all alike is
+    joined in one pass over its rows. Only members that stay apart from the hub, the strays,
+    then meet the blocks of the whole group. No task holds more than two blocks of a group.
     """
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    return (rows.join(blocks, "group").withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            .withColumn("left", F.least("own", "other")).withColumn("right", F.greatest("own", "other"))
-            .drop("own", "other", "blocks")
-            .repartition("group", "left", "right").sortWithinPartitions("group", "left", "right"))
+    own = F.pmod(F.xxhash64("doc_id"), "blocks")
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    dealt = (rows.join(groups, "group")
+             .withColumn("left", F.explode(F.when(F.col("doc_id") == F.col("hub"), every).otherwise(F.array(own))))
+             .withColumn("right", F.lit(0)).drop("blocks", "hub"))
+    found = connected_components(_by_group(dealt).mapInPandas(compare, "a long, b long"))
+    large = groups.where("blocks > 1")
+    if large.isEmpty():
+        return found
+    hubs = (large.join(found, F.col("hub") == F.col("node"), "left")
+            .select("group", "blocks", F.coalesce("component", "hub").alias("hub_component")))
+    members = (rows.join(hubs, "group").join(found, F.col("doc_id") == F.col("node"), "left")
+               .withColumn("stray", F.coalesce("component", "doc_id") != F.col("hub_component"))
+               .drop("node", "component", "hub_component"))
+    strays = (members.groupBy("group", "blocks").agg(F.count_if("stray").alias("strays"), F.count("*").alias("n"))
+              .where("strays > 0")
+              .select("group", F.ceil(F.col("strays") * F.col("blocks") / F.col("n")).alias("stray_blocks")))
+    stray_own = F.pmod(F.xxhash64("doc_id", F.lit(1)), "stray_blocks")
+    as_member = F.transform(F.sequence(F.lit(0).cast("long"), F.col("stray_blocks") - 1),
+                            lambda right: F.struct(own.alias("left"), right.alias("right")))
+    as_stray = F.transform(every, lambda left: F.struct(left.alias("left"), stray_own.alias("right")))
+    places = F.when(F.col("stray"), F.array_union(as_member, as_stray)).otherwise(as_member)
+    again = (members.join(strays, "group").withColumn("place", F.explode(places))
+             .select(*rows.columns, "place.*"))
+    return connected_components(found.toDF("a", "b").union(_by_group(again).mapInPandas(compare, "a long, b long")))
+
+
+def _with_shared_ids(components: DataFrame, prints: DataFrame, classes: DataFrame) -> DataFrame:
+    """Join the components of different texts that stand under one id."""
+    texts = prints.where("shingles > 0").groupBy("doc_id").agg(F.min("digest").alias("digest"),
+                                                               F.max("digest").alias("other"))
+    several = stage(texts.where("digest != other").select("doc_id"), "ids-of-several-texts")
+    if several.isEmpty():
+        return components
+    links = prints.join(several, "doc_id", "left_semi").join(classes, "digest").select("doc_id", "first")
+    return connected_components(components.toDF("a", "b").union(links))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -175,18 +215,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = prints.join(classes, (prints["doc_id"] == classes["first"])
                         & (prints["digest"] == classes["digest"]), "left_semi")
     banded = nodes.select("doc_id", "sketch", F.explode("bands").alias("group"))
-    buckets = (banded.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
-               .select("group", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
-    likely = _in_blocks(banded, buckets).mapInPandas(_alike_by_sketch, "a long, b long")
-    families = connected_components(likely)
+    buckets = stage(banded.groupBy("group").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub")).where("n > 1")
+                    .select("group", "hub", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")), "buckets")
+    families = _grouped_components(banded, buckets, _alike_by_sketch)
     families = stage(families.union(families.select("component", "component")).distinct()
                      .toDF("doc_id", "group"), "families")
-    sizes = (nodes.select("doc_id", "shingles").join(families, "doc_id").groupBy("group")
-             .agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS),
-                             F.ceil(F.sum("shingles") / BLOCK_SHINGLES)).alias("blocks")))
-    linked = (_in_blocks(docs.join(families, "doc_id"), sizes)
-              .mapInPandas(_alike_by_text(percent), "a long, b long"))
-    components = connected_components(linked)
+    sizes = stage(nodes.select("doc_id", "shingles").join(families, "doc_id").groupBy("group")
+                  .agg(F.min("doc_id").alias("hub"),
+                       F.greatest(F.ceil(F.count("*") / BLOCK_ROWS),
+                                  F.ceil(F.sum("shingles") / BLOCK_SHINGLES)).alias("blocks")), "family-sizes")
+    components = _grouped_components(docs.join(families, "doc_id"), sizes, _alike_by_text(percent))
+    components = _with_shared_ids(components, prints, classes)
     return (prints.join(classes, "digest", "left")
             .join(components, F.col("first") == F.col("node"), "left")
             .select("doc_id", F.col("shingles").cast("long").alias("n_shingles"),
