@@ -114,6 +114,20 @@ def test_large_lexicon_path_gives_same_scores(spark, small_dir, monkeypatch):
     assert small == large
 
 
+def test_tokens_keep_their_entry_in_a_lexicon_of_thousands(spark, small_dir):
+    from tickerpulse.operators import sentiment
+    from tickerpulse.sources.tables import read_table
+    arts = read_table(spark, small_dir, "articles")
+    lex = read_table(spark, small_dir, "lexicon").select("token", "valence", "kind")
+    # made-up tokens that no article holds
+    more = spark.range(5000).selectExpr("concat('\u00fcnseen', id)", "1.5D", "'word'")
+    assert (sorted(sentiment.sentiment_scores(arts, lex.union(more)).collect())
+            == sorted(sentiment.sentiment_scores(arts, lex).collect()))
+    known = spark.createDataFrame([("\u00fcnseen4711",), ("nothing here",)], "text string")
+    found = sentiment.with_sentiment(known, lex.union(more)).select("sentiment.compound").collect()
+    assert [row[0] for row in found] == [0.3612, 0.0]
+
+
 def test_sectors_by_whole_words(spark):
     df = spark.createDataFrame([("raises rates at the fed",), ("ai: oil, gas",), ("",), (None,)], "t string")
     got = [r[0] for r in df.select(sector_hits(F.lower("t"), whole_words=True)["sector"]).collect()]

@@ -1,9 +1,9 @@
 """Lexicon lookup for large lexicons: a broadcast dictionary in an Arrow-batched UDF.
 
-A map literal is searched entry by entry, which is fine for a few hundred
-tokens but not for a full sentiment lexicon. Above that size the lexicon is
-broadcast once and each batch of token arrays is looked up in a Python dict;
-the sentiment rules themselves stay JVM expressions.
+A lexicon embedded in the plan travels with every task, which suits the words of
+a language but not millions of entries. Above that size the lexicon is broadcast
+once and each batch of token arrays is looked up in a Python dict; the sentiment
+rules themselves stay JVM expressions.
 """
 
 from __future__ import annotations

@@ -15,13 +15,15 @@ lexicon table ``(token, valence, kind)``:
 * shares weigh a sentiment word as |v| + 1 and a neutral one as 1, 3 places.
 
 Everything is evaluated per row with higher-order functions inside the JVM.
-The lexicon is small and bounded (a vocabulary); it is embedded in the plan as
-a map literal after a size check, so scoring needs no shuffle.
+The lexicon is bounded (a vocabulary); it is embedded in the plan as a hash table
+after a size check, so scoring needs no shuffle.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,19 +41,24 @@ EXCLAIM_STEP, EXCLAIM_MAX = 0.292, 4
 QUESTION_STEP, QUESTION_MAX = 0.18, 0.96
 NORMALISER = 15.0
 MAX_LEXICON = 5_000_000
-LITERAL_LIMIT = 1_000   # above this many tokens, look up through a broadcast dictionary
+LITERAL_LIMIT = 100_000   # above this many tokens, look up through a broadcast dictionary
+ENTRIES = "array<map<string,struct<kind:string,valence:double>>>"
 
 SENTIMENT_FIELDS = ("compound", "positive", "negative", "neutral", "label")
 
 
 @dataclass
 class Lexicon:
-    """A loaded lexicon: a map literal when small, else the rows for a broadcast lookup."""
-    lookup: Column | None
-    keys: list
+    """A loaded lexicon: ``slots`` embedded small maps, or the rows for a broadcast lookup."""
+    table: Column | None
+    slots: int = 1
     rows: list | None = None
     spark: object = None
 
+    def entry(self, token: Column) -> Column:
+        """The struct (kind, valence) of a lower-case token, null if it is not listed."""
+        return F.try_element_at(F.get(self.table, F.pmod(F.crc32(token), F.lit(self.slots)).cast("int")), token)
+
 
 def lexicon_map(lexicon: DataFrame, max_entries: int = MAX_LEXICON) -> Lexicon:
     """Load lower(token) -> (kind, valence) after a size check."""
@@ -66,14 +73,12 @@ def lexicon_map(lexicon: DataFrame, max_entries: int = MAX_LEXICON) -> Lexicon:
             seen.add(r.token)
             entries.append((r.token, r.kind, r.valence))
     if len(entries) > LITERAL_LIMIT:
-        return Lexicon(None, [], entries, lexicon.sparkSession)
-    if not entries:
-        return Lexicon(F.create_map().cast("map<string,struct<kind:string,valence:double>>"), [])
-    args = []
+        return Lexicon(None, rows=entries, spark=lexicon.sparkSession)
+    # a map is searched entry by entry, so tokens are spread over many small ones
+    slots = [{} for _ in range(len(entries) // 4 + 1)]
     for token, kind, valence in entries:
-        args += [F.lit(token), F.struct(F.lit(kind).cast("string").alias("kind"),
-                                        F.lit(valence).cast("double").alias("valence"))]
-    return Lexicon(F.create_map(*args), [t for t, _, _ in entries])
+        slots[crc32(token.encode()) % len(slots)][token] = {"kind": kind, "valence": valence}
+    return Lexicon(F.from_json(F.lit(json.dumps(slots)), ENTRIES), len(slots))
 
 
 def tokens(text: Column) -> Column:
@@ -99,17 +104,13 @@ def sentiment_struct(text: Column, lex: Lexicon) -> Column:
 
 
 def _sentiment_struct(text: Column, lex: Lexicon) -> Column:
-    def entry(low):
-        hit = F.try_element_at(lex.lookup, low)
-        # hash-set membership first: most tokens are not in the lexicon
-        return F.when(low.isin(lex.keys), hit) if lex.keys else hit
     lowered = F.transform(tokens(text), lambda w: F.struct(w.alias("w"), F.lower(w).alias("low")))
     if lex.rows is not None:
         from tickerpulse.operators.lexicon_lookup import lookup_column
         found = lookup_column(F.transform(lowered, lambda x: x["low"]), lex.rows, lex.spark)
         return let(found, lambda hits: _rules_from(lowered, hits, text))
     toks = F.transform(lowered, lambda x: F.struct(
-        x["low"].alias("low"), _is_caps(x["w"]).alias("caps"), entry(x["low"]).alias("lx")))
+        x["low"].alias("low"), _is_caps(x["w"]).alias("caps"), lex.entry(x["low"]).alias("lx")))
     return _rules(toks, text)
 
 
