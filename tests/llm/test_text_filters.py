@@ -64,3 +64,27 @@ def test_licence_notices(spark):
     assert [(row.doc_id, row.licence, row.added, row.missing) for row in found] == [
         (1, "MIT", 0, 0), (2, "Apache", 0, 0), (6, "GPL", 0, 0)]
     assert all(row.saved > 0.3 for row in found)
+
+
+def licences_in(spark, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = docs.select("doc_id", licence_notices("text").alias("found")).orderBy("doc_id").collect()
+    return [[(one.licence, one.added, one.missing) for one in row.found] for row in rows]
+
+
+def test_notices_broken_over_lines(spark):
+    mit = """/*
+ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction, including without limitation the rights
+ */"""
+    bsd = """# Copyright (c) Some Body. All rights reserved.
+#
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:"""
+    gpl = """-- This program is free software: you can redistribute it and/or modify
+-- it under the terms of the GNU General Public License as published by
+-- the Free Software Foundation, either version 3 of the License, or"""
+    share = "This work is licensed under a Creative Commons Attribution-\n// ShareAlike 4.0 International License."
+    assert licences_in(spark, mit, bsd, gpl, share, mit.replace("\n", "\r\n").upper()) == [
+        [("MIT", 0, 0)], [("BSD", 0, 0)], [("GPL", 0, 0)], [("CC-BY-SA", 0, 0)], [("MIT", 0, 0)]]
