@@ -88,3 +88,11 @@ def test_notices_broken_over_lines(spark):
     share = "This work is licensed under a Creative Commons Attribution-\n// ShareAlike 4.0 International License."
     assert licences_in(spark, mit, bsd, gpl, share, mit.replace("\n", "\r\n").upper()) == [
         [("MIT", 0, 0)], [("BSD", 0, 0)], [("GPL", 0, 0)], [("CC-BY-SA", 0, 0)], [("MIT", 0, 0)]]
+
+
+def test_every_notice_of_a_sentence_is_found(spark):
+    both = "Released under the MIT License and licensed under the Apache License, Version 2.0."
+    filler = " ".join(WORDS)
+    lesser = "This work is licensed under the GNU Lesser General Public License, version 3."
+    assert licences_in(spark, both, f"{filler} {both[:-1]} {filler}", lesser) == [
+        [("MIT", 0, 0), ("Apache", 0, 0)]] * 2 + [[("LGPL", 0, 0)]]

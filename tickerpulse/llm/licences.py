@@ -114,14 +114,11 @@ class Scanner:
         for sign in sorted({bisect_right(ends, start) for start in signs}):
             first, last = self._block(text, spans, sign)
             block = words[first:last]
-            ranked = sorted(((self._saved(block, notice), place) for place, notice in enumerate(self.notices)),
-                            key=lambda item: -item[0])
-            for saved, place in ranked[:3]:
-                run = self.notices[place].find(block, sign - first) if saved > 0 else None
+            for place, notice in enumerate(self.notices):
+                run = notice.find(block, sign - first) if self._saved(block, notice) > 0 else None
                 if run:
                     added, missing, start, end = run
                     runs.append((added + missing, first + start, first + end, added, missing, place))
-                    break
         found, taken = [], set()
         # words belong to the notice that they differ least from
         for _, start, end, added, missing, place in sorted(runs):
@@ -140,11 +137,11 @@ def licence_notices(text: Column | str, notices: dict[str, tuple[str, ...]] = NO
 
     Around each word that speaks of a licence, the words of its sentence, as far as twice the
     longest notice reaches, are compressed with each known notice as a zstandard raw
-    dictionary. Line breaks and comment marks count as spaces. The notices that save most are
-    compared word by word; the first that occurs to at least ``close`` names the licence.
-    ``saved`` is the share of bytes saved, ``added`` and ``missing`` the words that differ
-    between the notice's first and last word; numbers and case do not count. A null or empty
-    text has no notices.
+    dictionary. Line breaks and comment marks count as spaces. Every notice that saves bytes is
+    compared word by word and reported if it occurs to at least ``close``; where two overlap,
+    the one that differs in fewer words. ``saved`` is the share of bytes saved, ``added`` and
+    ``missing`` the words that differ between the notice's first and last word; numbers and
+    case do not count. A null or empty text has no notices.
     """
     scanner: list[Scanner] = []
 
