@@ -75,6 +75,18 @@ def test_pages_survive_the_round_trip(spark):
     assert warc.normalise_archives(warc.export_pages(table.limit(0))).count() == 0
 
 
+def test_pages_beside_one_without_an_id(spark):
+    large = 2 ** 53
+    pages = [(1, "a"), (None, "b"), (None, "x" * 1000), (large, "x" * 1000), (large + 1, "x" * 1000)]
+    table = spark.createDataFrame([(i, "u", html) for i, html in pages], "page_id long, url string, html string").coalesce(1)
+    records = warc.read_records(warc.normalise_archives(warc.export_pages(table))).select(
+        "record_id", warc.page_id_of("record_id").alias("page_id"), warc.page_id_of("refers_to").alias("refers_to")).collect()
+    assert len({row.record_id for row in records}) == len(pages)
+    assert sorted((row.page_id or 0, row.refers_to) for row in records if row.page_id != large) == [
+        (0, None), (0, None), (1, None), (large + 1, None)]
+    assert [row.refers_to for row in records if row.page_id == large] == [large + 1]
+
+
 def test_stream_cut_off_in_a_record():
     record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     members = gzip.compress(record) + gzip.compress(record * 2)

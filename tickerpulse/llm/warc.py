@@ -77,8 +77,9 @@ def export_pages(pages: DataFrame, folder: str | None = None, least_bytes: int =
 
     One stream compresses better than a member per record, as pages share markup. Of pages
     with equal payloads of ``least_bytes`` or more, the largest ``page_id`` is stored as a
-    response and the others as revisits of it. A null ``html`` is an empty payload. Returns
-    the written archives: ``archive`` and ``records``.
+    response and the others as revisits of it. A null ``html`` is an empty payload; a
+    page without an id is a response under a random record id. Returns the written archives:
+    ``archive`` and ``records``.
     """
     folder = folder or new_run_dir(pages.sparkSession, "archives")
     payload = F.coalesce("html", F.lit(""))
@@ -99,14 +100,15 @@ def export_pages(pages: DataFrame, folder: str | None = None, least_bytes: int =
                     system.create_dir(place.rpartition("/")[0], recursive=True)
                     stream, gzip = system.open_output_stream(place, compression=None), zlib.compressobj(6, wbits=GZIP)
                 body = (html or "").encode("utf-8", "replace")
-                revisit = refers_to is not None and refers_to == refers_to
+                revisit = refers_to is not None
+                name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"
                 head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(body)}\r\n\r\n"
-                headers = {"WARC-Record-ID": f"<urn:page:{page_id}>", "WARC-Date": date,
+                headers = {"WARC-Record-ID": f"<{name}>", "WARC-Date": date,
                            "WARC-Target-URI": quote(url or "", safe=":/?#[]@!$&'()*+,;=%-._~"),
                            "WARC-Payload-Digest": "sha1:" + base64.b32encode(hashlib.sha1(body).digest()).decode(),
                            "Content-Type": "application/http; msgtype=response"}
                 if revisit:
-                    headers |= {"WARC-Refers-To": f"<urn:page:{int(refers_to)}>", "WARC-Profile":
+                    headers |= {"WARC-Refers-To": f"<urn:page:{refers_to}>", "WARC-Profile":
                                 "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
                 stream.write(gzip.compress(_record("revisit" if revisit else "response", headers,
                                                    head.encode() + (b"" if revisit else body))))
@@ -116,7 +118,9 @@ def export_pages(pages: DataFrame, folder: str | None = None, least_bytes: int =
             stream.close()
             yield pd.DataFrame({"archive": [path], "records": [count]}, dtype=object)
 
-    rows = pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+    # ids travel as text: pandas turns whole numbers beside a null into floats
+    rows = (pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+            .select(F.col("page_id").cast("string"), "url", "html", F.col("refers_to").cast("string")))
     return stage(rows.mapInPandas(write, "archive string, records long"), "archive-list")
 
 
@@ -197,5 +201,5 @@ def _parsed(raw: bytes) -> dict:
 
 
 def page_id_of(record_id: Column | str) -> Column:
-    """The page a record id names; null for a null id."""
+    """The page a record id names; null for a null id and for a page that had none."""
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
