@@ -21,10 +21,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near copies."""
-    copies = stage(near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct(),
-                   "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document, that with the smallest id, of each group of near copies.
+
+    Different texts under one id are documents of their own; a row that repeats both the id
+    and the text of another is dropped.
+    """
+    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    known = stage(keyed.where("_key is not null").groupBy("_key").agg(F.min("doc_id").alias("id"), F.count("*").alias("n")),
+                  "document-keys")
+    groups = near_duplicates.near_duplicates(keyed, id_col="_key").select(F.col("doc_id").alias("_key"), "component_id")
+    members = stage(groups.where("_key is not null").distinct().join(known, "_key"), "near-copy-groups")
+    first = members.groupBy("component_id").agg(F.min(F.struct("id", "_key"))["_key"].alias("first"))
+    copies = members.join(first, "component_id").where("_key != first").select("_key")
+    left = keyed.join(copies, "_key", "left_anti")
+    repeated = known.where("n > 1").select("_key")
+    once = left.join(repeated, "_key", "left_anti")
+    return once.unionByName(left.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+from corpus_pipeline import drop_near_duplicates
 from tickerpulse.llm.graph import connected_components
 from tickerpulse.llm.near_duplicates import near_duplicates
 
@@ -99,6 +100,16 @@ def test_texts_under_one_id_share_its_component(spark):
                                    (10, 1, 10, True)]
 
 
+def test_one_copy_of_every_text_stays(spark):
+    rows = [(3, "a b c"), (5, "a b c"), (5, "x y z"), (9, "x y z"), (10, "q"), (10, "q"), (11, None), (11, None),
+            (None, "q"), (None, "q")]
+    docs = spark.createDataFrame([(i, t, 0, 0) for i, t in rows], SCHEMA)
+    left = drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(((row.doc_id or 0, row.text or "") for row in left.collect())) == [
+        (0, "q"), (0, "q"), (3, "a b c"), (5, "x y z"), (10, "q"), (11, "")]
+
+
 def test_components_of_chain_ring_and_hub(spark):
     chain = [(i, i + 1) for i in range(20)]
     hub = [(100, i) for i in range(101, 140)] + [(139, 99)]
