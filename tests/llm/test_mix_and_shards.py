@@ -65,6 +65,13 @@ def test_changing_weights_order_the_run(spark, docs):
     assert order == sorted(order, reverse=True)
 
 
+def test_documents_without_an_id_are_mixed_in(spark):
+    rows = [(None, "a b c", "s", "en", "x"), (None, "d e f", "s", "en", "x"), (1, "g h i", "s", "en", "x")]
+    few = spark.createDataFrame(rows, SCHEMA)
+    mixed = training_sequence(few, plan_mix(few, repeating_weights(few, (1,))))
+    assert sorted(row.text for row in mixed.collect()) == ["a b c", "d e f", "g h i"]
+
+
 def test_mix_of_nothing(docs):
     empty = docs.limit(0)
     assert plan_mix(empty, repeating_weights(empty, (1, 2))).count() == 0
