@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.contamination import mark_contaminated
+from tickerpulse.llm.contamination import ItemIndex, mark_contaminated
 from tickerpulse.llm.licences import licence_notices
 from tickerpulse.llm.toxicity import fold, learn_lexicon, toxicity
 
@@ -23,12 +23,19 @@ def test_items_are_found_anywhere_in_long_texts(spark):
     docs = [(1, " ".join(WORDS), "x"), (2, " ".join(WORDS[:110]), "x"), (3, "A " + " ".join(near).upper(), "x"),
             (4, None, "x"), (5, "", "x"), (6, " ".join(WORDS[4000:4005]), None)]
     found = leaks(spark, docs, items)
-    assert found == {1: [(1, 16, 16), (2, 96, 96), (3, 1, 1)], 2: [], 3: [(2, 91, 96)], 4: [], 5: [],
+    assert found == {1: [(1, 16, 16), (2, 96, 96), (3, 1, 1), (4, 1, 1)], 2: [(4, 1, 1)], 3: [(2, 91, 96)], 4: [], 5: [],
                      6: [(3, 1, 1)]}
     assert leaks(spark, docs, items, items_per_scan=2) == found
     assert leaks(spark, docs, []) == {i: [] for i in range(1, 7)}
 
 
+def test_short_items_are_never_missed():
+    index = ItemIndex([(place, " ".join(WORDS[place:place + 1 + place % 6])) for place in range(3000)] + [(-1, " ")])
+    found = index.search(" ".join(WORDS), 75)
+    assert [item for item, _, _ in found] == list(range(3000))
+    assert index.search("word1 word3 word2", 75) == [] and index.search("x WORD0 y", 75) == [(0, 1, 1)]
+
+
 def test_folding_undoes_disguises():
     assert fold("An 1D10T, Іdіоt! ïdiot 2024 $cum") == ["an", "idiot", "idiot", "idiot", "2024", "scum"]
     assert fold(None) == fold(" .,") == []

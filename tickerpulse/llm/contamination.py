@@ -9,11 +9,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from .shingles import WIDTH, hash_family, word_shingles
+from .shingles import WIDTH, hash_family, word_runs, word_shingles
 
 #: Hash functions of the search. An item that a document holds to three quarters shares
 #: at least a sixth of its window's shingles, so all 64 minima differ once in 100,000 cases.
 HASHES = 64
+#: Items of up to so many shingles fill too little of a window and are looked up directly.
+FEW = 2
 #: Shingles of the smallest size class; each further class doubles it.
 SMALLEST = 16
 PREFIX_SHIFT = np.uint64(64 - 18)
@@ -25,13 +27,23 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.family = hash_family(HASHES, seed=5)
-        self.sets, sizes = {}, defaultdict(list)
+        self.sets, self.widths, sizes, few = {}, {}, defaultdict(list), defaultdict(list)
         for place, (_, text) in enumerate(items):
             found = np.unique(word_shingles(text))
-            if len((text or "").encode("utf-8", "replace").split()) >= WIDTH:
-                self.sets[place] = found
+            if not len(found):
+                continue
+            self.sets[place] = found
+            self.widths[place] = min(WIDTH, len((text or "").encode("utf-8", "replace").split()))
+            if len(found) <= FEW:
+                few[self.widths[place]].append(place)
+            else:
                 sizes[max(0, int(np.ceil(np.log2(len(found) / SMALLEST))))].append(place)
         self.ids = [item_id for item_id, _ in items]
+        self.few = {}
+        for width, places in few.items():
+            keys = np.concatenate([self.sets[place] for place in places])
+            owners, order = np.repeat(places, [len(self.sets[place]) for place in places]), np.argsort(keys)
+            self.few[width] = keys[order], owners[order]
         self.classes = {}
         for size, places in sizes.items():
             least = np.stack([self._hashed(self.sets[place]).min(axis=1) for place in places])
@@ -82,11 +94,15 @@ class ItemIndex:
         shingles = word_shingles(text)
         if not len(shingles):
             return []
-        found, whole = [], None
-        for place in sorted(self.candidates(shingles)):
-            whole = np.unique(shingles) if whole is None else whole
-            item = self.sets[place]
-            shared = int(np.isin(item, whole, assume_unique=True).sum())
+        found, places, whole = [], self.candidates(shingles), {}
+        for width, (keys, owners) in self.few.items():
+            whole[width] = np.unique(word_runs(text, width))
+            places.update(owners[np.isin(keys, whole[width])].tolist())
+        for place in sorted(places):
+            item, width = self.sets[place], self.widths[place]
+            if width not in whole:
+                whole[width] = np.unique(shingles)
+            shared = int(np.isin(item, whole[width], assume_unique=True).sum())
             if 100 * shared >= percent * len(item):
                 found.append((self.ids[place], shared, len(item)))
         return found
@@ -111,11 +127,13 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     An item counts when at least ``percent`` of its distinct five-word shingles occur in
     the document. Items are grouped into size classes that double; a document is cut into
     windows of each class, so short items inside long texts still share a good part of a
-    window and one of 64 hash minima finds them. The full sets then decide.
+    window and one of 64 hash minima finds them. The full sets then decide. Items of one or
+    two shingles are looked up directly; one of fewer than five words counts where all its
+    words stand in a row.
 
     Documents are scanned in place, without a shuffle. The index travels to the tasks:
     a benchmark of over ``items_per_scan`` items is searched in several scans of that size.
-    A null or blank text contains nothing. Items that are null or shorter than five words
+    A null or blank text contains nothing. Items that are null or blank
     are never found; items that repeat are each reported. An existing column called
     ``found_col`` is replaced; all others pass through unchanged.
     """

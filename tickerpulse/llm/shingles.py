@@ -38,6 +38,18 @@ def word_shingles(text: str | None) -> np.ndarray:
     return mix(total)
 
 
+def word_runs(text: str | None, width: int) -> np.ndarray:
+    """The hash of each run of ``width`` words, one to five, as a text of just these words has it."""
+    words = (text or "").encode("utf-8", "replace").lower().split()
+    if width == WIDTH:
+        return word_shingles(text) if len(words) >= WIDTH else np.empty(0, dtype=np.uint64)
+    codes = np.fromiter(map(crc32, words), dtype=np.uint64, count=len(words))
+    total = np.full(max(0, len(codes) - width + 1), width, dtype=np.uint64)
+    for slot in range(width):
+        total += codes[slot:slot + len(total)] * _SLOTS[slot]
+    return mix(total)
+
+
 def shingle_set(text: str | None) -> np.ndarray:
     """The distinct shingle hashes of a text, sorted."""
     return np.unique(word_shingles(text))
