@@ -3,8 +3,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import functions as F
 
 from tickerpulse.operators.articles import recent_only, validate_requests
-from tickerpulse.operators.sequences import chronological_split, daily_label_series, \
+from tickerpulse.operators.sequences import SequenceModel, chronological_split, daily_label_series, \
     sliding_sequences, standardize
+from tickerpulse.plans.forecasting import train_shared_sequence_model
 
 
 def test_title_lengths(spark):
@@ -76,15 +77,33 @@ def test_each_series_is_split_in_its_own_time_order(spark):
     assert sides == {"A": [False] * 8 + [True] * 2, "B": [False] * 4 + [True], "C": [False]}
 
 
-def test_one_sequence_model_for_all_tickers(spark):
-    from tickerpulse.plans.forecasting import train_sequence_model
+def test_one_sequence_model_for_all_tickers(spark, tmp_path):
     labels = {i: ["bullish" if i % 2 else "bearish"] for i in range(18)}
-    enriched = _enriched(spark, 18, labels)
-    both = enriched.withColumn("ticker", F.lit("A")).union(enriched.withColumn("ticker", F.lit("B")))
-    row = train_sequence_model(both, None, None, keys=["ticker"]).first()
-    # 11 windows of seven days each, 8 of them to learn from
-    assert (row.trained, row.n_sequences, row.n_train, row.n_test) == (True, 22, 16, 6)
-    assert row.classes == ["bearish", "bullish"]
+
+    def series(ticker, days):
+        return _enriched(spark, days, labels).withColumn("ticker", F.lit(ticker).cast("string"))
+
+    # 11, 2 and 1 windows of seven days each, then articles without a ticker
+    every = series("A", 18).union(series("B", 9)).union(series("C", 8)).union(series(None, 18))
+    found = train_shared_sequence_model(every, f"{tmp_path}/model", f"{tmp_path}/report").collect()
+    dates = [row.published.date() for row in _enriched(spark, 18).orderBy("published").collect()]
+    latest = [("A", day) for day in dates[15:18]] + [("B", dates[8])]
+    assert sorted((row.ticker, row.label_date) for row in found) == latest
+    for row in found:
+        assert row.price_label == labels[dates.index(row.label_date)][0]
+        assert set(row.probabilities) == {"bearish", "bullish"} and abs(sum(row.probabilities.values()) - 1) < 1e-3
+        assert row.confidence == row.probabilities[row.predicted] == max(row.probabilities.values())
+    report = spark.read.json(f"{tmp_path}/report/evaluation").first()
+    right = sum(row.predicted == row.price_label for row in found)
+    assert report.accuracy == right / 4 and sum(c.support for c in report.classes) == 4
+    assert SequenceModel.load(spark, f"{tmp_path}/model").labels == ["bearish", "bullish"]
+
+
+def test_too_little_data_trains_no_sequence_model(spark, tmp_path):
+    for name, days in (("few", 8), ("none", 0)):
+        rows = _enriched(spark, days).withColumn("ticker", F.lit("A"))
+        assert train_shared_sequence_model(rows, f"{tmp_path}/{name}-model", f"{tmp_path}/{name}").count() == 0
+        assert not (tmp_path / f"{name}-model").exists()
 
 
 def test_standardized_series(spark):

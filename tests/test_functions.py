@@ -3,7 +3,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.dates import parse_loose_timestamp
+from tickerpulse.functions.dates import parse_feed_date, parse_loose_timestamp
 from tickerpulse.functions.numbers import round_exact
 from tickerpulse.functions.text import article_text, clean_text
 
@@ -55,3 +55,21 @@ def test_parse_loose_timestamp(spark):
     df = spark.createDataFrame([(c,) for c, _ in cases], "s string")
     got = [r[0] for r in df.select(parse_loose_timestamp("s")).collect()]
     assert got == [w for _, w in cases]
+
+
+def test_forms_that_are_no_publish_date(spark):
+    wrong = ["2025-06-01T10:00:00", "Sun, 01 Jun 2025 10:00:00 EST", "Sun, 01 Jun 2025 10:00:00", "2025-06-31T10:00:00Z",
+             "2025-06-01T10:00:00+0530", "01/06/2025", "2025-06", "2025", "Xyz, 01 Jun 2025 10:00:00 GMT",
+             "2025-06-01 10:00", "tomorrow", "2025-13-01", "Sun, 01 Jun 2025 25:00:00 GMT"]
+    df = spark.createDataFrame([(text,) for text in wrong], "s string")
+    assert [row[0] for row in df.select(parse_loose_timestamp("s")).collect()] == [None] * len(wrong)
+
+
+def test_weekdays_zones_and_seconds_may_be_missing(spark):
+    ten = datetime(2025, 6, 1, 10)
+    cases = [("2025-06-01T10:00Z", ten, ten), ("2025-06-01T12:00+02:00", ten, ten), ("2025-06-01T10:00:00.5Z",) + (ten.replace(microsecond=500000),) * 2,
+             ("01 Jun 2025 10:00:00 GMT", None, ten), ("Sun, 1 Jun 2025 10:00 GMT", ten, ten),
+             ("2025-06-01T10:00:00", None, ten), ("2025-06-01T10:00", None, ten)]
+    df = spark.createDataFrame([(case[0],) for case in cases], "s string")
+    found = df.select(parse_loose_timestamp("s", needs_weekday=True), parse_feed_date("s")).collect()
+    assert [tuple(row) for row in found] == [case[1:] for case in cases]

@@ -149,6 +149,14 @@ def seasonal_fit(days: np.ndarray, y: np.ndarray, horizon: int = HORIZON, order:
     return {"fitted": fitted, "value": values, "lower": values - half, "upper": values + half}
 
 
+def forecast_series(model: str, days: np.ndarray, y: np.ndarray, horizon: int = HORIZON) -> dict:
+    """Fit ``model`` to one series (``days`` as ordinals) and forecast; raises when it gives no finite forecast."""
+    res = arima_fit(y, horizon) if model == "arima" else seasonal_fit(days, y, horizon)
+    if not all(np.all(np.isfinite(res[part])) for part in ("value", "lower", "upper")):
+        raise FloatingPointError("forecast is not finite")
+    return res
+
+
 def _fit_schema(keys_schema) -> T.StructType:
     return T.StructType(list(keys_schema) + [
         T.StructField("measure", T.StringType()), T.StructField("model", T.StringType()),
@@ -169,15 +177,8 @@ def _series_fitter(model: str, keys, horizon: int):
         y = pdf["value"].to_numpy(dtype=float)
         rows = []
         try:
-            if model == "arima":
-                res = arima_fit(y, horizon)
-            else:
-                ordinals = np.array([d.toordinal() for d in dates], dtype=float)
-                res = seasonal_fit(ordinals, y, horizon)
-            bad = not (np.all(np.isfinite(res["value"])) and np.all(np.isfinite(res["lower"]))
-                       and np.all(np.isfinite(res["upper"])))
-            if bad:
-                raise FloatingPointError("forecast is not finite")
+            ordinals = np.array([d.toordinal() for d in dates], dtype=float)
+            res = forecast_series(model, ordinals, y, horizon)
             for h in range(horizon):
                 rows.append({**head, "measure": measure, "model": model, "kind": "forecast",
                              "step": h + 1, "date": future[h], "value": float(res["value"][h]),

@@ -75,8 +75,8 @@ class KeywordModel:
         return F.create_map(*args)
 
 
-def _corpus_stats(docs: DataFrame, text_col: str, stop_words) -> DataFrame:
-    """(term, total_count, doc_freq) plus one row with a null term holding N.
+def term_counts(docs: DataFrame, text_col: str, stop_words, keys=()) -> DataFrame:
+    """(keys..., term, total_count, doc_freq) plus one row with a null term holding N.
 
     Each document emits one (term, 1, 0) per occurrence and one (term, 0, 1) per
     distinct term, plus a (null, 0, 1) marker; a single partially aggregated sum
@@ -90,9 +90,9 @@ def _corpus_stats(docs: DataFrame, text_col: str, stop_words) -> DataFrame:
         marker = F.array(F.struct(F.lit(None).cast("string").alias("term"),
                                   F.lit(0).alias("occ"), F.lit(1).alias("doc")))
         return F.concat(occurrences, distinct, marker)
-    exploded = spread(docs).select(F.explode(let(doc_terms(F.col(text_col), stop_words), emit))
+    exploded = spread(docs).select(*keys, F.explode(let(doc_terms(F.col(text_col), stop_words), emit))
                                    .alias("t"))
-    return exploded.groupBy(F.col("t.term").alias("term")).agg(
+    return exploded.groupBy(*keys, F.col("t.term").alias("term")).agg(
         F.sum("t.occ").cast("long").alias("total_count"),
         F.sum("t.doc").cast("long").alias("doc_freq"))
 
@@ -101,7 +101,7 @@ def vocabulary(docs: DataFrame, text_col: str = "text", stop_words=None,
                max_features: int = MAX_FEATURES) -> DataFrame:
     """The vocabulary as a DataFrame: term, rank, total_count, doc_freq."""
     stop = default_stop_words() if stop_words is None else stop_words
-    stats = _corpus_stats(docs, text_col, stop).where(F.col("term").isNotNull())
+    stats = term_counts(docs, text_col, stop).where(F.col("term").isNotNull())
     top = stats.orderBy(F.desc("total_count"), F.asc("term")).limit(max_features)
     rank = F.row_number().over(Window.orderBy(F.desc("total_count"), F.asc("term")))
     return top.select("term", rank.cast("int").alias("rank"), "total_count", "doc_freq")
@@ -111,7 +111,7 @@ def fit_keywords(docs: DataFrame, text_col: str = "text", stop_words=None,
                  max_features: int = MAX_FEATURES) -> KeywordModel:
     """Fit the vocabulary and document frequencies on a corpus (one row per document)."""
     stop = tuple(default_stop_words() if stop_words is None else stop_words)
-    stats = _corpus_stats(docs, text_col, stop)
+    stats = term_counts(docs, text_col, stop)
     rows = (stats.orderBy(F.col("term").isNotNull(), F.desc("total_count"), F.asc("term"))
             .limit(max_features + 1).collect())
     n_docs, terms = 0, []
@@ -123,15 +123,9 @@ def fit_keywords(docs: DataFrame, text_col: str = "text", stop_words=None,
     return KeywordModel(n_docs=n_docs, terms=terms[:max_features], stop_words=stop)
 
 
-def weighted_terms(text: Column, model: KeywordModel) -> Column:
-    """Array of struct(term, tf, weight) for the vocabulary terms of one text."""
-    idf = model.idf_map()
-    vocab = [t for t, *_ in model.terms]
-    # keep vocabulary terms first (hash-set test), then count only those
-    in_vocab = F.filter(doc_terms(text, model.stop_words), lambda t: t.isin(vocab)) if vocab \
-        else F.array().cast("array<string>")
-    tfs = term_frequencies(in_vocab)
-    raw = F.transform(tfs, lambda t: F.struct(t["term"].alias("term"), t["tf"].alias("tf"),
+def weigh(terms: Column, idf: Column) -> Column:
+    """Array of struct(term, tf, weight) from the occurrences of vocabulary terms in one text."""
+    raw = F.transform(term_frequencies(terms), lambda t: F.struct(t["term"].alias("term"), t["tf"].alias("tf"),
                                               (t["tf"] * F.element_at(idf, t["term"])).alias("raw")))
 
     def normalise(rw):
@@ -141,6 +135,22 @@ def weighted_terms(text: Column, model: KeywordModel) -> Column:
     return let(raw, normalise)
 
 
+def weighted_terms(text: Column, model: KeywordModel) -> Column:
+    """Array of struct(term, tf, weight) for the vocabulary terms of one text."""
+    vocab = [t for t, *_ in model.terms]
+    # keep vocabulary terms first (hash-set test), then count only those
+    in_vocab = F.filter(doc_terms(text, model.stop_words), lambda t: t.isin(vocab)) if vocab \
+        else F.array().cast("array<string>")
+    return weigh(in_vocab, model.idf_map())
+
+
+def best_terms(weights: Column, k: int = TOP_K) -> Column:
+    """Up to k terms of positive weight, best first, ties by term."""
+    ordered = F.sort_array(F.transform(F.filter(weights, lambda t: t["weight"] > 0), lambda t: F.struct(
+        (-t["weight"]).alias("w"), t["term"].alias("term"))))
+    return F.slice(F.transform(ordered, lambda t: t["term"]), 1, k)
+
+
 def fallback_keyword_column(text: Column, k: int = TOP_K) -> Column:
     """Distinct lower-cased white-space tokens longer than 4 characters, sorted, first k."""
     words = F.split(F.lower(text), r"(?U)\s+")
@@ -152,10 +162,7 @@ def keyword_column(text: Column, model: KeywordModel, k: int = TOP_K) -> Column:
     """Up to k keywords, best weight first, ties by term; fallback for a corpus of one."""
     if model.n_docs == 1:
         return fallback_keyword_column(text, k)
-    weights = F.filter(weighted_terms(text, model), lambda t: t["weight"] > 0)
-    ordered = F.sort_array(F.transform(weights, lambda t: F.struct(
-        (-t["weight"]).alias("w"), t["term"].alias("term"))))
-    return F.slice(F.transform(ordered, lambda t: t["term"]), 1, k)
+    return best_terms(weighted_terms(text, model), k)
 
 
 def _docs(articles: DataFrame) -> DataFrame:

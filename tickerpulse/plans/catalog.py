@@ -69,6 +69,15 @@ def top_keywords(spark, folder) -> DataFrame:
     return kw.top_keywords(t.articles, model=t.keyword_model)
 
 
+def source_keywords(spark, folder) -> DataFrame:
+    """Keywords that set an article apart within its own wire."""
+    from tickerpulse.operators.corpus_keywords import corpus_keywords, fit_vocabularies
+    from tickerpulse.session import new_run_dir
+    articles, path = _t(spark, folder).articles, new_run_dir(spark, "source-vocabularies")
+    fit_vocabularies(articles).write.parquet(path)
+    return corpus_keywords(articles, spark.read.parquet(path))
+
+
 def fallback_keywords(spark, folder) -> DataFrame:
     return kw.fallback_keywords(_t(spark, folder).table("predict_requests"))
 
@@ -196,6 +205,12 @@ def feed_items(spark, folder) -> DataFrame:
     return _feed_items(_t(spark, folder).table("feed_payloads"))
 
 
+def feed_health(spark, folder) -> DataFrame:
+    """Which feeds need attention: broken and empty payloads, last good fetch, newest entry."""
+    from tickerpulse.sources.feed_health import feed_health as _health
+    return _health(_t(spark, folder).table("feed_payloads"))
+
+
 def parse_published(spark, folder) -> DataFrame:
     from tickerpulse.sources.csv_rows import parse_published as _parse
     return _parse(_t(spark, folder).table("csv_rows"))
@@ -412,11 +427,11 @@ def train_sequence_model(spark, folder) -> DataFrame:
 
 
 def train_ticker_sequence_model(spark, folder) -> DataFrame:
-    """One next-day model from the daily windows of every ticker, each split in time order."""
-    from tickerpulse.plans.forecasting import train_sequence_model as _job
+    """One next-day model from the daily windows of every ticker; its answers for their latest windows."""
+    from tickerpulse.plans.forecasting import train_shared_sequence_model as _job
     from tickerpulse.session import new_run_dir
     return _job(_t(spark, folder).enriched(), f"{model_dir(spark)}/ticker_sequence",
-                new_run_dir(spark, "reports/ticker_sequence_eval"), keys=("ticker",))
+                new_run_dir(spark, "reports/ticker_sequence"))
 
 
 # -- forecasting ----------------------------------------------------------------------------
@@ -489,6 +504,12 @@ def latest_forecast(spark, folder) -> DataFrame:
     return _latest(spark, root)
 
 
+def backtest_forecasts(spark, folder) -> DataFrame:
+    """How far off each forecaster was, one to seven days ahead, as of many past days."""
+    from tickerpulse.operators.backtest import backtest
+    return backtest(_inputs(_t(spark, folder)))
+
+
 def forecast_per_ticker(spark, folder) -> DataFrame:
     from tickerpulse.operators.forecast import fit_series, forecast_rows
     inputs = _inputs(_t(spark, folder), keys=("ticker",))

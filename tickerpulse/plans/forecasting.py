@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.operators import forecast as fc
 from tickerpulse.operators import metrics as mt
 from tickerpulse.operators import sequences as sq
 from tickerpulse.operators.reports import daily_series
+from tickerpulse.sources.exports import write_report
 from tickerpulse.sources.folders import newest_run
 
 
@@ -48,26 +49,17 @@ def forecast_daily_signals(scored: DataFrame, report_dir: str, keys=(),
 
 
 def train_sequence_model(enriched: DataFrame, model_path: str | None, report_dir: str | None,
-                         seed: int = 42, keys=()) -> DataFrame:
-    """Daily sequences -> chronological split -> model -> test metrics, one summary row.
-
-    With ``keys`` (``ticker``, say) one model learns from the windows of every series, and
-    each series is split in its own time order.
-    """
+                         seed: int = 42) -> DataFrame:
+    """Daily sequences -> chronological split -> model -> test metrics, one summary row."""
     spark = enriched.sparkSession
     schema = ("trained boolean, n_sequences bigint, n_train bigint, n_test bigint, "
               "classes array<string>, accuracy double, f1_weighted double")
-    for key in keys:
-        enriched = enriched.where(F.col(key).isNotNull())
-    daily = sq.daily_label_series(enriched, keys).persist()
-    series = daily.groupBy(*keys).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("days"))
-    stats = series.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("articles"),
-                       F.coalesce(F.max("days"), F.lit(0)).alias("days")).first()
+    daily = sq.daily_label_series(enriched).persist()
+    stats = daily.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("articles"), F.count(F.lit(1)).alias("days")).first()
     if stats["articles"] < sq.MIN_ARTICLES or stats["days"] < sq.MIN_DAYS:
         daily.unpersist()
         return spark.createDataFrame([(False, None, None, None, None, None, None)], schema)
-    seqs = sq.sliding_sequences(daily, keys)
-    split = sq.chronological_split(seqs, keys=keys).persist()
+    split = sq.chronological_split(sq.sliding_sequences(daily)).persist()
     train, test = split.where(~F.col("is_test")), split.where(F.col("is_test"))
     model = sq.fit_sequence_model(train, seed=seed)
     pred = model.predict(test)
@@ -84,3 +76,44 @@ def train_sequence_model(enriched: DataFrame, model_path: str | None, report_dir
     split.unpersist()
     daily.unpersist()
     return out
+
+
+def train_shared_sequence_model(enriched: DataFrame, model_path: str | None, report_dir: str, keys=("ticker",),
+                                seed: int = 42) -> DataFrame:
+    """Train one next-day label model on the daily windows of every series and predict each one's latest.
+
+    Windows stay within a series (``keys``, ``ticker`` by default), and each series is split in
+    its own time order. A series with fewer than two windows takes no part. Gives one row per test
+    window: the keys, ``label_date``, ``price_label``, ``predicted``, ``confidence`` and
+    ``probabilities``. ``report_dir`` receives the windows, these rows and the evaluation. With too few
+    labelled articles, or no series to split, there are no rows, no report and no model.
+    """
+    spark, keys = enriched.sparkSession, list(keys)
+    known = enriched
+    for key in keys:
+        known = known.where(F.col(key).isNotNull())
+    daily = sq.daily_label_series(known, keys)
+    daily.write.parquet(f"{report_dir}/days")
+    daily = spark.read.parquet(f"{report_dir}/days")
+    windows = sq.sliding_sequences(daily, keys)
+    several = windows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where("_n > 1").drop("_n")
+    articles = daily.agg(F.sum("n")).first()[0] or 0
+    if articles < sq.MIN_ARTICLES or several.isEmpty():
+        return windows.select(*keys, "label_date", "price_label", F.lit(None).cast("string").alias("predicted"),
+                              F.lit(None).cast("double").alias("confidence"),
+                              F.lit(None).cast("map<string,double>").alias("probabilities")).where("false")
+    sq.chronological_split(several, keys=keys).write.parquet(f"{report_dir}/windows")
+    split = spark.read.parquet(f"{report_dir}/windows")
+    model = sq.fit_sequence_model(split.where(~F.col("is_test")), seed=seed)
+    if model_path:
+        model.save(model_path)
+    model.predict(split.where("is_test")).select(
+        *keys, "label_date", "price_label", F.col("label").alias("predicted"), "confidence",
+        "probabilities").write.parquet(f"{report_dir}/predictions")
+    found = spark.read.parquet(f"{report_dir}/predictions")
+    scores = {label: f"_score_{at}" for at, label in enumerate(model.labels)}
+    scored = found.select("price_label", "predicted", *[F.col("probabilities")[label].alias(column)
+                                                        for label, column in scores.items()])
+    write_report(mt.evaluation(scored, "price_label", "predicted", scores, "price_label", "sequence"),
+                 f"{report_dir}/evaluation")
+    return found

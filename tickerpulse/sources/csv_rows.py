@@ -27,7 +27,7 @@ def distinct_lines(rows: DataFrame) -> DataFrame:
 def parse_published(rows: DataFrame, as_of=None) -> DataFrame:
     raw = F.coalesce("published", "publishedAt", "date")
     lines = distinct_lines(rows).select("file_name", "line_no", raw.alias("published_raw"))
-    parsed = lines.withColumn("published", parse_loose_timestamp(F.col("published_raw")))
+    parsed = lines.withColumn("published", parse_loose_timestamp("published_raw", needs_weekday=True))
     return parsed.withColumn("published_or_now",
                              F.coalesce(F.col("published"), as_of_literal(as_of)))
 
@@ -35,7 +35,7 @@ def parse_published(rows: DataFrame, as_of=None) -> DataFrame:
 def map_csv_rows(rows: DataFrame, as_of=None) -> DataFrame:
     """Every distinct line with a title, mapped to the article record (not yet filtered)."""
     lines = distinct_lines(rows).where(F.col("title").isNotNull())
-    published = F.coalesce(parse_loose_timestamp(F.coalesce("published", "publishedAt", "date")),
+    published = F.coalesce(parse_loose_timestamp(F.coalesce("published", "publishedAt", "date"), needs_weekday=True),
                            as_of_literal(as_of))
     return lines.select(
         "file_name", "line_no", trim_space(F.col("title")).alias("title"),
