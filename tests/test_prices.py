@@ -1,3 +1,4 @@
+import random
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -61,27 +62,43 @@ def test_ticker_priority_not_position(spark):
     assert got == ["CBIX", "NOVX", None, "ELCX"]
 
 
-def test_alias_scan_matches_expression_path(spark):
-    from tickerpulse.operators.alias_scan import link_by_scan
-    from tickerpulse.operators.tickers import ticker_match
-    aliases = [("fed", "CBIX"), ("valtrix", "VLTX"), ("nova", "NOVX"), ("électra", "ELCX"),
-               ("arc", "ARCQ"), ("arcwell", "ARCQ")] + [(f"zz{i:04d}", f"Z{i}") for i in range(600)]
-    texts = ["valtrix and the fed", "innovation day", "electra motors", "électra motors",
-             "arcwell holdings", "", None, "nothing zz0599 here"]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, low string")
-    want = {r.id: r.t for r in df.select("id", ticker_match(F.col("low"), aliases)["ticker"]
-                                          .alias("t")).collect()}
-    got = {r.id: r.ticker for r in link_by_scan(df, "low", aliases).collect()}
-    assert got == want
+def test_many_aliases_are_found_without_python_workers(spark):
+    from tickerpulse.operators.alias_index import find_alias
+    draw = random.Random(2)
+    # made-up names, many of them alike, with repeats and very short ones
+    parts = ["nova", "arc", "élan", "bit", "corp", "ag", "\U0001d538x", "q", "holding"]
+    aliases = [(" ".join(draw.choices(parts, k=draw.randrange(1, 5))) + (str(draw.randrange(40_000)) if at > 300 else ""), f"T{at}")
+               for at in range(100_000)] + [("zé", "T1"), ("ß", "T2"), ("", "T3"), ("q\\e(", "T4")]
+    draw.shuffle(aliases)
+    texts = ["", None, "zé", "a ß", "x q\\e( y"] + [
+        " ".join(draw.choices(parts + ["news", "of the"], k=6)) + str(draw.randrange(99_999)) for _ in range(60)]
+    texts += ["n/a " * 5000 + aliases[7][0]]
+    ranked = [(alias, ticker) for alias, ticker in aliases if alias]
+    want = [next(((alias, ticker) for alias, ticker in ranked if alias in text), None) if text else None for text in texts]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, low string")
+    found = df.select("id", find_alias(F.col("low"), aliases).alias("m")).orderBy("id")
+    assert [row["m"] and tuple(row["m"])[1:] for row in found.collect()] == want
+    assert "EvalPython" not in found._jdf.queryExecution().optimizedPlan().treeString() and len(set(want)) > 10
 
 
 def test_whole_word_aliases(spark):
-    from tickerpulse.operators.alias_scan import scan_aliases
-    from tickerpulse.functions.text import padded_words
+    from tickerpulse.operators.alias_index import find_alias
     from tickerpulse.operators.tickers import ticker_match
-    aliases = [("fed", "CBIX"), ("arc well", "ARCQ"), ("?!", "ODDX"), ("nova", "NOVX")]
-    texts = ["fedex delivers", "the fed, again", "arc-well and nova", "innovation", "", None, "nova"]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, low string").orderBy("id")
-    want = [None, "CBIX", "ARCQ", None, None, None, "NOVX"]
-    assert [r[0] for r in df.select(ticker_match(F.col("low"), aliases, True)["ticker"]).collect()] == want
-    assert [r[0] for r in df.select(scan_aliases(padded_words("low"), aliases, True)["ticker"]).collect()] == want
+    aliases = [("fed", "CBIX"), ("arc well", "ARCQ"), ("?!", "ODDX"), ("nova", "NOVX"), ("a\\eb", "SLSH")]
+    cases = [("fedex delivers", None), ("the fed, again", "CBIX"), ("arc-well and nova", "NOVX"), ("innovation", None),
+             ("", None), (None, None), ("nova", "NOVX"), ("nova_x xnova nova2", None), ("nova\u0301", None),
+             ("innovation by nova-led", "NOVX"), ("arc well", "ARCQ"), ("so ?! x", "ODDX"), ("a\\eb", "SLSH"), ("xa\\eb", None)]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "id int, low string").orderBy("id")
+    for search in (ticker_match, find_alias):
+        assert [r[0] for r in df.select(search(F.col("low"), aliases, True)["ticker"]).collect()] == [t for _, t in cases]
+
+
+def test_where_whole_words_change_the_answer(spark):
+    from tickerpulse.operators.tickers import whole_word_links
+    rows = [("1", "Nation raises taxes", ""), ("2", "AI-led innovation", None), ("3", "Nova buys chips", "cloud"),
+            ("4", "Nothing", "")]
+    articles = spark.createDataFrame(rows, "article_id string, title string, summary string")
+    aliases = spark.createDataFrame([(1, "nova", "NOVX")], "priority int, alias string, ticker string")
+    found = {row["article_id"]: tuple(row)[1:] for row in whole_word_links(articles, aliases).collect()}
+    assert found == {"1": ("general", 0, None, None, True, False), "2": ("tech", 1, None, None, False, True),
+                     "3": ("tech", 1, "nova", "NOVX", False, False), "4": ("general", 0, None, None, False, False)}

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,14 +40,17 @@ def has_text(c) -> Column:
     return F.coalesce(F.regexp_like(_col(c), F.lit(r"(?U)\S")), F.lit(False))
 
 
-def padded_words(c) -> Column:
-    """The text with everything but letters and digits as single spaces, one at each end.
+_WORD = r"[\p{L}\p{M}\p{Nd}_]"
 
-    A term from ``as_words`` occurs in it only as a whole word or run of words.
-    """
-    return F.regexp_replace(F.concat(F.lit(" "), _col(c), F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
 
+def mentions(text: Column, term: str | Column, whole_word: bool = False) -> Column:
+    """True when ``text`` holds ``term``; with ``whole_word`` only where no word character adjoins it.
 
-def as_words(term: str) -> str:
-    """A search term in the form that ``padded_words`` gives a text; blank if it has no words."""
-    return re.sub(r"[\W_]+", " ", f" {term} ")
+    Word characters are letters, combining marks, decimal digits and the underscore. Case counts.
+    """
+    term = F.lit(term) if isinstance(term, str) else term
+    found = F.contains(text, term)
+    if not whole_word:
+        return found
+    quoted = F.concat(F.lit(rf"(?<!{_WORD})\Q"), F.replace(term, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(rf"\E(?!{_WORD})"))
+    return F.when(found, F.regexp_like(text, quoted)).otherwise(found)

@@ -11,23 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.binding import let
-from tickerpulse.functions.text import article_text, as_words, padded_words
+from tickerpulse.functions.text import article_text, mentions
 from tickerpulse.operators.layout import fence, spread
 from tickerpulse.vocab import GENERAL_SECTOR, SECTOR_KEYWORDS
 
 
 def sector_hits(lower_text: Column, sectors=SECTOR_KEYWORDS, whole_words: bool = False) -> Column:
     """Struct(sector, hits) for a lower-cased text (evaluated once, then tested per keyword)."""
-    if whole_words:
-        lower_text = padded_words(lower_text)
-        sectors = [(name, [w for w in map(as_words, words) if w.strip()]) for name, words in sectors]
-    return let(lower_text, lambda low: _sector_hits(low, sectors))
+    return let(lower_text, lambda low: _sector_hits(low, sectors, whole_words))
 
 
-def _sector_hits(lower_text: Column, sectors) -> Column:
+def _sector_hits(lower_text: Column, sectors, whole_words: bool) -> Column:
     candidates = []
     for rank, (name, words) in enumerate(sectors):
-        hits = sum((F.when(F.contains(lower_text, F.lit(w)), 1).otherwise(0) for w in words),
+        hits = sum((F.when(mentions(lower_text, w, whole_words), 1).otherwise(0) for w in words),
                    F.lit(0))
         # greatest() on structs compares fields in order: most hits, then earliest sector
         candidates.append(F.struct(hits.alias("hits"), F.lit(-rank).alias("order"),

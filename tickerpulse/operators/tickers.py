@@ -3,9 +3,8 @@
 The alias with the smallest priority that occurs anywhere in the lower-cased
 text wins, whatever its position in the text; substrings count inside words
 unless whole words are asked for.
-The alias table is a small, fixed dimension; it is embedded in the plan as one
-``coalesce`` of ``contains`` tests in priority order, so linking is a per-row
-expression without a join.
+The alias table is embedded in the plan, so linking is a per-row expression without a
+join: a few hundred aliases as one ``coalesce`` of tests in priority order, more as an index.
 """
 
 from __future__ import annotations
@@ -14,11 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.binding import let
-from tickerpulse.functions.text import article_text, as_words, padded_words
+from tickerpulse.functions.text import article_text, mentions
+from tickerpulse.operators.alias_index import find_alias
 from tickerpulse.operators.layout import fence, spread
+from tickerpulse.operators.sectors import sector_hits
 
-MAX_ALIASES = 5_000_000
-EXPRESSION_LIMIT = 500   # above this many aliases, scan each text once (Aho-Corasick)
+MAX_ALIASES = 1_000_000  # about 100 MB of plan
+EXPRESSION_LIMIT = 500   # above this many aliases, look them up by letter groups
 
 
 def load_aliases(aliases: DataFrame, max_aliases: int = MAX_ALIASES) -> list[tuple[str, str]]:
@@ -34,21 +35,18 @@ def load_aliases(aliases: DataFrame, max_aliases: int = MAX_ALIASES) -> list[tup
 
 def ticker_match(lower_text: Column, alias_list, whole_words: bool = False) -> Column:
     """Struct(alias, ticker) of the first alias (by priority) found in the text, or null."""
-    patterns = [(as_words(a) if whole_words else a, a, t) for a, t in alias_list]
-    patterns = [p for p in patterns if p[0].strip()]
-    if not patterns:
+    named = [(alias, ticker) for alias, ticker in alias_list if alias]
+    if not named:
         return F.lit(None).cast("struct<alias:string,ticker:string>")
-    return let(padded_words(lower_text) if whole_words else lower_text, lambda low: F.coalesce(*[
-        F.when(F.contains(low, F.lit(p)), F.struct(F.lit(a).alias("alias"), F.lit(t).alias("ticker")))
-        for p, a, t in patterns]))
+    return let(lower_text, lambda low: F.coalesce(*[
+        F.when(mentions(low, alias, whole_words), F.struct(F.lit(alias).alias("alias"), F.lit(ticker).alias("ticker")))
+        for alias, ticker in named]))
 
 
 def _linked(lower_text: Column, alias_list, whole_words: bool) -> Column:
-    """The expression path for small alias tables, one scan per text beyond."""
-    if len(alias_list) <= EXPRESSION_LIMIT:
-        return ticker_match(lower_text, alias_list, whole_words)
-    from tickerpulse.operators.alias_scan import scan_aliases
-    return scan_aliases(padded_words(lower_text) if whole_words else lower_text, alias_list, whole_words)
+    """One test per alias for small tables, the index beyond."""
+    search = ticker_match if len(alias_list) <= EXPRESSION_LIMIT else find_alias
+    return search(lower_text, alias_list, whole_words)
 
 
 def match_ticker(articles: DataFrame, aliases: DataFrame, whole_words: bool = False) -> DataFrame:
@@ -66,3 +64,16 @@ def with_ticker(df: DataFrame, lower_text: Column, alias_list, out: str = "ticke
                 whole_words: bool = False) -> DataFrame:
     """Add the linked ticker as ``out``."""
     return df.withColumn(out, _linked(lower_text, alias_list, whole_words)["ticker"])
+
+
+def whole_word_links(articles: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each article's sector and ticker by whole words, and whether substrings would give another answer."""
+    alias_list, low = load_aliases(aliases), F.lower(article_text())
+    found = spread(articles).select("article_id", let(low, lambda text: F.struct(
+        sector_hits(text, whole_words=True).alias("sector"), sector_hits(text)["sector"].alias("loose_sector"),
+        _linked(text, alias_list, True).alias("link"), _linked(text, alias_list, False)["ticker"].alias("loose_ticker"))).alias("f"))
+    found = fence(found, "links")
+    return found.select("article_id", "f.sector.sector", F.col("f.sector.hits").cast("int").alias("hits"),
+                        "f.link.alias", "f.link.ticker",
+                        (F.col("f.sector.sector") != F.col("f.loose_sector")).alias("sector_changed"),
+                        (~F.col("f.link.ticker").eqNullSafe(F.col("f.loose_ticker"))).alias("ticker_changed"))

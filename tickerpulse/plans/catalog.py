@@ -111,6 +111,13 @@ def match_ticker(spark, folder) -> DataFrame:
     return _match_ticker(t.articles, t.table("ticker_aliases"))
 
 
+def whole_word_links(spark, folder) -> DataFrame:
+    """Sectors and tickers when names count only as whole words, and where that changes the answer."""
+    from tickerpulse.operators.tickers import whole_word_links as _links
+    t = _t(spark, folder)
+    return _links(t.articles, t.table("ticker_aliases"))
+
+
 def _pairs(t: NewsTables) -> DataFrame:
     return px.article_pairs(t.linked_pairs_source())
 
