@@ -23,20 +23,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near copies.
 
-    Different texts under one id are documents of their own; a row that repeats both the id
-    and the text of another is dropped.
+    Every row is stored under a number of its own and grouped by that, so ids may repeat:
+    different texts under one id are documents of their own, and a row that repeats both
+    the id and the text of another is its copy.
     """
-    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
-    known = stage(keyed.where("_key is not null").groupBy("_key").agg(F.min("doc_id").alias("id"), F.count("*").alias("n")),
-                  "document-keys")
-    groups = near_duplicates.near_duplicates(keyed, id_col="_key").select(F.col("doc_id").alias("_key"), "component_id")
-    members = stage(groups.where("_key is not null").distinct().join(known, "_key"), "near-copy-groups")
-    first = members.groupBy("component_id").agg(F.min(F.struct("id", "_key"))["_key"].alias("first"))
-    copies = members.join(first, "component_id").where("_key != first").select("_key")
-    left = keyed.join(copies, "_key", "left_anti")
-    repeated = known.where("n > 1").select("_key")
-    once = left.join(repeated, "_key", "left_anti")
-    return once.unionByName(left.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])).select(*docs.columns)
+    rows = stage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    groups = near_duplicates.near_duplicates(rows.where("doc.doc_id is not null"), id_col="row", text_col="doc.text")
+    # texts without words are alike only if they and their ids are the same
+    text = F.col("doc.text")
+    blank = F.when(~F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False)), F.struct("doc.doc_id", text))
+    members = stage(groups.select(F.col("doc_id").alias("row"), "component_id")
+                    .join(rows.select("row", "doc.doc_id", blank.alias("blank")), "row")
+                    .select("row", "doc_id", F.struct(F.when(F.col("blank").isNull(), F.col("component_id")).alias("of"),
+                                                      "blank").alias("group")), "near-copy-groups")
+    first = members.groupBy("group").agg(F.min(F.struct("doc_id", "row"))["row"].alias("first"))
+    copies = stage(members.join(first, "group").where("row != first").select("row"), "near-copies")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
