@@ -1,12 +1,11 @@
-"""Text and price classifiers on MLlib: logistic regression, random forest, boosted trees.
+"""Text and price classifiers: logistic regression, random forest, boosted trees.
 
 * logistic: multinomial, L2 with C = 1 (MLlib regParam = 1 / sum of weights),
   no standardisation, at most 1000 iterations, balanced class weights
   n / (k * n_class);
 * forest: 100 trees, seed 42, balanced weights, sqrt feature subsets, deep trees;
-* boosted: MLlib's gradient-boosted trees are binary, so each class gets its
-  own one-vs-rest model (100 rounds, rate 0.1, depth 4, unweighted) and the
-  class probabilities are normalised to sum to 1.
+* boosted: one tree per class and round, all classes grown together (100
+  rounds, rate 0.1, depth 4, unweighted); see ``operators.boosting``.
 
 Every model predicts a ``probabilities`` map over the training labels (kept in
 alphabetical order); the prediction is the most probable label, ties to the
@@ -20,13 +19,13 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
-                                       LogisticRegression, LogisticRegressionModel,
+from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
                                        RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpulse.operators.boosting import BoostedTrees, fit_boosted_trees
 from tickerpulse.operators.features import FEATURES, assemble
 from tickerpulse.operators.layout import place_for_training
 from tickerpulse.sources.folders import last_version, new_version
@@ -50,24 +49,12 @@ class Classifier:
     meta: dict = field(default_factory=dict)
 
     def _probabilities(self, df: DataFrame) -> DataFrame:
-        vec = assemble(df, self.features, "_features")
-        if self.kind in ("logistic", "forest"):
-            out = self.models[0].setFeaturesCol("_features").setProbabilityCol("_p") \
-                .setPredictionCol("_pred").setRawPredictionCol("_raw").transform(vec)
-            return out.withColumn("_probs", vector_to_array("_p")).drop("_p", "_pred", "_raw",
-                                                                         "_features")
-        out = vec
-        for i, m in enumerate(self.models):
-            out = m.setFeaturesCol("_features").setProbabilityCol(f"_p{i}") \
-                .setPredictionCol(f"_pred{i}").setRawPredictionCol(f"_raw{i}").transform(out)
-            out = out.withColumn(f"_q{i}", vector_to_array(f"_p{i}")[1]) \
-                .drop(f"_p{i}", f"_pred{i}", f"_raw{i}")
-        raw = F.array(*[F.col(f"_q{i}") for i in range(len(self.models))])
-        total = F.aggregate(raw, F.lit(0.0), lambda a, x: a + x)
-        n = F.lit(float(len(self.models)))
-        probs = F.transform(raw, lambda x: F.when(total > 0, x / total).otherwise(1.0 / n))
-        return out.withColumn("_probs", probs).drop("_features", *[f"_q{i}" for i in
-                                                                  range(len(self.models))])
+        if self.kind == "boosted":
+            values = F.array(*[F.col(name).cast("double") for name in self.features])
+            return df.withColumn("_probs", self.models[0].probabilities(values))
+        out = self.models[0].setFeaturesCol("_features").setProbabilityCol("_p") \
+            .setPredictionCol("_pred").setRawPredictionCol("_raw").transform(assemble(df, self.features, "_features"))
+        return out.withColumn("_probs", vector_to_array("_p")).drop("_p", "_pred", "_raw", "_features")
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add prediction, confidence and probabilities (label -> probability)."""
@@ -83,10 +70,11 @@ class Classifier:
         """Save a new version under ``path``; earlier ones stay."""
         spark = SparkSession.getActiveSession()
         path = new_version(spark, path)
-        for i, m in enumerate(self.models):
-            m.write().save(f"{path}/model_{i}")
-        meta = {"kind": self.kind, "labels": self.labels, "features": list(self.features),
-                "n_models": len(self.models), **self.meta}
+        meta = {"kind": self.kind, "labels": self.labels, "features": list(self.features), **self.meta}
+        if self.kind == "boosted":
+            meta["trees"] = self.models[0].as_dict()
+        else:
+            self.models[0].write().save(f"{path}/model")
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
             .write.text(f"{path}/meta")
 
@@ -95,12 +83,13 @@ class Classifier:
         """The version saved last."""
         path = last_version(spark, path)
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        loader = {"logistic": LogisticRegressionModel, "forest": RandomForestClassificationModel,
-                  "boosted": GBTClassificationModel}[meta["kind"]]
-        models = [loader.load(f"{path}/model_{i}") for i in range(meta["n_models"])]
-        extra = {k: v for k, v in meta.items() if k not in ("kind", "labels", "features",
-                                                            "n_models")}
-        return cls(meta["kind"], meta["labels"], models, tuple(meta["features"]), extra)
+        if meta["kind"] == "boosted":
+            model = BoostedTrees.from_dict(meta.pop("trees"))
+        else:
+            loader = {"logistic": LogisticRegressionModel, "forest": RandomForestClassificationModel}[meta["kind"]]
+            model = loader.load(f"{path}/model")
+        extra = {k: v for k, v in meta.items() if k not in ("kind", "labels", "features")}
+        return cls(meta["kind"], meta["labels"], [model], tuple(meta["features"]), extra)
 
 
 # at most this many MLlib fits run at once in one driver, however pools nest
@@ -161,16 +150,10 @@ def fit_classifier(kind: str, train: DataFrame, target: str, features=FEATURES,
         model = _fit(model, rows)
         return Classifier(kind, labels, [model], tuple(features))
     if kind == "boosted":
-        rows = place_for_training(rows).persist()
-
-        def fit_one(i):
-            binary = rows.withColumn("_yc", (F.col("_y") == i).cast("double"))
-            return _fit(GBTClassifier(featuresCol="_features", labelCol="_yc", maxIter=boost_rounds,
-                                      stepSize=BOOST_RATE, maxDepth=BOOST_DEPTH, seed=seed), binary)
-        # one-vs-rest models are independent Spark jobs: submit them concurrently
-        models = parallel_map(fit_one, range(len(labels)))
-        rows.unpersist()
-        return Classifier(kind, labels, models, tuple(features))
+        with _FIT_SLOTS:
+            trees = fit_boosted_trees(_indexed(train, target, labels), "_y", features, len(labels), boost_rounds,
+                                      BOOST_RATE, BOOST_DEPTH)
+        return Classifier(kind, labels, [trees], tuple(features))
     raise ValueError(f"unknown model kind {kind!r}")
 
 

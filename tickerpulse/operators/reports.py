@@ -149,6 +149,30 @@ def sentiment_quartiles_approx(scored: DataFrame, accuracy: int = 10_000) -> Dat
                       F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
 
 
+#: Size of a summary: a quartile's rank is then off by less than half a percent.
+SUMMARY_SIZE = 1024
+
+
+def sentiment_summaries(scored: DataFrame) -> DataFrame:
+    """One mergeable summary (a KLL sketch) of the sentiment per sector and day, with its exact count.
+
+    Summaries are for storing. Those of late articles can be appended: several rows for one
+    sector and day add up.
+    """
+    rows = scored.where(F.col("sentiment_compound").isNotNull() & F.col("published").isNotNull())
+    return rows.groupBy("sector", F.to_date("published").alias("date")).agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("sentiment_compound", F.lit(SUMMARY_SIZE)).alias("summary"))
+
+
+def monthly_sentiment_quartiles(summaries: DataFrame) -> DataFrame:
+    """Sentiment quartiles per sector and calendar month, from stored summaries alone."""
+    merged = summaries.groupBy("sector", F.trunc("date", "month").alias("month")).agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("summary", F.lit(SUMMARY_SIZE)).alias("summary"))
+    return merged.select("sector", "month", "n", *[
+        F.kll_sketch_get_quantile_double("summary", F.lit(rank)).alias(name)
+        for name, rank in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))])
+
+
 def filter_options(scored: DataFrame, facets=("source", "sentiment_label", "risk_label")) -> DataFrame:
     stacked = scored.select(F.explode(F.array(*[
         F.struct(F.lit(f).alias("facet"), F.col(f).alias("value")) for f in facets

@@ -187,6 +187,14 @@ def sentiment_quartiles_approx(spark, folder) -> DataFrame:
     return rp.sentiment_quartiles_approx(_t(spark, folder).scored())
 
 
+def monthly_sentiment_quartiles(spark, folder) -> DataFrame:
+    """Quartiles over whole months, answered from stored daily summaries."""
+    from tickerpulse.session import new_run_dir
+    path = new_run_dir(spark, "sentiment-summaries")
+    rp.sentiment_summaries(_t(spark, folder).scored()).write.parquet(path)
+    return rp.monthly_sentiment_quartiles(spark.read.parquet(path))
+
+
 def filter_options(spark, folder) -> DataFrame:
     return rp.filter_options(_t(spark, folder).scored())
 
@@ -393,6 +401,29 @@ def train_price_classifier(spark, folder) -> DataFrame:
     return _job(enriched, model_dir(spark), new_run_dir(spark, "reports/price_leaderboard"))
 
 
+def evaluation_report(spark, folder) -> DataFrame:
+    """Every classifier's confusion matrix and class figures, for the three targets."""
+    from tickerpulse.plans import training
+    from tickerpulse.session import new_run_dir
+    t, root = _t(spark, folder), new_run_dir(spark, "reports/evaluation-report")
+    t.enriched().write.parquet(f"{root}/enriched")
+    enriched = spark.read.parquet(f"{root}/enriched")
+    frames = training.text_training_frames(enriched) | training.price_training_frames(enriched)
+    return training.evaluate_models(frames, model_dir(spark), f"{root}/report")
+
+
+def predict_price_moves(spark, folder) -> DataFrame:
+    """The likely move of every article without a price label, by the best saved model; trains one if there is none."""
+    from tickerpulse.operators.models import Classifier
+    from tickerpulse.plans.training import predict_price_moves as _predict
+    from tickerpulse.session import new_run_dir
+    path, saved = new_run_dir(spark, "price-predictions"), f"{model_dir(spark)}/price_label"
+    if _load_if_saved(spark, Classifier.load, saved) is None:
+        train_price_classifier(spark, folder)
+    _predict(_t(spark, folder).enriched(), _load_if_saved(spark, Classifier.load, saved)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # -- daily sequences ------------------------------------------------------------------------
 
 def daily_label_series(spark, folder) -> DataFrame:
@@ -479,19 +510,26 @@ def forecast_errors(spark, folder) -> DataFrame:
     return _fe(inputs, naive_fits(inputs))
 
 
+def _stored_fits(spark, folder):
+    """The series and both forecasters' fits, each computed once."""
+    from tickerpulse.plans.forecasting import fit_both
+    from tickerpulse.session import new_run_dir
+    root = new_run_dir(spark, "forecast-fits")
+    _inputs(_t(spark, folder)).write.parquet(f"{root}/inputs")
+    inputs = spark.read.parquet(f"{root}/inputs")
+    fit_both(inputs).write.parquet(f"{root}/fits")
+    return spark.read.parquet(f"{root}/fits"), inputs
+
+
 def forecast_winner(spark, folder) -> DataFrame:
     from tickerpulse.operators.forecast import forecast_winner as _fw
     from tickerpulse.operators.forecast import model_errors
-    from tickerpulse.plans.forecasting import fit_both
-    inputs = _inputs(_t(spark, folder))
-    return _fw(model_errors(fit_both(inputs), inputs))
+    return _fw(model_errors(*_stored_fits(spark, folder)))
 
 
 def forecast_points(spark, folder) -> DataFrame:
     from tickerpulse.operators.forecast import forecast_points as _fp
-    from tickerpulse.plans.forecasting import fit_both
-    inputs = _inputs(_t(spark, folder))
-    return _fp(fit_both(inputs), inputs)
+    return _fp(*_stored_fits(spark, folder))
 
 
 def forecast_daily_signals(spark, folder) -> DataFrame:

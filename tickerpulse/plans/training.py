@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.numbers import round_exact
@@ -157,6 +157,71 @@ def train_price_classifier(enriched: DataFrame, model_dir: str, report_dir: str)
     return _write_board(enriched, boards, report_dir)
 
 
+def evaluate_models(frames: dict[str, DataFrame], model_dir: str, report_dir: str, seed: int = 42,
+                    kinds=MODEL_ORDER) -> DataFrame:
+    """Train every classifier for every target and report how each does on the test side.
+
+    ``frames`` has the training rows per target. Gives one row per target, model and class,
+    with ``accuracy``, ``macro avg`` and ``weighted avg`` rows, and marks each target's
+    winner, which is saved under ``model_dir``. ``report_dir`` gets one nested JSON row per target.
+    """
+    spark, rows, reports = SparkSession.active(), [], []
+    for target, data in frames.items():
+        split = ft.holdout_split(data, seed=seed).persist()
+        train, test = split.where(~F.col("is_test")), split.where(F.col("is_test"))
+
+        def run(kind, train=train, test=test, target=target):
+            model = fit_classifier(kind, train, target, seed=seed)
+            answers = model.predict(test).select(target, "prediction").persist()
+            found = mt.classification_report(answers, target, "prediction").collect()
+            answers.unpersist()
+            return model, [row.asDict() for row in found]
+
+        fitted = dict(zip(kinds, parallel_map(run, kinds)))
+        split.unpersist()
+        f1 = {kind: next(_round4(row["f1"]) for row in found if row["label"] == "weighted avg" and row["confusion"] is None)
+              for kind, (_model, found) in fitted.items()}
+        best = max(kinds, key=lambda kind: (f1[kind], -kinds.index(kind)))
+        fitted[best][0].save(f"{model_dir.rstrip('/')}/{target}")
+        for kind in kinds:
+            rows += [{"target": target, "model": kind, "is_best": kind == best, **row} for row in fitted[kind][1]]
+        reports.append({"target": target, "classes": fitted[best][0].labels, "winner": best, "leaderboard": [
+            {"model": kind, "f1_weighted": f1[kind], "figures": fitted[kind][1]} for kind in kinds]})
+    figures = ("label: string, precision: double, recall: double, f1: double, support: bigint, "
+               "confusion: map<string,bigint>")
+    nested = ("struct<target: string, classes: array<string>, winner: string, leaderboard: "
+              f"array<struct<model: string, f1_weighted: double, figures: array<struct<{figures}>>>>>")
+    spark.createDataFrame(reports, nested).coalesce(1).write.json(report_dir)
+    return spark.createDataFrame(rows, f"struct<target: string, model: string, {figures}, is_best: boolean>")
+
+
+def text_training_frames(scored: DataFrame, targets=("risk_label", "sentiment_label")) -> dict[str, DataFrame]:
+    """The training rows of each text target; none if there are too few."""
+    data = training_frame(scored, targets)
+    return {} if data.where("enough").isEmpty() else {target: data.drop("enough") for target in targets}
+
+
+def price_training_frames(enriched: DataFrame) -> dict[str, DataFrame]:
+    """The training rows of the price target; none if there are too few."""
+    data = price_training_frame(enriched)
+    return {"price_label": data} if data.count() >= ft.MIN_PRICE_ROWS else {}
+
+
+def predict_price_moves(enriched: DataFrame, model: Classifier | None) -> DataFrame:
+    """The likely price move of every article without a price label, and the kind of model that says so.
+
+    Without a model the four answers are null.
+    """
+    open_rows = enriched.where(F.col("price_label").isNull())
+    if model is None:
+        return open_rows.select("article_id", "ticker", *[F.lit(None).cast(kind).alias(name) for name, kind in (
+            ("model", "string"), ("price_movement", "string"), ("confidence", "double"), ("probabilities", "map<string,double>"))])
+    answers = model.predict(ft.build_features(open_rows, keep=("article_id", "ticker")))
+    return answers.select("article_id", "ticker", F.lit(model.kind).alias("model"), F.col("prediction").alias("price_movement"),
+                          round_exact("confidence", 4).alias("confidence"),
+                          F.transform_values("probabilities", lambda _, share: round_exact(share, 4)).alias("probabilities"))
+
+
 def _write_board(any_df: DataFrame, boards, report_dir: str) -> DataFrame:
     spark = any_df.sparkSession
     if boards:
