@@ -33,34 +33,8 @@ def classify_entries(entries: DataFrame, as_of=None) -> DataFrame:
     return staged.withColumn("status", status)
 
 
-BROADCAST_KEYS = 2_000_000   # candidate keys small enough to ship to every task
-
-
-def stored_keys(store_articles: DataFrame, candidate_keys: DataFrame | None = None,
-                n_candidate_keys: int | None = None) -> DataFrame:
-    """Stored (source, title) keys, reduced to those among the candidates when that is cheap.
-
-    When the load's distinct keys are known to number at most ``BROADCAST_KEYS``
-    they are broadcast and the store is filtered map-side, so the (large) store
-    is scanned but never shuffled; otherwise the key projection is shuffled.
-    """
-    keys = store_articles.select("source", "title")
-    if candidate_keys is not None and n_candidate_keys is not None \
-            and n_candidate_keys <= BROADCAST_KEYS:
-        return keys.join(F.broadcast(candidate_keys), ["source", "title"], "left_semi")
-    return keys
-
-
-def new_articles(candidates: DataFrame, store_articles: DataFrame, order, as_of=None,
-                 n_candidate_keys: int | None = None) -> DataFrame:
-    """Store-ready rows: candidates whose key is new, the first by ``order`` per key.
-
-    ``n_candidate_keys`` (the number of distinct candidate keys, if the caller
-    has counted them) enables the broadcast reduction of the store keys.
-    """
-    candidate_keys = candidates.select("source", "title").distinct()
-    existing = stored_keys(store_articles, candidate_keys, n_candidate_keys)
-    fresh = candidates.join(existing, ["source", "title"], "left_anti")
+def first_arrivals(fresh: DataFrame, order, as_of=None) -> DataFrame:
+    """Store-ready rows from candidates that are not stored yet: the first by ``order`` per key."""
     first = first_by(fresh.select("source", "title", "summary", "link", "published_eff", "tags",
                                   *order), ["source", "title"], order)
     return first.select(
@@ -79,7 +53,8 @@ def append_new_articles(items: DataFrame, store_articles: DataFrame, as_of=None)
     """Feed entries that would be appended: recent, valid, new key, first arrival."""
     classified = classify_entries(items, as_of)
     candidates = classified.where(F.col("status") == "candidate")
-    return new_articles(candidates, store_articles, FEED_ORDER, as_of)
+    fresh = candidates.join(store_articles.select("source", "title"), ["source", "title"], "left_anti")
+    return first_arrivals(fresh, FEED_ORDER, as_of)
 
 
 def ingest_report(classified: DataFrame, inserted: DataFrame, by_source: bool = True,

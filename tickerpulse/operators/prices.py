@@ -82,14 +82,16 @@ def price_movement(pairs: DataFrame, closes: DataFrame, days: int = DEFAULT_DAYS
 ENRICHED_EXTRA = ("ticker", "price_before", "price_after", "pct_change", "price_label")
 
 
-def enrich_with_prices(scored_linked: DataFrame, closes: DataFrame,
-                       days: int = DEFAULT_DAYS) -> DataFrame:
+def enrich_with_prices(scored_linked: DataFrame, closes: DataFrame | None = None,
+                       days: int = DEFAULT_DAYS, moves: DataFrame | None = None) -> DataFrame:
     """Left outer: every scored article (with its ``ticker``) plus its price move.
 
     Moves are computed once per (ticker, date) and joined back on that key, so
-    no article is lost or repeated.
+    no article is lost or repeated. ``moves`` takes a stored ``price_movement`` table
+    instead: Spark then knows its size and need not shuffle the articles if it is small.
     """
-    moves = price_movement(article_pairs(scored_linked), closes, days)
+    if moves is None:
+        moves = price_movement(article_pairs(scored_linked), closes, days)
     keyed = scored_linked.withColumn("article_date", F.to_date("published"))
     joined = keyed.join(moves, ["ticker", "article_date"], "left").drop("article_date")
     front = [c for c in scored_linked.columns if c != "ticker"]

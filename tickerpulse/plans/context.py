@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.operators.keywords import KeywordModel, fit_keywords
-from tickerpulse.operators.prices import enrich_with_prices
+from tickerpulse.operators.prices import article_pairs, enrich_with_prices, price_movement
 from tickerpulse.operators.scoring import SCORED_COLUMNS, score_articles
 from tickerpulse.functions.text import article_text
 from tickerpulse.operators.tickers import load_aliases
@@ -23,7 +23,7 @@ from tickerpulse.sources.prices import latest_bars
 from tickerpulse.sources.tables import read_table, table_path
 
 #: The tables that derived frames depend on: when their files change, frames are built anew.
-SCORING_TABLES = ("articles", "lexicon", "ticker_aliases")
+SCORING_TABLES = ("articles", "lexicon", "ticker_aliases", "price_bars")
 _CACHE: dict = {}
 
 
@@ -85,8 +85,15 @@ class NewsTables:
     def closes(self) -> DataFrame:
         return latest_bars(self.table("price_bars"))
 
+    @cached_property
+    def moves(self) -> DataFrame:
+        """The price move after each ticker and day in the news, as a written table."""
+        path = new_run_dir(self.spark, "price-moves")
+        price_movement(article_pairs(self.scored_linked()), self.closes()).write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def enriched(self) -> DataFrame:
-        return enrich_with_prices(self.scored_linked(), self.closes())
+        return enrich_with_prices(self.scored_linked(), moves=self.moves)
 
     def linked_pairs_source(self) -> DataFrame:
         """Articles with their ticker only (no scoring), for price lookups."""

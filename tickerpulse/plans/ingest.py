@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.operators.ingest import (CSV_ORDER, FEED_ORDER, classify_entries, ingest_report,
-                                           new_articles)
+from tickerpulse.operators.ingest import (CSV_ORDER, FEED_ORDER, classify_entries, first_arrivals,
+                                           ingest_report)
 from tickerpulse.plans.store import ArticleStore
 from tickerpulse.sources.csv_rows import map_csv_rows
 from tickerpulse.sources.feeds import feed_items
@@ -34,11 +34,8 @@ def _run_load(store: ArticleStore, classified: DataFrame, order, as_of, part: st
     staging = f"{store.root}/staging/part={part}"
     write_once(classified, staging)
     classified = classified.sparkSession.read.parquet(staging)
-    before = store.articles(exclude_parts=[part])
     candidates = classified.where(F.col("status") == "candidate")
-    n_keys = candidates.select("source", "title").distinct().count()
-    rows = new_articles(candidates, before, order, as_of, n_candidate_keys=n_keys)
-    appended = store.append(rows, part)
+    appended = store.append(first_arrivals(store.without_stored(candidates, part), order, as_of), part)
     report = ingest_report(classified, appended, by_source=by_source)
     target = report_dir or f"{store.root}/reports/part={part}"
     write_once(report.coalesce(1), target, "json")

@@ -14,12 +14,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse import schemas
+from tickerpulse.plans.key_index import KeyIndex
 from tickerpulse.sources.folders import list_parts, write_once
 
 ARTICLE_COLUMNS = tuple(f.name for f in schemas.ARTICLES.fields)
 UPDATE_COLUMNS = ("article_id", "processed_at", "sentiment", "keywords", "sector", "risk_score",
                   "risk_label", "sentiment_label")
 
+#: Size up to which the keys of a load are sent to every task.
+BROADCAST_BYTES = 64 << 20
+#: How the key index names the base snapshot, beside the parts.
+BASE = "(base)"
+
 
 class ArticleStore:
     """Articles = base snapshot (optional) + appended parts under ``root``."""
@@ -68,6 +74,30 @@ class ArticleStore:
         return (self.spark.read.schema(schemas.ARTICLES)
                 .parquet(*[f"{self.parts_dir}/part={n}" for n in names]).select(*ARTICLE_COLUMNS))
 
+    def without_stored(self, candidates: DataFrame, part: str) -> DataFrame:
+        """The candidates whose (source, title) no part but ``part`` has.
+
+        The keys of a small load go to every task and reduce the store's keys where they lie. Those
+        of a larger one are compared with the store's key index; either way the store is not shuffled.
+        """
+        keys = candidates.select("source", "title").distinct()
+        size = keys.agg(F.sum(F.octet_length("source") + F.octet_length("title") + 64)).first()[0] or 0
+        if size <= BROADCAST_BYTES:
+            stored = self.articles(exclude_parts=[part]).select("source", "title")
+            known = stored.join(F.broadcast(keys), ["source", "title"], "left_semi")
+            return candidates.join(known, ["source", "title"], "left_anti")
+        index = KeyIndex(self.spark, f"{self.root}/index")
+        names = [name for name in list_parts(self.spark, self.parts_dir) if name != part]
+        index.cover(self._keys_of, names + [BASE] * bool(self.base))
+        return index.without_known(candidates)
+
+    def _keys_of(self, parts: list[str]) -> DataFrame:
+        names = [name for name in parts if name != BASE]
+        keys = self.appended(names).select("source", "title")
+        if BASE in parts:
+            keys = keys.union(self.spark.read.schema(schemas.ARTICLES).parquet(self.base).select("source", "title"))
+        return keys
+
     def append(self, rows: DataFrame, part: str) -> DataFrame:
         """Write ``rows`` as part ``part``, unless that is complete already, and return the part."""
         path = f"{self.parts_dir}/part={part}"
