@@ -62,6 +62,22 @@ def test_lexicon_learns_what_sets_toxic_documents_apart(spark):
     assert learn_lexicon(rows.limit(0)).keys() == {term for term in learned if term != "grunk"}
 
 
+def test_insults_of_a_rare_language_are_learned(spark):
+    # made-up words in two made-up languages; "vrelk" and "grunk" stand for insults
+    def text(language, number, insult=""):
+        words = [f"{language}{(number * 7 + place * place) % 90}" for place in range(60)]
+        return " ".join(words[:30] + [insult + "abcdefgh"[(number + place) % 8] for place in range(4) if insult] + words[30:])
+
+    clean = [(i, text("x", i), 0) for i in range(700)] + [(i, text("y", i), 0) for i in range(700, 800)]
+    # the rare language uses the insult's letters now and then without offence
+    clean += [(i, text("y", i) + " vrelkish", 0) for i in range(800, 808)]
+    toxic = [(i, text("x", i, "grunk"), 1) for i in range(1000, 1090)] + [(i, text("y", i, "vrelk"), 1) for i in range(1090, 1114)]
+    rows = spark.createDataFrame(clean + toxic, "doc_id long, text string, toxic int")
+    lexicon = learn_lexicon(rows.where("doc_id % 3 != 1"))
+    scored = rows.where("doc_id % 3 = 1").select("toxic", (toxicity("text", lexicon) >= 0.7).alias("found"))
+    assert {(row.toxic, row.found) for row in scored.distinct().collect()} == {(0, False), (1, True)}
+
+
 def test_licence_notices(spark):
     texts = [(1, "Some text. Released under the MIT License.\nMore text."),
              (2, "Licensed under the Apache License, Version 1.1"), (3, "He lost his driving license in May."),

@@ -51,20 +51,22 @@ def _terms(word: str, shortest: int, longest: int) -> Iterable[str]:
         yield word[:end]
 
 
-def _cover(documents: list[list[str]], least: int) -> set[str]:
-    """Few terms that together mark the documents: each adds at least ``least`` new ones."""
+def _cover(documents: list[list[str]], weights: dict[str, float], least: int) -> set[str]:
+    """Few, telling terms that together mark the documents: each adds at least ``least`` new ones."""
     holders: dict[str, set[int]] = defaultdict(set)
     for place, terms in enumerate(documents):
         for term in terms:
             holders[term].add(place)
-    queue = [(-len(places), -len(term), term) for term, places in holders.items()]
+    queue = [(-len(places) * weights[term], -len(term), term) for term, places in holders.items()]
     heapq.heapify(queue)
     chosen, covered = set(), set()
-    while queue and -queue[0][0] >= least:
-        count, length, term = heapq.heappop(queue)
+    while queue:
+        gain, length, term = heapq.heappop(queue)
         fresh = len(holders[term] - covered)
-        if fresh < -count:  # others have covered some since: look at it again later
-            heapq.heappush(queue, (-fresh, length, term))
+        if fresh < least:
+            continue
+        if fresh * weights[term] < -gain:  # others have covered some since: look at it again later
+            heapq.heappush(queue, (-fresh * weights[term], length, term))
             continue
         chosen.add(term)
         covered |= holders[term]
@@ -72,49 +74,60 @@ def _cover(documents: list[list[str]], least: int) -> set[str]:
 
 
 def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                  max_terms: int = 5_000, least_documents: int = 5) -> dict[str, float]:
+                  least_documents: int = 5, least_ratio: float = 8.0, certainty: float = 3.0,
+                  longest: int = 24) -> dict[str, float]:
     """Choose and weigh the words and word beginnings that mark toxic documents.
 
-    A term's weight is its log odds ratio between toxic and other documents, smoothed.
-    Candidates are the ``max_terms`` most frequent terms that are at least 100 times as
-    frequent in toxic documents. Of these, a term enters the lexicon if it marks
-    ``least_documents`` toxic documents that no stronger term marks; words that merely
-    accompany an insult do not. A beginning covers inflected forms that the labelled rows
-    do not show. ``labelled`` should be a bounded sample: the candidate terms of its toxic
-    rows are compared on the driver. Rows with a null label are left out.
+    A term's weight is the logarithm of how much more often it is used in toxic texts than in
+    others of the same length, at most 8. Candidates are used ``least_ratio`` times as often, and
+    the odds of finding them in a toxic document stand ``certainty`` standard errors above even.
+    That admits the terms of a language with few labelled documents, while chance finds stay out.
+    Of these, a term enters the lexicon if it marks ``least_documents`` toxic documents that no
+    stronger term marks; words that merely accompany an insult do not. Beginnings of 4 to
+    ``longest`` letters cover inflected forms that the labelled rows do not show. ``labelled``
+    should be a bounded sample: the candidate terms of its toxic rows are compared on the driver.
+    Rows with a null label are left out.
     """
-    def terms_of(text: str) -> set[str]:
-        return {term for word in set(fold(text)) for term in _terms(word, 4, 8)}
+    def terms_of(text: str) -> Counter[str]:
+        found: Counter[str] = Counter()
+        for word, times in Counter(fold(text)).items():
+            for term in _terms(word, 4, longest):
+                found[term] += times
+        return found
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = Counter(), Counter()
+        holders, uses = (Counter(), Counter()), (Counter(), Counter())
         for frame in frames:
             for text, label in zip(frame["text"], frame["label"]):
-                seen[label].update(terms_of(text))
-        terms = list(seen[0].keys() | seen[1].keys())
+                found = terms_of(text)
+                holders[label].update(found.keys())
+                uses[label].update(found)
+        terms = list(holders[0].keys() | holders[1].keys())
         if terms:
-            yield pd.DataFrame({"term": pd.Series(terms, dtype=object), "clean": [seen[0][t] for t in terms],
-                                "toxic": [seen[1][t] for t in terms]})
+            yield pd.DataFrame({"term": pd.Series(terms, dtype=object)}
+                               | {name: [seen[term] for term in terms] for name, seen in
+                                  zip(("clean", "toxic", "clean_uses", "toxic_uses"), holders + uses)})
 
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
     rows = stage(rows.where("label in (0, 1)"), "labelled-texts")
-    totals = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
-    clean, toxic = totals.get(0, 0) + 1, totals.get(1, 0) + 1
-    odds = F.expr(f"((toxic + 0.1) / {toxic}) / ((clean + 0.1) / {clean})")
-    learned = (rows.mapInPandas(count, "term string, clean long, toxic long").groupBy("term")
-               .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-               .withColumn("odds", odds)
-               .where((F.col("odds") >= 100) & (F.col("toxic") >= least_documents))
-               .orderBy(F.desc("toxic"), "term").limit(max_terms))
-    weights = {row["term"]: math.log(row["odds"]) for row in learned.collect()}
+    totals = {row["label"]: (row["documents"] + 1, (row["letters"] or 0) + 1) for row in rows.groupBy("label")
+              .agg(F.count("*").alias("documents"), F.sum(F.length("text")).alias("letters")).collect()}
+    (clean, clean_letters), (toxic, toxic_letters) = totals.get(0, (1, 1)), totals.get(1, (1, 1))
+    counts = (rows.mapInPandas(count, "term string, clean long, toxic long, clean_uses long, toxic_uses long")
+              .groupBy("term").agg(*[F.sum(name).alias(name) for name in ("clean", "toxic", "clean_uses", "toxic_uses")])
+              .where(F.col("toxic") >= least_documents))
+    ratio = F.expr(f"(toxic_uses / {toxic_letters}D) / ((clean_uses + 0.5D) / {clean_letters}D)")
+    surely = F.expr(f"ln((toxic / {toxic}D) / ((clean + 0.5D) / {clean}D)) / sqrt(1D / toxic + 1D / (clean + 0.5D))")
+    learned = counts.where((ratio >= least_ratio) & (surely >= certainty)).select("term", ratio.alias("ratio"))
+    weights = {row["term"]: min(math.log(row["ratio"]), 8.0) for row in learned.collect()}
 
     def known(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"terms": [sorted(terms_of(text) & weights.keys())
+            yield pd.DataFrame({"terms": [sorted(terms_of(text).keys() & weights.keys())
                                           for text in frame["text"]]})
 
     marked = rows.where("label = 1").mapInPandas(known, "terms array<string>").collect()
-    chosen = _cover([row["terms"] for row in marked], least_documents)
+    chosen = _cover([row["terms"] for row in marked], weights, least_documents)
     insults = {insult + " ": weights.get(insult + " ", 4.0) for insult in INSULTS}
     return insults | {term: weights[term] for term in sorted(chosen)}
 
@@ -141,8 +154,11 @@ class Matcher:
 
 
 def _likelihood(weight: float, words: int) -> float:
-    """A weight sum as a share between 0 and 1; long texts need more of it."""
-    return 1 / (1 + math.exp(3 - weight / (1 + math.log1p(words / 2000))))
+    """A weight sum as a share between 0 and 1; long texts need more of it.
+
+    Any long text holds some listed beginning by chance, so the sum counts against the length.
+    """
+    return 1 / (1 + math.exp(3 - weight / (1 + words / 500)))
 
 
 def toxicity(text: Column | str, lexicon: dict[str, float],
