@@ -10,7 +10,7 @@ only with tickers times days, and adaptive execution broadcasts the smaller.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.numbers import round_exact
@@ -65,18 +65,21 @@ def price_after(pairs: DataFrame, closes: DataFrame, days: int = DEFAULT_DAYS) -
                     round_exact(F.col("after"), 4).alias("price_after"))
 
 
-def price_movement(pairs: DataFrame, closes: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
-    """Pairs with both closes: rounded prices, percent change and the move label."""
-    w = price_window(pairs, closes, days).where(F.col("before").isNotNull()
-                                                & F.col("after").isNotNull())
+def move_columns() -> list[Column]:
+    """The move from the column ``before`` to ``after``: rounded prices, percent change and label."""
     # a move from a price of 0 has no size: its change and label are null
     pct = F.try_divide(F.col("after") - F.col("before"), F.col("before")) * F.lit(100.0)
     label = (F.when(pct.isNull(), None).when(pct > MOVE_THRESHOLD, "bullish").when(pct < -MOVE_THRESHOLD, "bearish")
              .otherwise("neutral"))
-    return w.select("ticker", "article_date",
-                    round_exact(F.col("before"), 4).alias("price_before"),
-                    round_exact(F.col("after"), 4).alias("price_after"),
-                    round_exact(pct, 4).alias("pct_change"), label.alias("price_label"))
+    return [round_exact(F.col("before"), 4).alias("price_before"), round_exact(F.col("after"), 4).alias("price_after"),
+            round_exact(pct, 4).alias("pct_change"), label.alias("price_label")]
+
+
+def price_movement(pairs: DataFrame, closes: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Pairs with both closes: rounded prices, percent change and the move label."""
+    w = price_window(pairs, closes, days).where(F.col("before").isNotNull()
+                                                & F.col("after").isNotNull())
+    return w.select("ticker", "article_date", *move_columns())
 
 
 ENRICHED_EXTRA = ("ticker", "price_before", "price_after", "pct_change", "price_label")

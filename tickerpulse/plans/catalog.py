@@ -719,3 +719,29 @@ def source_daily_signals(spark, folder) -> DataFrame:
 def ticker_price_kpis(spark, folder) -> DataFrame:
     """Per ticker: how its labelled articles split into bullish, bearish and neutral moves."""
     return rp.ticker_price_kpis(_t(spark, folder).enriched())
+
+
+def ticker_risk_alerts(spark, folder) -> DataFrame:
+    """Days on which a company's news is unusually risky by its own standards."""
+    from tickerpulse.operators.signals import risk_alerts
+    return risk_alerts(ticker_daily_signals(spark, folder))
+
+
+def sentiment_return_lags(spark, folder) -> DataFrame:
+    """Whether news sentiment leads or follows the share price, per ticker and over all."""
+    from tickerpulse.operators.signals import sentiment_return_lags as _lags
+    t = _t(spark, folder)
+    return _lags(t.scored_linked(), t.closes())
+
+
+def trending_keywords(spark, folder) -> DataFrame:
+    """What the news is suddenly about, week by week."""
+    from tickerpulse.operators.trending import trending_keywords as _trending
+    return _trending(_t(spark, folder).articles)
+
+
+def price_label_history(spark, folder) -> DataFrame:
+    """Which price label was known when, for training without hindsight."""
+    from tickerpulse.operators.label_history import price_label_history as _history
+    t = _t(spark, folder)
+    return _history(_pairs(t), t.table("price_bars"))
