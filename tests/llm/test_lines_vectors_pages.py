@@ -5,11 +5,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickerpulse.llm import warc
 from tickerpulse.llm.line_dedup import LineRuns, drop_repeated_lines
 from tickerpulse.llm.neighbours import nearest
-from tickerpulse.llm.url_filter import judge_urls
+from tickerpulse.llm.url_filter import host_of, judge_urls, learn_verdicts, path_of
 
 
 def test_repeated_lines_stay_in_the_first_document(spark):
@@ -103,19 +104,38 @@ def test_rules_and_model_judge_urls(spark):
     urls = ["HTTP://Shop.BAD.com/ads/1?q=/#z", "http://www.bad.com/ads/1", "http://notbad.com/ads/", "http://a.net/x/",
             "http://bad.com", None, "no url", "x://"]
     # invented sites: long paths full of digits are blocked
-    train = [f"http://s{i}.com/{rng.choice('abcdef') * 4}" for i in range(150)]
-    train += [f"http://s{i}.net/x/{rng.randrange(10 ** 12)}/{rng.randrange(10 ** 12)}" for i in range(150)]
-    other = ["http://u.org/abab"] * 2 + ["http://u.org/y/928374928374/827364827364"] * 2
+    train = [f"http://s{i}.site.com/{rng.choice('abcdef') * 4}" for i in range(150)]
+    train += [f"http://s{i}.site.net/x/{rng.randrange(10 ** 12)}/{rng.randrange(10 ** 12)}" for i in range(150)]
+    other = ["http://u.site.net/abab"] * 2 + ["http://u.site.net/y/928374928374/827364827364"] * 2
+    other += ["http://u.org/y/928374928374/827364827364"]  # no rule says anything about this domain
     rows = [(i, url, "x") for i, url in enumerate(urls + train + other)]
     found = [tuple(row)[1:] for row in judge_urls(spark.createDataFrame(rows, "page_id int, url string, host string"), RULES)
              .orderBy("page_id").collect()]
     assert found[:4] == [("shop.bad.com", "/ads/1", "bad.com/ads/", "block"), ("www.bad.com", "/ads/1", "www.bad.com/ads/", "allow"),
                          ("notbad.com", "/ads/", "com/", "allow"), ("a.net", "/x/", "net/x/", "block")]
     assert [row[:3] for row in found[4:8]] == [("bad.com", "", None)] + [("", "", None)] * 3
-    assert [row[3] for row in found[-4:]] == ["allow"] * 2 + ["block"] * 2
+    assert [row[3] for row in found[-5:]] == ["allow"] * 2 + ["block"] * 2 + ["allow"]
 
 
 def test_urls_without_examples(spark):
     table = spark.createDataFrame([(1, "http://u.org/a"), (2, None)], "page_id int, url string")
     assert [row.verdict for row in judge_urls(table, RULES).collect()] == ["allow"] * 2
     assert judge_urls(table.limit(0), RULES).count() == 0
+
+
+def test_verdicts_hold_on_unknown_hosts(spark):
+    # made-up addresses: the folder decides, on one domain the other way round
+    rng = random.Random(3)
+    urls = []
+    for i in range(1500):
+        domain, folder = rng.choice(["good.com", "good.com", "odd.net"]), rng.choice(["ads", "news", "wiki"])
+        label = float((folder == "ads") != (domain == "odd.net"))
+        urls.append((i % 40, f"http://h{i % 40}.{domain}/{folder}/{rng.randint(1, 9999)}?p={i}", label))
+    rows = (spark.createDataFrame(urls, "place int, url string, label double")
+            .withColumn("host", host_of("url")).withColumn("path", path_of("url")))
+    judge = learn_verdicts(rows.where("place % 4 > 0").drop("place"))
+    found = judge(rows.where("place % 4 = 0")).select("label", "guess").collect()
+    assert sum((row.guess == "block") == row.label for row in found) > 0.95 * len(found) > 300
+    # nothing is known about other domains
+    other = rows.limit(20).withColumn("host", host_of(F.lit("http://h1.new.org/ads/1")))
+    assert {row.guess for row in judge(other).collect()} == {"allow"}

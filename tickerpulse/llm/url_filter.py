@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -41,27 +42,77 @@ def matching_rule(rules: list[Rule]) -> Column:
     return F.coalesce(*fitting) if fitting else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def _suffixes(host: str, path: str) -> tuple[str, str, str]:
-    """The top domain, the registered domain, and the top domain with the first folder."""
-    labels = host.split(".")
-    return labels[-1], ".".join(labels[-2:]), labels[-1] + "/" + path[1:].partition("/")[0]
+def _places(host: str, path: str) -> tuple[str, str, str]:
+    """The registered domain, the first folder on any host, and the folder on that domain."""
+    domain, (folder, slash, _) = ".".join(host.split(".")[-2:]), path[1:].partition("/")
+    folder = "/" + folder + slash if slash else "/"
+    return domain, folder, domain + folder
 
 
-def lexical_features(blocked: dict[str, float]) -> Column:
-    """Features of ``url``, ``host`` and ``path``; ``blocked`` has the rate of known suffixes."""
-    def measure(urls: pd.Series, hosts: pd.Series, paths: pd.Series) -> pd.Series:
+def blocked_rates(urls: pd.DataFrame, least: int = 5) -> dict[str, float]:
+    """How often labelled URLs are blocked in each domain and folder that has ``least`` of them."""
+    seen, bad = Counter(), Counter()
+    for host, path, label in zip(urls["host"], urls["path"], urls["label"]):
+        for place in _places(host, path):
+            seen[place] += 1
+            bad[place] += label
+    return {place: (bad[place] + 1) / (n + 2) for place, n in seen.items() if n >= least}
+
+
+def lexical_features(rates: list[dict[str, float]], fold: Column) -> Column:
+    """Features of ``url``, ``host`` and ``path``; the last says whether labels know the domain.
+
+    ``fold`` picks the rates by which the folders of a URL are judged. A domain's own rate is no
+    feature: rules often name only the bad part of a domain, which says little about the rest.
+    """
+    def measure(urls: pd.Series, hosts: pd.Series, paths: pd.Series, folds: pd.Series) -> pd.Series:
         rows = []
-        for url, host, path in zip(urls.fillna(""), hosts, paths):
+        for url, host, path, part in zip(urls.fillna(""), hosts, paths, folds):
             size = len(url) or 1
             counts = Counter(url).values()
             query = url.partition("?")[2].partition("#")[0]
+            domain, folder, place = _places(host, path)
+            usual = rates[part].get(folder, 0.5)
             rows.append([len(url), len(host), host.count("."), path.count("/"),
                          sum(map(url.count, "0123456789")) / size,
                          -sum(n / size * math.log2(n / size) for n in counts),
                          len(re.findall("[^&]+", query)), url.count("-"),
-                         *[blocked.get(suffix, 0.5) for suffix in _suffixes(host, path)]])
+                         usual, rates[part].get(place, usual), float(domain in rates[part])])
         return pd.Series(rows, dtype=object)
-    return pandas_udf(measure, "array<double>")("url", "host", "path")
+    return pandas_udf(measure, "array<double>")("url", "host", "path", fold)
+
+
+def learn_verdicts(known: DataFrame, rounds: int = 10, folds: int = 5) -> Callable[[DataFrame], DataFrame]:
+    """Learn from labelled URLs; returns a function that adds the column ``guess`` to others.
+
+    ``known`` has ``url``, ``host``, ``path`` and ``label`` (1: block) and should be a bounded
+    sample. Its hosts are dealt into ``folds``; the folders of a training URL are judged by the
+    other folds' hosts, so the trees see how far those rates hold on hosts they do not know.
+    Domains without labels are allowed: nothing speaks against them.
+    """
+    usual, classes = known.agg(F.avg("label"), F.count_distinct("label")).first()
+    if not classes:
+        return lambda urls: urls.withColumn("guess", F.lit("allow"))
+    fold = (F.crc32("host") % folds).cast("int")
+    rows = known.select("host", "path", "label", fold.alias("fold")).toPandas()
+    rates = [blocked_rates(rows[rows["fold"] != part]) for part in range(folds)] + [blocked_rates(rows)]
+    everything = array_to_vector(lexical_features(rates, F.lit(folds)))
+    if classes == 1:
+        prediction, judge = F.lit(usual), lambda urls: urls
+    else:
+        # both verdicts weigh the same, however many URLs the rules block
+        weight = F.when(F.col("label") == 1, 0.5 / usual).otherwise(0.5 / (1 - usual))
+        examples = known.select(array_to_vector(lexical_features(rates, fold)).alias("features"), "label",
+                                weight.alias("weight"))
+        model = GBTClassifier(maxIter=rounds, maxDepth=4, stepSize=0.3, seed=9,
+                              weightCol="weight").fit(examples.coalesce(4))
+        prediction, judge = F.col("prediction"), model.transform
+
+    def guess(urls: DataFrame) -> DataFrame:
+        covered = F.element_at(vector_to_array("features"), -1) == 1
+        return (judge(urls.withColumn("features", everything))
+                .withColumn("guess", F.when(covered & (prediction == 1), "block").otherwise("allow")))
+    return guess
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url",
@@ -70,8 +121,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
 
     URLs that a rule decides are the labelled examples. Boosted trees learn from at most
     ``max_rows`` of them, chosen by a hash of the URL: length, depth, digits, entropy,
-    parameters, and how often each host and folder suffix is blocked. If the examples know
-    one verdict only, the model gives that one; without examples it allows.
+    parameters, and how often each folder is blocked, on its domain and anywhere. URLs of
+    domains that no rule touches are allowed, and so is everything without examples.
 
     Returns one row per input row: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``
     (``allow`` or ``block``). A null URL, or one without ``://``, has an empty host and path.
@@ -82,24 +133,6 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     known = stage(ruled.where("found is not null")
                   .select("url", "host", "path", (F.col("found.verdict") == "block").cast("double").alias("label"))
                   .orderBy(F.xxhash64("url"), "url").limit(max_rows), "labelled-urls")
-    usual, classes = known.agg(F.avg("label"), F.count_distinct("label")).first()
-    if classes < 2:
-        guess = F.lit("block" if usual else "allow")
-    else:
-        def count(urls: pd.DataFrame) -> dict[str, float]:
-            seen, bad = Counter(), Counter()
-            for host, path, label in zip(urls["host"], urls["path"], urls["label"]):
-                seen.update(_suffixes(host, path))
-                bad.update(dict.fromkeys(_suffixes(host, path), label))
-            return {suffix: (bad[suffix] + 1) / (n + 2) for suffix, n in seen.items() if n >= 5}
-
-        features = array_to_vector(lexical_features(count(known.toPandas())))
-        # both verdicts weigh the same, however many URLs the rules block
-        weight = F.when(F.col("label") == 1, 0.5 / usual).otherwise(0.5 / (1 - usual))
-        examples = known.select(features.alias("features"), "label", weight.alias("weight"))
-        model = GBTClassifier(maxIter=rounds, maxDepth=4, stepSize=0.3, seed=9,
-                              weightCol="weight").fit(examples.coalesce(4))
-        ruled = model.transform(ruled.withColumn("features", features))
-        guess = F.when(F.col("prediction") == 1, "block").otherwise("allow")
-    return ruled.select("page_id", "host", "path", F.col("found.rule").alias("rule"),
-                        F.coalesce("found.verdict", guess).alias("verdict"))
+    judged = learn_verdicts(known, rounds)(ruled)
+    return judged.select("page_id", "host", "path", F.col("found.rule").alias("rule"),
+                         F.coalesce("found.verdict", "guess").alias("verdict"))
