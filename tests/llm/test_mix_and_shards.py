@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.mixing import plan_mix, repeating_weights, training_sequence
-from tickerpulse.llm.sharding import kd_shards
+from tickerpulse.llm.sharding import halve, kd_shards
 
 SCHEMA = "doc_id long, text string, source string, lang string, size string"
 
@@ -107,3 +107,21 @@ def test_shards_by_bytes_and_odd_input(docs):
     assert kd_shards(docs.limit(0), target_bytes=10).count() == 0
     with pytest.raises(ValueError):
         kd_shards(docs, shards=3)
+
+
+def test_halving_equals_brute_force(spark):
+    rng = random.Random(8)
+    cells = [(rng.randrange(5), rng.randrange(30), cell // 4, cell, part, rng.randrange(1, 900), rng.randrange(3))
+             for cell in range(64) for part in range(rng.choice([1, 1, 3]))]
+    frame = spark.createDataFrame(cells, "axis0 int, axis1 int, block long, cell long, part long, bytes long, shard int")
+    expected = set()
+    for shard in range(3):
+        own = [cell for cell in cells if cell[6] == shard]
+        widths = [max(cell[axis] for cell in own) - min(cell[axis] for cell in own) for axis in (0, 1)]
+        axis, so_far = widths.index(max(widths)), 0
+        for cell in sorted(own, key=lambda cell: (cell[axis], *cell[:5])):
+            upper = so_far + cell[5] / 2 > sum(other[5] for other in own) / 2
+            expected.add((cell[3], cell[4], 2 * shard + upper))
+            so_far += cell[5]
+    found = halve(frame, ["axis0", "axis1"]).collect()
+    assert {(row.cell, row.part, row.shard) for row in found} == expected and len(found) == len(cells)

@@ -20,19 +20,26 @@ def text_metadata(text_col: str = "text", language_col: str = "lang") -> dict[st
             "length": F.log1p(F.coalesce(F.octet_length(text_col), F.lit(0)).cast("double"))}
 
 
-def _halve(cells: DataFrame, axes: list[str]) -> DataFrame:
-    """Halve every shard at its weighted median along its widest axis."""
-    whole = Window.partitionBy("shard")
+def halve(cells: DataFrame, axes: list[str]) -> DataFrame:
+    """Halve every shard at its weighted median along its widest axis.
+
+    Cells are summed by block first. Only these sums, at most ``STEPS`` for each combination of
+    axis steps, are put in order for a whole shard; each block is then ordered on its own.
+    """
+    block, whole = ["shard", *axes, "block"], Window.partitionBy("shard")
+    blocks = cells.groupBy(*block).agg(F.sum("bytes").alias("_bytes"))
     widths = {axis: F.max(axis).over(whole) - F.min(axis).over(whole) for axis in axes}
-    cells = cells.withColumns({"_" + axis: width for axis, width in widths.items()})
+    blocks = blocks.withColumns({"_" + axis: width for axis, width in widths.items()})
     widest = F.greatest(*["_" + axis for axis in axes], F.lit(0))
     across = F.coalesce(*[F.when(F.col("_" + axis) == widest, F.col(axis)) for axis in axes])
-    upto = (whole.orderBy("_across", *axes, "cell", "part")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    middle = F.sum("bytes").over(upto) - F.col("bytes") / 2
-    upper = (middle > F.sum("bytes").over(whole) / 2).cast("int")
-    return (cells.withColumn("_across", across).withColumn("_upper", upper)
-            .select(*axes, "cell", "part", "bytes", (F.col("shard") * 2 + F.col("_upper")).alias("shard")))
+    earlier = whole.orderBy("_across", *axes, "block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_across", across).select(
+        *block, F.coalesce(F.sum("_bytes").over(earlier), F.lit(0)).alias("_before"),
+        (F.sum("_bytes").over(whole) / 2).alias("_half"))
+    upto = Window.partitionBy(*block).orderBy("cell", "part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    middle = F.col("_before") + F.sum("bytes").over(upto) - F.col("bytes") / 2
+    return (cells.join(blocks, block).withColumn("_upper", (middle > F.col("_half")).cast("int"))
+            .select(*axes, "block", "cell", "part", "bytes", (F.col("shard") * 2 + F.col("_upper")).alias("shard")))
 
 
 def kd_shards(docs: DataFrame, target_bytes: int | None = None, shards: int | None = None,
@@ -75,16 +82,17 @@ def kd_shards(docs: DataFrame, target_bytes: int | None = None, shards: int | No
     cell = [*axes, "cell"]
     rows = rows.withColumn("cell", F.pmod("text_hash", F.lit(shards * FINENESS)))
     limit = max(1, total // (shards * FINENESS))
-    heavy = (rows.groupBy(*cell).agg(F.sum("size").alias("bytes")).where(F.col("bytes") > 2 * limit)
-             .select(*cell, F.ceil(F.col("bytes") / limit).alias("parts")))
+    # stored, so that its size is known: while it is small, rows of a very common text stay where they are
+    heavy = stage(rows.groupBy(*cell).agg(F.sum("size").alias("bytes")).where(F.col("bytes") > 2 * limit)
+                  .select(*cell, F.ceil(F.col("bytes") / limit).alias("parts")), "heavy-cells")
     rows = stage(rows.join(heavy, cell, "left").withColumn(
         "part", F.coalesce(F.pmod(F.xxhash64("doc_id"), "parts"), F.lit(0))).drop("parts", "text_hash"),
         "document-cells")
-    cells = (rows.groupBy(*cell, "part").agg(F.sum("size").alias("bytes"))
-             .withColumn("shard", F.lit(0)))
+    cells = stage(rows.groupBy(*cell, "part").agg(F.sum("size").alias("bytes")).withColumns(
+        {"block": F.floor(F.col("cell") / shards), "shard": F.lit(0)}), "cells")
     for _ in range(shards.bit_length() - 1):
-        cells = _halve(cells, axes)
-    placed = stage(rows.join(cells.drop("bytes"), [*cell, "part"])
+        cells = stage(halve(cells, axes), "cells")
+    placed = stage(rows.join(cells.drop("bytes", "block"), [*cell, "part"])
                    .select("doc_id", "size", "text_crc32", "shard", F.lit(1).alias("one")), "document-shards")
     return (running_totals(placed, "shard", "doc_id", "one", "slot")
             .select("doc_id", "size", "text_crc32", "shard", "slot"))
