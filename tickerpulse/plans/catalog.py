@@ -745,3 +745,18 @@ def price_label_history(spark, folder) -> DataFrame:
     from tickerpulse.operators.label_history import price_label_history as _history
     t = _t(spark, folder)
     return _history(_pairs(t), t.table("price_bars"))
+
+
+def walk_forward_price_model(spark, folder) -> DataFrame:
+    """Each quarter's price labels as predicted by models that knew only what came before."""
+    from tickerpulse.plans.walk_forward import walk_forward
+    return walk_forward(enrich_with_prices(spark, folder))
+
+
+def run_all_phases(spark, folder) -> DataFrame:
+    """The complete run, from landed feeds to forecasts, on a store of its own over the folder's articles."""
+    from tickerpulse.plans.phases import run_all_phases as _job
+    from tickerpulse.session import new_run_dir
+    t = _t(spark, folder)
+    return _job(t.table("feed_payloads"), _store(t, "complete-store"), t.lexicon, t.table("ticker_aliases"),
+                t.table("price_bars"), new_run_dir(spark, "complete-runs"), model_dir(spark))
