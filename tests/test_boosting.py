@@ -36,3 +36,10 @@ def test_model_does_not_depend_on_partitions_and_survives_saving(spark, tmp_path
     again = Classifier.load(spark, f"{tmp_path}/model")
     assert again.predict(rows).collect() == answers and again.labels == ["high", "low", "mid"]
     assert one.predict(rows.where("false")).count() == 0
+
+
+def test_one_task_and_many_grow_the_same_trees(spark):
+    rows = _rows(spark, 300).withColumn("y", F.length("label") % 4)  # 0 for high, 3 for low and mid
+    rows = rows.withColumn("y", F.when(F.col("y") == 3, 1).otherwise(0))
+    alone, spread = (fit_boosted_trees(rows, "y", ["a", "b"], 2, rounds=12, partition_rows=size) for size in (1000, 60))
+    assert alone.as_dict() == spread.as_dict() and len(alone.rounds) == 12

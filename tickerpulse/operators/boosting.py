@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.tasks import ship_by_value
-from tickerpulse.operators.layout import place_for_training
+from tickerpulse.operators.layout import TRAINING_PARTITION_ROWS, place_for_training
 
 BINS = 128
 #: A gradient of one; the sums of 2 ** 33 rows stay exact.
@@ -112,6 +112,23 @@ def _grow(growing: Round, sums: np.ndarray, level: int, rate: float) -> None:
             growing.value[at, 2 * node:2 * node + 2] = [rate * g / (s + SHRINK) for g, s in (left, right)]
 
 
+def _new_round(classes: int, depth: int) -> Round:
+    return Round(np.zeros((classes, 2 ** depth - 1), dtype=np.int64),
+                 np.full((classes, 2 ** depth - 1), BINS, dtype=np.int64), np.zeros((classes, 2 ** depth)))
+
+
+def _grow_in_place(rows: Rows, rounds: int, rate: float, depth: int) -> list[tuple]:
+    """All rounds from the rows of one block, as plain arrays."""
+    done = []
+    for _ in range(rounds):
+        growing = _new_round(len(rows.scores), depth)
+        for level in range(depth):
+            _grow(growing, _gradients(rows, [], growing, level), level, rate)
+        rows = Rows(rows.bins, rows.label, add_scores(rows.bins, rows.scores, [growing]))
+        done.append((growing.feature, growing.split, growing.value))
+    return done
+
+
 @dataclass
 class BoostedTrees:
     """A fitted model: where each feature's bins end, the classes' starting scores and all rounds."""
@@ -148,8 +165,12 @@ def to_bins(values: np.ndarray, edges: list[list[float]]) -> np.ndarray:
 
 
 def fit_boosted_trees(train: DataFrame, label_col: str, features, classes: int, rounds: int = 100,
-                      rate: float = 0.1, depth: int = 4) -> BoostedTrees:
-    """Fit to rows with class numbers from 0 in ``label_col`` and numeric ``features`` without nulls."""
+                      rate: float = 0.1, depth: int = 4, partition_rows: int = TRAINING_PARTITION_ROWS) -> BoostedTrees:
+    """Fit to rows with class numbers from 0 in ``label_col`` and numeric ``features`` without nulls.
+
+    Each level of a round sums up all partitions in one job. Rows that fill no more than one partition
+    of ``partition_rows`` need no such sums: their task grows all rounds. The trees are the same.
+    """
     ship_by_value(sys.modules[__name__])
     features = list(features)
     cuts = train.approxQuantile(features, [at / BINS for at in range(1, BINS)], 0.001)
@@ -170,14 +191,16 @@ def fit_boosted_trees(train: DataFrame, label_col: str, features, classes: int,
             bins = [np.frombuffer(row["bins"], dtype=np.uint8).reshape(len(features), -1) for row in packed]
             yield Rows(np.concatenate(bins, axis=1), label, np.repeat(np.array(start)[:, None], len(label), axis=1))
 
-    placed = place_for_training(train.select(*features, label_col))
+    placed = place_for_training(train.select(*features, label_col), partition_rows)
     blocks = placed.mapInPandas(bin_rows, "bins binary, label binary").rdd.mapPartitions(gather)
+    if blocks.getNumPartitions() == 1:
+        grown = blocks.map(lambda rows: _grow_in_place(rows, rounds, rate, depth)).first()
+        return BoostedTrees(edges, start, [Round(*parts) for parts in grown])
     blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
     done: list[Round] = []
     for number in range(rounds):
         fresh = done[number - number % KEEP_EVERY:]
-        growing = Round(np.zeros((classes, 2 ** depth - 1), dtype=np.int64),
-                        np.full((classes, 2 ** depth - 1), BINS, dtype=np.int64), np.zeros((classes, 2 ** depth)))
+        growing = _new_round(classes, depth)
         for level in range(depth):
             sums = blocks.map(lambda rows: _gradients(rows, fresh, growing, level)).treeReduce(operator.add)
             _grow(growing, sums, level, rate)
