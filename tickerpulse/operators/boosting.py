@@ -139,14 +139,15 @@ class BoostedTrees:
     def probabilities(self, features: Column) -> Column:
         """Each class's probability, in class order, from an array of feature values."""
         ship_by_value(sys.modules[__name__])
-        model = self
+        # only values, as this class refers to modules that tasks may lack
+        edges, first, rounds = self.edges, np.array(self.start), self.rounds
 
         def predict(rows: pd.Series) -> pd.Series:
             if not len(rows):
                 return pd.Series([], dtype=object)
-            bins = to_bins(np.stack(rows.to_numpy()), model.edges)
-            start = np.repeat(np.array(model.start)[:, None], len(rows), axis=1)
-            return pd.Series(list(as_shares(add_scores(bins, start, model.rounds)).T))
+            bins = to_bins(np.stack(rows.to_numpy()), edges)
+            start = np.repeat(first[:, None], len(rows), axis=1)
+            return pd.Series(list(as_shares(add_scores(bins, start, rounds)).T))
 
         return F.pandas_udf(predict, "array<double>")(features)
 
