@@ -4,6 +4,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from tickerpulse.llm import queries
 from tickerpulse.llm.mixing import plan_mix, repeating_weights, training_sequence
 from tickerpulse.llm.sharding import halve, kd_shards
 
@@ -125,3 +126,14 @@ def test_halving_equals_brute_force(spark):
             so_far += cell[5]
     found = halve(frame, ["axis0", "axis1"]).collect()
     assert {(row.cell, row.part, row.shard) for row in found} == expected and len(found) == len(cells)
+
+
+def test_mixed_documents_come_in_reading_order(spark, tmp_path):
+    # texts made up for the test; the last two are never read
+    texts = [(number, f"source {number % 4}", "word " * (1 + number * 7 % 5)) for number in range(60)]
+    docs = spark.createDataFrame(texts + [(60, "source 1", ""), (61, "source 2", None)], "doc_id long, source string, text string")
+    docs.repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
+    positions = [row["position"] for row in queries.mix_documents(spark, str(tmp_path)).collect()]
+    read = [position for position in positions if position is not None]
+    assert len(positions) == 62 and len(read) > 30
+    assert positions == sorted(read) + [None] * (62 - len(read))

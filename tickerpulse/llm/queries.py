@@ -49,10 +49,14 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a run takes when sources weigh 1, 2 and 3 in turn."""
+    """How many words of each document a run takes when sources weigh 1, 2 and 3 in turn.
+
+    Documents come in the order in which the run first reads them; those it never reads come last.
+    """
     docs = _table(spark, folder, "documents")
     plan = mixing.plan_mix(docs, mixing.repeating_weights(docs, (1, 2, 3)))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "position")
+    return (plan.select("doc_id", "size", "source_size", "target", "taken", "position")
+            .orderBy(F.asc_nulls_last("position"), "doc_id"))
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
