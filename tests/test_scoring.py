@@ -132,3 +132,13 @@ def test_sectors_by_whole_words(spark):
     df = spark.createDataFrame([("raises rates at the fed",), ("ai: oil, gas",), ("",), (None,)], "t string")
     got = [r[0] for r in df.select(sector_hits(F.lower("t"), whole_words=True)["sector"]).collect()]
     assert got == ["finance", "energy", "general", "general"]
+
+
+def test_each_sector_keyword_is_searched_once(spark):
+    from tickerpulse.functions.text import article_text
+    from tickerpulse.operators.sectors import sector_hits
+    from tickerpulse.vocab import SECTOR_KEYWORDS
+    articles = spark.createDataFrame([("Oil", "prices")], "title string, summary string")
+    found = articles.select(sector_hits(F.lower(article_text()))["sector"].alias("sector"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Contains(") == sum(len(words) for _, words in SECTOR_KEYWORDS)
