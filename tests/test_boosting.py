@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tickerpulse.operators import boosting
 from tickerpulse.operators.boosting import fit_boosted_trees
 from tickerpulse.operators.models import Classifier, fit_classifier
 
@@ -43,3 +44,23 @@ def test_one_task_and_many_grow_the_same_trees(spark):
     rows = rows.withColumn("y", F.when(F.col("y") == 3, 1).otherwise(0))
     alone, spread = (fit_boosted_trees(rows, "y", ["a", "b"], 2, rounds=12, partition_rows=size) for size in (1000, 60))
     assert alone.as_dict() == spread.as_dict() and len(alone.rounds) == 12
+
+
+def test_only_the_smaller_child_is_added_up(spark):
+    """A sibling's sums follow from the parent's, and features of few values are counted together."""
+    draw = np.random.default_rng(3)
+    bins = np.stack([draw.integers(0, size, 5000) for size in (2, 3, 100, 2)]).astype(np.uint8)
+    rows = boosting.Rows(bins, draw.integers(0, 2, 5000).astype(np.uint8), draw.normal(size=(2, 5000)))
+    growing = boosting._new_round(2, 2)
+    root = boosting._gradients(rows, [], growing, 0, None)
+    fewer = boosting._grow(growing, root, 0, 0.1)
+    counted = boosting._gradients(rows, [], growing, 1, fewer)
+    found = boosting._with_siblings(counted, root, fewer)
+    assert counted.shape[2] == 1 and found.shape[2] == 2 and len(boosting._counted_together(bins)) == 2
+    shares = boosting.as_shares(rows.scores)
+    for at in range(2):
+        units = np.rint(((rows.label == at) - shares[at]) * boosting.UNIT)
+        right = bins[growing.feature[at, 0]] > growing.split[at, 0]
+        for node, side in enumerate((~right, right)):
+            for feature in range(4):
+                assert (found[at, 0, node, feature] == np.bincount(bins[feature][side], units[side], minlength=128)).all()
