@@ -19,3 +19,9 @@ def test_tasks_do_not_grow_with_the_table(spark, tmp_path):
 def test_joined_tables_are_spread_by_what_they_hold(spark):
     rows = spark.range(1000)
     assert spread(rows.join(rows.withColumnRenamed("id", "other")), 3).rdd.getNumPartitions() == 3
+
+
+def test_rows_of_unknown_size_stay_where_they_are(spark):
+    rows = spark.range(10).repartition(2).mapInPandas(lambda frames: frames, "id long")
+    kept = spark.createDataFrame(rows.rdd, "id long")
+    assert spread(kept, 3).rdd.getNumPartitions() == 2
