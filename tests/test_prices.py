@@ -102,3 +102,12 @@ def test_where_whole_words_change_the_answer(spark):
     found = {row["article_id"]: tuple(row)[1:] for row in whole_word_links(articles, aliases).collect()}
     assert found == {"1": ("general", 0, None, None, True, False), "2": ("tech", 1, None, None, False, True),
                      "3": ("tech", 1, "nova", "NOVX", False, False), "4": ("general", 0, None, None, False, False)}
+
+
+def test_whole_word_links_look_past_an_alias_inside_a_word(spark):
+    from tickerpulse.operators.tickers import whole_word_links
+    aliases = spark.createDataFrame([(1, "arc", "ARC"), (2, "marcol", "MCL"), (3, "solen", "SLN")], "priority int, alias string, ticker string")
+    articles = spark.createDataFrame([("a", "Marcol rises", None), ("b", "Arc falls", "Solen too"), ("c", "A march", None), ("d", "None", None)],
+                                     "article_id string, title string, summary string")
+    found = {r.article_id: (r.alias, r.ticker, r.ticker_changed) for r in whole_word_links(articles, aliases).collect()}
+    assert found == {"a": ("marcol", "MCL", True), "b": ("arc", "ARC", False), "c": (None, None, True), "d": (None, None, False)}
