@@ -64,3 +64,19 @@ def test_only_the_smaller_child_is_added_up(spark):
         for node, side in enumerate((~right, right)):
             for feature in range(4):
                 assert (found[at, 0, node, feature] == np.bincount(bins[feature][side], units[side], minlength=128)).all()
+
+
+def test_equal_rows_are_merged_without_changing_the_sums():
+    draw = np.random.default_rng(4)
+    bins = draw.integers(0, 3, (9, 4000)).astype(np.uint8)
+    bins[2:] = bins[:1]
+    label, start = draw.integers(0, 3, 4000).astype(np.uint8), np.array([[0.1], [0.5], [-0.2]])
+    merged, place = boosting.merge_equal(bins)
+    assert merged.shape == (9, 9) and (merged[:, place] == bins).all()
+    counts = np.bincount(label * np.int64(9) + place, minlength=27).reshape(3, 9)
+    growing, fewer = boosting._new_round(3, 2), None
+    for level in range(2):
+        single, together = (boosting._gradients(boosting.Rows(own, classes, start.repeat(own.shape[1], axis=1)), [], growing, level, fewer)
+                            for own, classes in ((bins, label), (merged, counts)))
+        assert (single == together).all() and single.any()
+        fewer = boosting._grow(growing, single, level, 0.1)
