@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tickerpulse.operators.forest import fit_forest, reach
+from tickerpulse.operators.forest import _count_cells, fit_forest, reach
 from tickerpulse.operators.models import Classifier, fit_classifier
 
 
@@ -51,3 +51,10 @@ def test_forest_survives_saving(spark, tmp_path):
     model.save(f"{tmp_path}/model")
     assert Classifier.load(spark, f"{tmp_path}/model").predict(rows).collect() == answers
     assert model.predict(rows.where("false")).count() == 0
+
+
+def test_rows_drawn_very_often_are_counted_in_full():
+    """Merged rows can be drawn more often than a byte holds."""
+    key, label = np.array([900, 5, 900, 5]), np.array([0, 1, 0, 0])
+    found, counts = _count_cells(key, label, np.array([300, 2, 70_000, 1]), 1000, 2)
+    assert found.tolist() == [5, 900] and counts.tolist() == [[1, 2], [70_300, 0]]
