@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tickerpulse.operators.features import holdout_split, stratified_folds
-from tickerpulse.operators.metrics import classification_report, roc_auc_ovr
+from tickerpulse.operators.metrics import _cuts_up_to, classification_report, roc_auc_ovr
 
 
 def test_recorded_confusion_matrix(spark):
@@ -131,3 +131,11 @@ def test_leaderboard_saves_model_and_evaluations(spark, tmp_path):
     assert round(sum(found.fold_f1) / 3, 4) == board.cv_mean_f1
     assert sum(sum(entry.confusion.values()) for entry in found.classes) == 18
     assert Classifier.load(spark, f"{tmp_path}/models/risk_label").labels == ["high", "low"]
+
+
+def test_score_ranges_count_the_cuts_up_to_a_score(spark):
+    cuts = sorted([n // 3 / 10 for n in range(254)] + [100.0])
+    scores = [-1.0, 0.0, 0.05, 4.2, 8.4, 99.0, 100.0, 101.0]
+    rows = spark.createDataFrame([(cuts, score) for score in scores] + [(None, 1.0), (cuts, None)], "cuts array<double>, score double")
+    found = [row[0] for row in rows.select(_cuts_up_to(F.col("cuts"), F.col("score"))).collect()]
+    assert found == [sum(cut <= score for cut in cuts) for score in scores] + [None, 0]
